@@ -66,9 +66,13 @@ def keyed_hash(seed: int, *parts: Column) -> Column:
     return F.xxhash64(F.lit(int(seed)).cast("long"), *parts)
 
 
-def random_alnum(seed: int, key: Column, length: int) -> Column:
+def random_alnum(seed: int, key: Column, length: int, stream: str = "token") -> Column:
     """A string of ``length`` characters from :data:`ALPHANUMERIC`, each drawn
-    independently per key and position with equal weight."""
+    independently per key and position with equal weight.
+
+    ``stream`` separates uses of one seed: a password and a token drawn for
+    the same account with the same seed are unrelated.
+    """
     if length is None or int(length) < 0:
         raise ValueError(f"token length must be a non-negative integer, got {length!r}")
     length = int(length)
@@ -78,7 +82,8 @@ def random_alnum(seed: int, key: Column, length: int) -> Column:
     return F.array_join(F.transform(
         F.sequence(F.lit(0), F.lit(length - 1)),
         lambda i: alphabet.substr(
-            F.pmod(keyed_hash(seed, key.cast("string"), i), F.lit(62)).cast("int") + 1, F.lit(1)),
+            F.pmod(keyed_hash(seed, F.lit(stream), key.cast("string"), i), F.lit(62)).cast("int") + 1,
+            F.lit(1)),
     ), "")
 
 
