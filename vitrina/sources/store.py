@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
+_COMMIT_SCHEMA = "snapshot string, version long"
+
+
 def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Write ``df`` as Parquet to a path that must not exist yet, and read it back."""
     writer = df.write.mode("errorifexists")
@@ -34,7 +37,7 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """All commit records of ``root``: ``version`` plus the record's fields."""
     try:
-        return spark.read.json(f"{root}/_commits")
+        return spark.read.schema(_COMMIT_SCHEMA).json(f"{root}/_commits")
     except AnalysisException:
         return spark.createDataFrame([], "version long, snapshot string")
 
