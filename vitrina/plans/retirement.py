@@ -85,3 +85,24 @@ def size_report(spark: SparkSession, before: dict[str, DataFrame], after: dict[s
             after[name].agg(F.count(F.lit(1))).scalar().alias("rows_after"))
         rows = one if rows is None else rows.unionByName(one)
     return rows
+
+
+PRODUCT_DELETE_CASCADE_SQL = """
+WITH keys AS (SELECT DISTINCT id FROM products WHERE released_at < TIMESTAMP '2012-01-01'
+              AND id NOT IN (SELECT product_id FROM reviews)),
+blocked AS (SELECT count(*) > 0 AS b FROM (""" + PRODUCT_DELETE_BLOCKERS_SQL.replace(
+    "WITH keys AS (SELECT DISTINCT id FROM products WHERE released_at < TIMESTAMP '2012-01-01'\n"
+    "              AND id NOT IN (SELECT product_id FROM reviews)),\n", "WITH ") + """))
+SELECT 'products' AS table_name, (SELECT count(*) FROM products) AS rows_before,
+  CASE WHEN (SELECT b FROM blocked) THEN (SELECT count(*) FROM products)
+       ELSE (SELECT count(*) FROM products WHERE id NOT IN (SELECT id FROM keys)) END AS rows_after,
+  NOT (SELECT b FROM blocked) AS deleted
+UNION ALL SELECT 'monitors', (SELECT count(*) FROM monitors),
+  CASE WHEN (SELECT b FROM blocked) THEN (SELECT count(*) FROM monitors)
+       ELSE (SELECT count(*) FROM monitors WHERE product_id NOT IN (SELECT id FROM keys)) END,
+  NOT (SELECT b FROM blocked)
+UNION ALL SELECT 'monoblocks', (SELECT count(*) FROM monoblocks),
+  CASE WHEN (SELECT b FROM blocked) THEN (SELECT count(*) FROM monoblocks)
+       ELSE (SELECT count(*) FROM monoblocks WHERE product_id NOT IN (SELECT id FROM keys)) END,
+  NOT (SELECT b FROM blocked)
+"""

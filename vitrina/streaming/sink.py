@@ -1,0 +1,50 @@
+"""An exactly-once sink for ``foreachBatch`` built on plain Parquet folders.
+
+Structured Streaming may run a micro-batch again after a restart.  Each
+attempt writes its rows to a new folder ``data/batch=<id>/attempt=<uuid>``
+and then claims the batch by writing ``_commits/batch=<id>``; a folder that
+already exists cannot be written again, so only the first finished attempt
+of a batch is ever committed.  Readers join the data with the commit
+records, so rows of an unfinished or losing attempt are never read.  Nothing
+is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_COMMIT_SCHEMA = "attempt string, batch long"
+
+
+class BatchSink:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        attempt = uuid.uuid4().hex
+        df.write.mode("errorifexists").parquet(f"{self.root}/data/batch={batch_id}/attempt={attempt}")
+        record = df.sparkSession.createDataFrame([(attempt,)], "attempt string")
+        try:
+            record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/batch={batch_id}")
+        except AnalysisException:
+            pass  # an earlier attempt of this batch already committed; this one is never read
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Committed rows of every batch, with a ``batch`` column."""
+        try:
+            commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
+            data = spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.root}/data")
+        except AnalysisException:
+            return spark.createDataFrame([], f"{schema}, batch long")
+        return data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
+
+
+def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """For update-mode output: each key's row from its latest committed batch."""
+    cols = [c for c in rows.columns if c not in (key, "batch")]
+    best = F.max(F.struct("batch", *cols)).alias("_m")
+    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_m.{c}").alias(c) for c in cols])
