@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import ts_literal
 from vitrina.plans.moderation import latest_verdicts
+from vitrina.session import checkpointed
 from vitrina.sources.tables import read_table
 
 FEATURES = ("review_count", "distinct_products", "revisions_per_review", "avg_text_length",
@@ -102,5 +103,7 @@ def bot_user_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with its behaviour features, moderator label and ``bot_score``."""
     features = account_features(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "reviews"),
                                 read_table(spark, data_dir, "review_revs"))
-    data = labelled(features, read_table(spark, data_dir, "bot_flags"))
+    # One row per account, checkpointed so the model's passes over the data
+    # do not recompute the feature joins.
+    data = checkpointed(labelled(features, read_table(spark, data_dir, "bot_flags")), spark)
     return fit_and_score(data).select("user_id", "email", *FEATURES, "label", "bot_score")

@@ -15,7 +15,7 @@ from vitrina.operators import history
 from vitrina.operators.deletes import apply_delete, cascade_closure
 from vitrina.plans.retirement import size_report
 from vitrina.session import new_run_dir
-from vitrina.sources.store import commit_snapshot, new_snapshot_dir
+from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_tables
 from vitrina.sources.tables import read_table
 
 
@@ -105,10 +105,8 @@ def bot_purge(spark: SparkSession, data_dir: str, out_root: str | None = None) -
     purged = purge_bots(tables, read_table(spark, data_dir, "bot_flags"))
     root = out_root or new_run_dir(spark, "bot_purge")
     snap = new_snapshot_dir(root)
-    for name in names:
-        purged[name].write.mode("errorifexists").parquet(f"{snap}/{name}")
+    after = write_tables({name: purged[name] for name in names}, snap)
     commit_snapshot(spark, root, snap)
-    after = {name: spark.read.parquet(f"{snap}/{name}") for name in names}
     return size_report(spark, tables, after)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import parse_ts_param, ts_literal
 from vitrina.operators.deletes import apply_delete, cascade_closure, restrict_blockers
 from vitrina.session import new_run_dir
-from vitrina.sources.store import commit_snapshot, new_snapshot_dir
+from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_tables
 from vitrina.sources.tables import read_table
 
 _TABLES = ("products", "monitors", "monoblocks", "reviews")
@@ -67,11 +67,8 @@ def product_delete_cascade(spark: SparkSession, data_dir: str,
     if not blocked:
         root = out_root or new_run_dir(spark, "product_delete_cascade")
         snap = new_snapshot_dir(root)
-        remaining = apply_delete(after, doomed)
-        for name, df in remaining.items():
-            df.write.mode("errorifexists").parquet(f"{snap}/{name}")
+        after = write_tables(apply_delete(after, doomed), snap)
         commit_snapshot(spark, root, snap)
-        after = {name: spark.read.parquet(f"{snap}/{name}") for name in remaining}
     return size_report(spark, {t: tables[t] for t in after}, after).withColumn("deleted", F.lit(not blocked))
 
 

@@ -16,6 +16,7 @@ overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,23 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def write_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, DataFrame]:
+    """Write each DataFrame to ``<folder>/<name>`` as concurrent Spark jobs and read them back.
+
+    The tables are independent, so their jobs share the cluster instead of
+    queueing; any failed write raises before anything is published.
+    """
+    def one(item):
+        name, df = item
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        return name
+
+    with ThreadPoolExecutor(max_workers=max(1, min(8, len(tables)))) as pool:
+        list(pool.map(one, tables.items()))
+    spark = next(iter(tables.values())).sparkSession
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
 def committed_versions(spark: SparkSession, root: str) -> DataFrame:
     """All commit records of ``root``: ``version`` plus the record's fields."""
     try:
