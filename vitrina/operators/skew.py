@@ -2,10 +2,12 @@
 
 A sort-merge join sends every row of a key to one task.  When one review
 holds a tenth of all revisions, that task does a tenth of the whole job.
-:func:`split_hot_join` finds the keys that hold at least ``1 / max_hot_keys``
-of the rows (so there are at most ``max_hot_keys`` of them: a proven bound),
-joins their rows against a broadcast of the matching probe rows, and joins
-the remaining rows normally.
+:func:`salted_join` finds the keys holding at least ``1 / max_hot_keys`` of
+the rows (so there are at most ``max_hot_keys`` of them: a proven bound),
+spreads each hot key's rows over ``salts`` sub-keys by a hash of a row id,
+and copies each hot key's probe rows once per sub-key.  Cold keys keep
+sub-key 0.  The join then runs on ``(key, sub-key)`` in one pass over the
+big side.
 """
 
 from __future__ import annotations
@@ -13,31 +15,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.session import checkpointed
+
 
 def hot_keys(df: DataFrame, key: str, max_hot_keys: int = 1000) -> DataFrame:
-    """Keys holding at least ``1 / max_hot_keys`` of the rows of ``df``.
+    """Keys holding at least ``1 / max_hot_keys`` of the rows of ``df`` (at most
+    ``max_hot_keys`` rows), checkpointed so every use sees the same set.
 
-    The count per key is aggregated map-side first, so the hot keys
-    themselves never gather in one task.  At most ``max_hot_keys`` rows.
+    The count per key is combined map-side, so the hot keys themselves never
+    gather in one task.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = df.select(key).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     total = counts.agg(F.sum("_rows")).scalar()
-    return counts.filter(F.col("_rows") * max_hot_keys >= total).select(key)
+    return checkpointed(counts.filter(F.col("_rows") * max_hot_keys >= total).select(key), df.sparkSession)
 
 
-def split_hot_join(big: DataFrame, probes: DataFrame, key: str, max_hot_keys: int = 1000,
-                   max_probes_per_key: int = 1) -> DataFrame:
+def salted_join(big: DataFrame, probes: DataFrame, key: str, row_id: str, max_hot_keys: int = 1000,
+                salts: int = 64) -> DataFrame:
     """Inner join of ``big`` and ``probes`` on ``key``, balanced under key skew.
 
-    ``probes`` must hold at most ``max_probes_per_key`` rows per key, so the
-    probe rows of hot keys number at most ``max_hot_keys * max_probes_per_key``
-    and are safe to broadcast.
+    ``row_id`` identifies a row of ``big``; its hash picks the sub-key, so a
+    retried task puts every row in the same place.  ``probes`` should hold few
+    rows per key: each hot key's probe rows are copied ``salts`` times.
     """
-    hot = F.broadcast(hot_keys(big, key, max_hot_keys))
-    big_hot = big.join(hot, key, "left_semi")
-    big_cold = big.join(hot, key, "left_anti")
-    probes_hot = probes.join(hot, key, "left_semi")
-    probes_cold = probes.join(hot, key, "left_anti")
-    del max_probes_per_key  # documents the bound that makes the broadcast safe
-    return (big_cold.join(probes_cold, key)
-            .unionByName(big_hot.join(F.broadcast(probes_hot), key)))
+    hot = F.broadcast(hot_keys(big, key, max_hot_keys).withColumn("_hot", F.lit(True)))  # bounded
+    spread = (big.join(hot, key, "left")
+              .withColumn("_salt", F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)))
+                          .otherwise(F.lit(0)).cast("int"))
+              .drop("_hot"))
+    copies = (probes.join(hot, key, "left")
+              .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                             .otherwise(F.array(F.lit(0)))))
+              .drop("_hot"))
+    return spread.join(copies, [key, "_salt"]).drop("_salt")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import in_year, rounded_mean
 from vitrina.operators import history
+from vitrina.session import checkpointed
 from vitrina.sources.tables import read_table
 
 
@@ -357,6 +358,8 @@ def newest_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     top = (read_table(spark, data_dir, "reviews").filter(F.col("created_at").isNotNull())
            .withColumn("_r", F.dense_rank().over(order)).filter(F.col("_r") <= n)
            .drop("_r").dropDuplicates(["id"]))
+    # At most n rows; checkpointed so the reviews are scanned once for both uses.
+    top = checkpointed(top, spark)
     keys = F.broadcast(top.select(F.col("id").alias("review_id")))  # at most n rows
     revs = read_table(spark, data_dir, "review_revs").join(keys, "review_id", "left_semi")
     latest = history.latest_revision(revs)
