@@ -228,3 +228,33 @@ def test_bot_model_beats_chance_on_held_out_accounts(spark):
     auc = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg) / (len(pos) * len(neg))
     assert auc >= 0.7
     data.unpersist()
+
+
+# ---------------------------------------------------------------- keyed table
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, sf001):
+    from vitrina.sources.keyed_table import MANIFEST_SCHEMA, keep_latest
+    from vitrina.sources.store import current_snapshot
+
+    table = ingest.current_text_table(scratch(), buckets=16)
+    revs = read_table(spark, sf001, "review_revs")
+    ingest.upsert_current_text(table, revs)
+    before = {r.bucket: r.path for r in spark.read.schema(MANIFEST_SCHEMA).json(
+        current_snapshot(spark, table.root)).collect()}
+    one = spark.createDataFrame([(10**12, 1, "late edit", T0)],
+                                "id long, review_id long, content string, modified_at timestamp_ntz")
+    ingest.upsert_current_text(table, one)
+    ingest.upsert_current_text(table, one)  # the same lines again change nothing
+    after = {r.bucket: r.path for r in spark.read.schema(MANIFEST_SCHEMA).json(
+        current_snapshot(spark, table.root)).collect()}
+    assert len(before) == 16 and before.keys() == after.keys()
+    assert sum(before[b] != after[b] for b in before) == 1
+    full = keep_latest("review_id", "modified_at", "revision_id")(
+        revs.filter("modified_at IS NOT NULL").select("review_id", F.col("id").alias("revision_id"), "content",
+                                                      "modified_at")
+        .unionByName(one.select("review_id", F.col("id").alias("revision_id"), "content", "modified_at")))
+    got = table.read(spark)
+    cols = ["review_id", "revision_id", "content", "modified_at"]
+    assert got.select(*cols).exceptAll(full.select(*cols)).isEmpty()
+    assert full.select(*cols).exceptAll(got.select(*cols)).isEmpty()

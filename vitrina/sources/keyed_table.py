@@ -1,0 +1,92 @@
+"""A key-value table on Parquet that is updated by rewriting only touched buckets.
+
+Rows are spread over ``buckets`` folders by a hash of the key.  An upsert
+finds the buckets its incoming rows fall in, merges each of those buckets
+with the incoming rows, and writes the merged buckets to a new folder.  A
+manifest (one row per bucket: the folder that holds it) then names the new
+folders for touched buckets and the previous ones for the rest, and one
+commit record publishes the manifest.  Cost per upsert grows with the
+buckets touched, not with the table.
+
+A stop before the commit leaves the previous version current; running the
+same upsert again gives the same table, because merges are deterministic.
+Old folders are kept: nothing is overwritten or deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vitrina.sources.store import commit_snapshot, current_snapshot
+
+MANIFEST_SCHEMA = "bucket int, path string"
+
+
+class KeyedTable:
+    def __init__(self, root: str, key: str, schema: str, buckets: int = 64):
+        self.root = root.rstrip("/")
+        self.key = key
+        self.schema = schema
+        self.buckets = buckets
+
+    def bucket_of(self, col: str | None = None):
+        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
+
+    def _manifest(self, spark: SparkSession) -> DataFrame | None:
+        path = current_snapshot(spark, self.root)
+        return None if path is None else spark.read.schema(MANIFEST_SCHEMA).json(path)
+
+    def _read_buckets(self, spark: SparkSession, manifest: DataFrame | None,
+                      only: list[int] | None = None) -> DataFrame:
+        if manifest is None:
+            return spark.createDataFrame([], self.schema)
+        if only is not None:
+            manifest = manifest.filter(F.col("bucket").isin(only))
+        # One path per bucket: bounded by the bucket count, not by the data.
+        paths = [r.path for r in manifest.select("path").collect()]
+        if not paths:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current version of the table."""
+        return self._read_buckets(spark, self._manifest(spark))
+
+    def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
+        """Merge ``incoming`` into the table and publish the next version.
+
+        ``merge`` maps the union of the touched buckets' current rows and the
+        incoming rows to one row per key, keeping every key.  Returns the new
+        version number, or -1 when there was nothing to merge.
+        """
+        spark = incoming.sparkSession
+        columns = [c.split()[0] for c in self.schema.split(",")]
+        incoming = incoming.select(*columns)
+        touched = [r.b for r in incoming.select(self.bucket_of().alias("b")).distinct().collect()]
+        manifest = self._manifest(spark)
+        current = self._read_buckets(spark, manifest, touched)
+        if not touched:
+            return -1  # nothing came in; the current version stays
+        merged = merge(current.unionByName(incoming)).select(*columns).withColumn("bucket", self.bucket_of())
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
+        # Every touched bucket holds at least its incoming rows, so it has a folder.
+        fresh = spark.createDataFrame([(b, f"{folder}/bucket={b}") for b in touched], MANIFEST_SCHEMA)
+        kept = manifest.filter(~F.col("bucket").isin(touched)) if manifest is not None else None
+        new_manifest = fresh if kept is None else kept.unionByName(fresh)
+        manifest_path = f"{self.root}/manifests/{uuid.uuid4().hex}"
+        new_manifest.coalesce(1).write.mode("errorifexists").json(manifest_path)
+        return commit_snapshot(spark, self.root, manifest_path)
+
+
+def keep_latest(key: str, ts: str, rid: str) -> Callable[[DataFrame], DataFrame]:
+    """Merge rule: per key, the row with the greatest ``(ts, rid)``."""
+    def merge(rows: DataFrame) -> DataFrame:
+        others = [c for c in rows.columns if c not in (key, ts, rid)]
+        best = F.max(F.struct(F.col(ts).alias(ts), F.col(rid).alias(rid), *[F.col(c) for c in others]))
+        return rows.groupBy(key).agg(best.alias("_m")).select(key, "_m.*")
+    return merge

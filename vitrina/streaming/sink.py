@@ -41,10 +41,3 @@ class BatchSink:
         except AnalysisException:
             return spark.createDataFrame([], f"{schema}, batch long")
         return data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
-
-
-def latest_per_key(rows: DataFrame, key: str) -> DataFrame:
-    """For update-mode output: each key's row from its latest committed batch."""
-    cols = [c for c in rows.columns if c not in (key, "batch")]
-    best = F.max(F.struct("batch", *cols)).alias("_m")
-    return rows.groupBy(key).agg(best).select(key, *[F.col(f"_m.{c}").alias(c) for c in cols])
