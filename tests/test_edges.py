@@ -255,3 +255,13 @@ def test_delete_blocked_by_cascade_then_allowed(spark):
     report = {r.table_name: (r.rows_before, r.rows_after, r.deleted)
               for r in retirement.product_delete_cascade(spark, d, before="2009-01-01 00:00:00").collect()}
     assert report["products"] == (5, 5, True)
+
+
+def test_catalogue_views_answer_sql(spark, sf001):
+    names = reports.register_catalogue_views(spark, sf001, year=2022)
+    assert names == ["products_released_2022", "products_most_popular"]
+    released = spark.sql("SELECT count(*) AS n FROM products_released_2022").collect()[0].n
+    assert released == reports.products_released_in(spark, sf001).count() > 0
+    top = spark.sql("SELECT id, num_reviews FROM products_most_popular ORDER BY num_reviews DESC, id LIMIT 1").collect()
+    assert (top[0].id, top[0].num_reviews) == tuple(reports.products_most_popular(spark, sf001).select(
+        "id", "num_reviews").first())

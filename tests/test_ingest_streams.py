@@ -258,3 +258,34 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, sf001):
     cols = ["review_id", "revision_id", "content", "modified_at"]
     assert got.select(*cols).exceptAll(full.select(*cols)).isEmpty()
     assert full.select(*cols).exceptAll(got.select(*cols)).isEmpty()
+
+
+def levenshtein(a: str, b: str) -> int:
+    prev = list(range(len(b) + 1))
+    for i, ca in enumerate(a, 1):
+        cur = [i]
+        for j, cb in enumerate(b, 1):
+            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
+        prev = cur
+    return prev[-1]
+
+
+def test_edit_sizes_match_brute_force(spark):
+    d = os.path.join(data_root(), "odd")
+    got = {(r.revision_id, r.next_revision_id): (r.length_delta, r.edit_distance)
+           for r in revisions.review_edit_sizes(spark, d).collect()}
+    revs = (read_table(spark, d, "review_revs").dropDuplicates(["id"]).filter("modified_at IS NOT NULL")
+            .toPandas().sort_values(["review_id", "modified_at", "id"]))
+    want = {}
+    for _, grp in revs.groupby("review_id"):
+        rows = list(grp.itertuples())
+        for a, b in zip(rows, rows[1:]):
+            ta, tb = a.content or "", b.content or ""
+            want[(a.id, b.id)] = (len(tb) - len(ta), None)
+    assert got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] for k in want)
+    short = [k for k in want if got[k][1] is not None][:200]
+    text = dict(zip(revs.id, revs.content))
+    for a, b in short:
+        if len(text[a] or "") * len(text[b] or "") < 200_000:
+            assert got[(a, b)][1] == levenshtein(text[a] or "", text[b] or "")

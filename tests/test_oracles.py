@@ -30,6 +30,7 @@ CASES = [
     (reports.products_released_in, reports.PRODUCTS_RELEASED_IN_SQL),
     (reports.top_products_per_release_year, reports.TOP_PRODUCTS_PER_RELEASE_YEAR_SQL),
     (reports.user_review_activity, reports.USER_REVIEW_ACTIVITY_SQL),
+    (reports.product_review_timeline, reports.PRODUCT_REVIEW_TIMELINE_SQL),
     (audits.catalog_row_rule_audit, audits.CATALOG_ROW_RULE_AUDIT_SQL),
     (audits.catalog_key_audit, audits.CATALOG_KEY_AUDIT_SQL),
     (audits.catalog_integrity_audit, audits.CATALOG_INTEGRITY_AUDIT_SQL),

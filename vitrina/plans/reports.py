@@ -461,3 +461,49 @@ SELECT u.id AS user_id, u.email,
   (SELECT max(created_at) FROM r WHERE r.user_id = u.id) AS last_review_at
 FROM users u
 """
+
+
+def register_catalogue_views(spark: SparkSession, data_dir: str, year: int = 2022) -> list[str]:
+    """Register the two catalogue views as temporary SQL views and return their names.
+
+    ``products_released_<year>`` is :func:`products_released_in`;
+    ``products_most_popular`` is :func:`products_most_popular`.  Both are
+    plans, not copies: a query on a view reads the tables again.
+    """
+    released = f"products_released_{year}"
+    products_released_in(spark, data_dir, year).createOrReplaceTempView(released)
+    products_most_popular(spark, data_dir).createOrReplaceTempView("products_most_popular")
+    return [released, "products_most_popular"]
+
+
+def product_review_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per product and calendar month, with how many were edited later.
+
+    A review counts as edited later when one of its revisions is dated after
+    the review's creation.  One
+    row per (product, month of ``created_at``) with at least one review:
+    ``reviews``, distinct ``reviewers``, ``edited_reviews`` and
+    ``edited_share``.  Every count is an aggregate combined map-side.
+    """
+    reviews = _reviews(spark, data_dir).filter(F.col("created_at").isNotNull())
+    edits = (read_table(spark, data_dir, "review_revs").filter(F.col("modified_at").isNotNull())
+             .groupBy("review_id").agg(F.max("modified_at").alias("_last")))
+    rows = (reviews.join(edits, reviews["id"] == edits["review_id"], "left")
+            .withColumn("_edited", F.coalesce(F.col("_last") > F.col("created_at"), F.lit(False))))
+    month = F.date_trunc("month", F.col("created_at")).cast("timestamp_ntz")
+    return (rows.groupBy("product_id", month.alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_distinct("user_id").alias("reviewers"),
+                 F.sum(F.col("_edited").cast("long")).alias("edited_reviews"))
+            .withColumn("edited_share", F.col("edited_reviews").cast("double") / F.col("reviews")))
+
+
+PRODUCT_REVIEW_TIMELINE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM reviews WHERE created_at IS NOT NULL),
+e AS (SELECT review_id, max(modified_at) AS last_edit FROM review_revs WHERE modified_at IS NOT NULL GROUP BY 1)
+SELECT r.product_id, date_trunc('month', r.created_at) AS month, count(*) AS reviews,
+       count(DISTINCT r.user_id) AS reviewers,
+       CAST(sum(CASE WHEN e.last_edit > r.created_at THEN 1 ELSE 0 END) AS BIGINT) AS edited_reviews,
+       sum(CASE WHEN e.last_edit > r.created_at THEN 1 ELSE 0 END) / count(*) AS edited_share
+FROM r LEFT JOIN e ON e.review_id = r.id GROUP BY 1, 2
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import parse_ts_param, ts_literal
 from vitrina.operators import history
+from vitrina.operators.sequence import with_next
 from vitrina.session import new_run_dir
 from vitrina.sources.store import write_table
 from vitrina.sources.tables import read_table
@@ -198,3 +199,25 @@ FROM (SELECT DISTINCT * FROM review_revs
         AND review_id IN (SELECT id FROM reviews))
 GROUP BY review_id, modified_at
 """
+
+
+def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each edit changed a review: one row per version and the version after it.
+
+    ``length_delta`` is the change in characters and ``edit_distance`` the
+    Levenshtein distance between the two texts (a NULL text counts as
+    empty), which tells a typo fix from a rewrite.  Versions are ordered as
+    in :func:`revision_history_intervals`; the next version is found without
+    sorting a whole review's history in one task.
+    """
+    revs = (read_table(spark, data_dir, "review_revs").dropDuplicates(["id"])
+            .filter(F.col("modified_at").isNotNull()))
+    paired = with_next(revs, "review_id", ["modified_at", "id"], ["modified_at", "id", "content"]) \
+        .filter(F.col("_next").isNotNull())
+    this_text = F.coalesce(F.col("content"), F.lit(""))
+    next_text = F.coalesce(F.col("_next.content"), F.lit(""))
+    return paired.select(
+        "review_id", F.col("id").alias("revision_id"), F.col("_next.id").alias("next_revision_id"),
+        "modified_at", F.col("_next.modified_at").alias("next_modified_at"),
+        (F.length(next_text) - F.length(this_text)).cast("long").alias("length_delta"),
+        F.levenshtein(this_text, next_text).cast("long").alias("edit_distance"))
