@@ -8,7 +8,8 @@ Every check returns violations in one shape, all strings:
   more violations with ``explode``.
 * Key rules (primary keys, unique values) are a grouped count, combined
   map-side before the shuffle; foreign keys are an anti join against the
-  parent's distinct keys, sized at run time by adaptive execution.
+  parent's key counts (the same aggregate as its primary-key check), sized
+  at run time by adaptive execution.
 """
 
 from __future__ import annotations
@@ -60,9 +61,15 @@ def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
             .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "row_key", "v.value"))
 
 
-def primary_key_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+def key_counts(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows per key value (NULL included), combined map-side."""
+    return df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
+
+
+def primary_key_violations(df: DataFrame, spec: TableSpec, counts: DataFrame | None = None) -> DataFrame:
     """Key values that are NULL or on more than one row (rows counted as given)."""
-    return (df.groupBy(spec.key).agg(F.count(F.lit(1)).alias("n"))
+    counts = counts if counts is not None else key_counts(df, spec)
+    return (counts
             .filter(F.col(spec.key).isNull() | (F.col("n") > 1))
             .select(F.lit(spec.name).alias("table_name"), F.lit("primary_key").alias("rule"),
                     F.lit(spec.key).alias("column_name"),
@@ -90,14 +97,23 @@ def unique_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
     return reduce(DataFrame.unionByName, out) if out else _empty(df)
 
 
-def foreign_key_violations(tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
-    """Non-NULL references of ``spec``'s table with no parent row."""
+def foreign_key_violations(tables: dict[str, DataFrame], spec: TableSpec,
+                           parent_keys: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Non-NULL references of ``spec``'s table with no parent row.
+
+    ``parent_keys`` may map a parent table to its distinct key values (for
+    instance the primary-key counts), so each parent is aggregated once.
+    """
     child = tables[spec.name]
     out = []
     for fk in spec.foreign_keys:
-        parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+        shared = parent_keys.get(fk.parent) if parent_keys else None
+        if shared is not None and fk.parent_column in shared.columns:
+            keys = shared.select(F.col(fk.parent_column).alias(fk.column))
+        else:
+            keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
         out.append(child.filter(F.col(fk.column).isNotNull())
-                   .join(parent_keys, fk.column, "left_anti")
+                   .join(keys, fk.column, "left_anti")
                    .select(F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"),
                            F.lit(fk.column).alias("column_name"),
                            F.col(spec.key).cast("string").alias("row_key"),
@@ -113,13 +129,16 @@ def catalogue_row_violations(tables: dict[str, DataFrame],
 
 def catalogue_key_violations(tables: dict[str, DataFrame],
                              specs: tuple[TableSpec, ...] = CATALOGUE) -> DataFrame:
+    # Every foreign key of the catalogue references its parent's primary key,
+    # so one count per table serves both the key check and the orphan checks.
+    counts = {s.name: key_counts(tables[s.name], s) for s in specs}
     parts = []
     for s in specs:
-        parts.append(primary_key_violations(tables[s.name], s))
+        parts.append(primary_key_violations(tables[s.name], s, counts[s.name]))
         if s.unique:
             parts.append(unique_violations(tables[s.name], s))
         if s.foreign_keys:
-            parts.append(foreign_key_violations(tables, s))
+            parts.append(foreign_key_violations(tables, s, counts))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 
