@@ -260,19 +260,19 @@ def test_keyed_table_rewrites_only_touched_buckets(spark, sf001):
     assert full.select(*cols).exceptAll(got.select(*cols)).isEmpty()
 
 
-def levenshtein(a: str, b: str) -> int:
-    prev = list(range(len(b) + 1))
-    for i, ca in enumerate(a, 1):
-        cur = [i]
-        for j, cb in enumerate(b, 1):
-            cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
-        prev = cur
-    return prev[-1]
+def changed_span(a: str, b: str) -> int:
+    p = 0
+    while p < min(len(a), len(b)) and a[p] == b[p]:
+        p += 1
+    q = 0
+    while q < min(len(a), len(b)) and a[len(a) - 1 - q] == b[len(b) - 1 - q]:
+        q += 1
+    return max(len(a), len(b)) - min(p + q, min(len(a), len(b)))
 
 
 def test_edit_sizes_match_brute_force(spark):
     d = os.path.join(data_root(), "odd")
-    got = {(r.revision_id, r.next_revision_id): (r.length_delta, r.edit_distance)
+    got = {(r.revision_id, r.next_revision_id): (r.length_delta, r.changed_span)
            for r in revisions.review_edit_sizes(spark, d).collect()}
     revs = (read_table(spark, d, "review_revs").dropDuplicates(["id"]).filter("modified_at IS NOT NULL")
             .toPandas().sort_values(["review_id", "modified_at", "id"]))
@@ -281,11 +281,17 @@ def test_edit_sizes_match_brute_force(spark):
         rows = list(grp.itertuples())
         for a, b in zip(rows, rows[1:]):
             ta, tb = a.content or "", b.content or ""
-            want[(a.id, b.id)] = (len(tb) - len(ta), None)
-    assert got.keys() == want.keys()
-    assert all(got[k][0] == want[k][0] for k in want)
-    short = [k for k in want if got[k][1] is not None][:200]
-    text = dict(zip(revs.id, revs.content))
-    for a, b in short:
-        if len(text[a] or "") * len(text[b] or "") < 200_000:
-            assert got[(a, b)][1] == levenshtein(text[a] or "", text[b] or "")
+            want[(a.id, b.id)] = (len(tb) - len(ta), changed_span(ta, tb))
+    assert got == want
+
+
+def test_changed_span_cases(spark):
+    pairs = [("abc", "abc"), ("abc", "abXc"), ("", "new"), ("same start", "same"), ("aXa", "aYa"),
+             ("aa", "aaa"), ("привет мир", "привет, мир"), ("x" * 3, "")]
+    df = spark.createDataFrame(pairs, "a string, b string")
+    from vitrina.plans.revisions import _common_prefix
+    a, b = F.col("a"), F.col("b")
+    shared = F.least(_common_prefix(a, b) + _common_prefix(F.reverse(a), F.reverse(b)),
+                     F.least(F.length(a), F.length(b)))
+    got = [r.s for r in df.select((F.greatest(F.length(a), F.length(b)) - shared).alias("s")).collect()]
+    assert got == [changed_span(x, y) for x, y in pairs]

@@ -201,23 +201,38 @@ GROUP BY review_id, modified_at
 """
 
 
+def _common_prefix(a, b):
+    """Characters two texts share from their start (JVM-side, linear in length)."""
+    same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: F.coalesce(x == y, F.lit(False)))
+    first_diff = F.array_position(same, False)
+    shortest = F.least(F.length(a), F.length(b))
+    return F.when(first_diff == 0, shortest).otherwise(F.least(first_diff - 1, shortest))
+
+
 def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each edit changed a review: one row per version and the version after it.
 
-    ``length_delta`` is the change in characters and ``edit_distance`` the
-    Levenshtein distance between the two texts (a NULL text counts as
-    empty), which tells a typo fix from a rewrite.  Versions are ordered as
-    in :func:`revision_history_intervals`; the next version is found without
+    ``length_delta`` is the change in characters.  ``changed_span`` is the
+    length of the stretch that differs once the common start and the common
+    end of the two texts are set aside (in the longer text), so a typo fix
+    gives a small span and a rewrite a span close to the text's length.  It
+    takes one pass over each text, so long reviews cost linear time.  A NULL
+    text counts as empty.  Versions are ordered as in
+    :func:`revision_history_intervals`; the next version is found without
     sorting a whole review's history in one task.
     """
     revs = (read_table(spark, data_dir, "review_revs").dropDuplicates(["id"])
             .filter(F.col("modified_at").isNotNull()))
     paired = with_next(revs, "review_id", ["modified_at", "id"], ["modified_at", "id", "content"]) \
         .filter(F.col("_next").isNotNull())
-    this_text = F.coalesce(F.col("content"), F.lit(""))
-    next_text = F.coalesce(F.col("_next.content"), F.lit(""))
+    a = F.coalesce(F.col("content"), F.lit(""))
+    b = F.coalesce(F.col("_next.content"), F.lit(""))
+    prefix = _common_prefix(a, b)
+    suffix = _common_prefix(F.reverse(a), F.reverse(b))
+    shortest = F.least(F.length(a), F.length(b))
+    shared = F.least(prefix + suffix, shortest)
     return paired.select(
         "review_id", F.col("id").alias("revision_id"), F.col("_next.id").alias("next_revision_id"),
         "modified_at", F.col("_next.modified_at").alias("next_modified_at"),
-        (F.length(next_text) - F.length(this_text)).cast("long").alias("length_delta"),
-        F.levenshtein(this_text, next_text).cast("long").alias("edit_distance"))
+        (F.length(b) - F.length(a)).cast("long").alias("length_delta"),
+        (F.greatest(F.length(a), F.length(b)) - shared).cast("long").alias("changed_span"))
