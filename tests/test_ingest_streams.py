@@ -295,3 +295,69 @@ def test_changed_span_cases(spark):
                      F.least(F.length(a), F.length(b)))
     got = [r.s for r in df.select((F.greatest(F.length(a), F.length(b)) - shared).alias("s")).collect()]
     assert got == [changed_span(x, y) for x, y in pairs]
+
+
+# ---------------------------------------------------------------- full refresh
+
+
+def _clean_catalogue() -> dict:
+    # Made-up catalogue rows that satisfy every rule.
+    rows = {
+        "products": [(1, 100, T0, T0), (2, 200, T0, T0)],
+        "monitors": [(1, "Line", "M1", 1920, 1080, 27.0, True, False)],
+        "cpus": [(1, "Intel", "K1", 10)],
+        "gpus": [(1, "Nvidia", "G1", 20)],
+        "monoblocks": [(2, None, "B2", 1, 1, 1, 16)],
+        "users": [(1, "Ann", "Lee", "ann@example.test", T0, "a" * 64, None)],
+        "reviews": [(1, 1, 1, T0)],
+        "review_revs": [(1, 1, "fine", T0)],
+    }
+    return rows
+
+
+def test_full_refresh_publishes_only_clean_catalogues(spark):
+    from vitrina.sources.store import current_snapshot
+
+    rows = _clean_catalogue()
+    src = write_tables(spark, scratch(), rows)
+    drops, root = scratch(), scratch()
+    for spec in CATALOGUE:
+        write_csv_drop(read_table(spark, src, spec.name), f"{drops}/{spec.name}")
+    report = {r.table_name: (r.row_count, r.violation_count, r.published)
+              for r in ingest.catalog_full_refresh(spark, drops, root).collect()}
+    assert all(v == (len(rows[t]), 0, True) for t, v in report.items())
+    published = current_snapshot(spark, root)
+    assert published is not None
+    assert spark.read.parquet(f"{published}/reviews").count() == 1
+
+    rows["reviews"].append((2, 9, 1, T0))  # a review of a product that does not exist
+    src = write_tables(spark, scratch(), rows)
+    drops = scratch()
+    for spec in CATALOGUE:
+        write_csv_drop(read_table(spark, src, spec.name), f"{drops}/{spec.name}")
+    report = {r.table_name: (r.violation_count, r.published)
+              for r in ingest.catalog_full_refresh(spark, drops, root).collect()}
+    assert report["reviews"] == (1, False) and not any(p for _, p in report.values())
+    assert current_snapshot(spark, root) == published
+
+
+def test_defaults_fill_only_omitted_columns(spark):
+    from vitrina.schema import SPECS as specs
+    from vitrina.sources.csv import fill_defaults
+    from vitrina.functions.columns import ts_literal
+
+    now = ts_literal("2030-01-01 00:00:00")
+    omitted = spark.createDataFrame([(1, 5, T0)], "id long, price_rub int, released_at timestamp_ntz")
+    filled = fill_defaults(omitted, specs["products"], now).collect()[0]
+    assert filled.registered_at == ts("2030-01-01 00:00:00") and filled.released_at == T0
+    present = spark.createDataFrame([(1, 5, None, T0)], specs["products"].schema)
+    assert fill_defaults(present, specs["products"], now).collect()[0].registered_at is None
+
+
+def test_delete_by_keys_ignores_unknown_keys(spark):
+    from vitrina.operators.deletes import delete_by_keys
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "id long, v string")
+    keys = spark.createDataFrame([(2,), (99,), (None,)], "k long")
+    assert sorted(r.id for r in delete_by_keys(df, keys, "id").collect()) == [1]
+    assert delete_by_keys(df, spark.createDataFrame([(99,)], "k long"), "id").count() == 3
