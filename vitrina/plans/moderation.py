@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrina.operators import history
 from vitrina.operators.deletes import apply_delete, cascade_closure
+from vitrina.operators.skew import salted_join
 from vitrina.plans.retirement import size_report
 from vitrina.session import new_run_dir
 from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_tables
@@ -36,10 +37,14 @@ def flagged_accounts(users: DataFrame, flags: DataFrame) -> DataFrame:
 
 
 def flagged_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moderation queue: reviews by confirmed bots, each with its latest text."""
+    """The moderation queue: reviews by confirmed bots, each with its latest text.
+
+    One bot account may write a large share of all reviews, so the join of
+    reviews to bot accounts is salted on hot accounts.
+    """
     bots = flagged_accounts(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "bot_flags"))
-    reviews = (read_table(spark, data_dir, "reviews").dropDuplicates(["id"])
-               .join(bots, "user_id"))
+    reviews = salted_join(read_table(spark, data_dir, "reviews").dropDuplicates(["id"]), bots,
+                          "user_id", row_id="id")
     latest = history.latest_revision(read_table(spark, data_dir, "review_revs"))
     return (reviews.join(latest, reviews["id"] == latest["review_id"], "left")
             .select(reviews["id"].alias("review_id"), "user_id", "email", "product_id", "created_at",
@@ -62,16 +67,23 @@ FROM reviews r JOIN bots b ON b.id = r.user_id
 
 
 def bot_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per product, the share of its reviews written by confirmed bots."""
+    """Per product, the share of its reviews written by confirmed bots.
+
+    All reviews and bot reviews are counted per product separately, each
+    count combined map-side; the bot reviews come from a join salted on hot
+    accounts, so one prolific bot does not load one task.
+    """
     bots = flagged_accounts(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "bot_flags")) \
-        .select("user_id", F.lit(1).alias("_bot")).distinct()
+        .select("user_id").distinct()
     products = read_table(spark, data_dir, "products").select(F.col("id").alias("product_id")).distinct()
     reviews = (read_table(spark, data_dir, "reviews").dropDuplicates(["id"])
-               .join(products, "product_id", "left_semi")
-               .join(bots, "user_id", "left"))
-    return (reviews.groupBy("product_id")
-            .agg(F.count(F.lit(1)).alias("num_reviews"),
-                 F.count("_bot").alias("bot_reviews"))
+               .join(products, "product_id", "left_semi"))
+    totals = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("num_reviews"))
+    by_bots = (salted_join(reviews.select("id", "product_id", "user_id"), bots, "user_id", row_id="id")
+               .groupBy("product_id").agg(F.count(F.lit(1)).alias("bot_reviews")))
+    return (totals.join(by_bots, "product_id", "left")
+            .select("product_id", "num_reviews",
+                    F.coalesce("bot_reviews", F.lit(0)).cast("long").alias("bot_reviews"))
             .withColumn("bot_share", F.col("bot_reviews").cast("double") / F.col("num_reviews")))
 
 
