@@ -361,3 +361,18 @@ def test_delete_by_keys_ignores_unknown_keys(spark):
     keys = spark.createDataFrame([(2,), (99,), (None,)], "k long")
     assert sorted(r.id for r in delete_by_keys(df, keys, "id").collect()) == [1]
     assert delete_by_keys(df, spark.createDataFrame([(99,)], "k long"), "id").count() == 3
+
+
+def test_batch_sink_compaction_keeps_rows(spark):
+    from vitrina.streaming.sink import BatchSink
+
+    sink = BatchSink(scratch())
+    schema = "attempt_id bigint, user_id bigint"
+    for batch in range(3):
+        sink.write(spark.createDataFrame([(batch * 10 + i, i) for i in range(3)], schema), batch)
+    sink.write(spark.createDataFrame([(999, 9)], schema), 1)  # a replayed batch: ignored
+    before = sorted(sink.read(spark, schema).drop("batch").collect())
+    assert sink.compact(spark, schema) == 2
+    sink.write(spark.createDataFrame([(30, 0)], schema), 3)
+    after = sorted(sink.read(spark, schema).drop("batch").collect())
+    assert len(before) == 9 and after == sorted(before + [(30, 0)])

@@ -7,6 +7,11 @@ already exists cannot be written again, so only the first finished attempt
 of a batch is ever committed.  Readers join the data with the commit
 records, so rows of an unfinished or losing attempt are never read.  Nothing
 is overwritten or deleted.
+
+:meth:`BatchSink.compact` folds every committed batch into one snapshot and
+records the last batch it holds; readers then take the newest snapshot plus
+only the batches after it, so a long-running stream is not read as one
+folder per micro-batch.
 """
 
 from __future__ import annotations
@@ -18,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "attempt string, batch long"
+_COMPACTION_SCHEMA = "path string, upto long, version long"
 
 
 class BatchSink:
@@ -33,11 +39,41 @@ class BatchSink:
         except AnalysisException:
             pass  # an earlier attempt of this batch already committed; this one is never read
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """Committed rows of every batch, with a ``batch`` column."""
+    def _committed(self, spark: SparkSession, schema: str) -> DataFrame:
         try:
             commits = spark.read.schema(_COMMIT_SCHEMA).json(f"{self.root}/_commits")
             data = spark.read.schema(f"{schema}, batch long, attempt string").parquet(f"{self.root}/data")
         except AnalysisException:
             return spark.createDataFrame([], f"{schema}, batch long")
         return data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")
+
+    def _latest_compaction(self, spark: SparkSession):
+        try:
+            rows = (spark.read.schema(_COMPACTION_SCHEMA).json(f"{self.root}/_compactions")
+                    .orderBy(F.col("version").desc()).limit(1).collect())
+        except AnalysisException:
+            return None
+        return rows[0] if rows else None
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Committed rows of every batch, with a ``batch`` column."""
+        latest = self._latest_compaction(spark)
+        if latest is None:
+            return self._committed(spark, schema)
+        base = spark.read.schema(f"{schema}, batch long").parquet(latest.path)
+        recent = self._committed(spark, schema).filter(F.col("batch") > latest.upto)
+        return base.unionByName(recent)
+
+    def compact(self, spark: SparkSession, schema: str) -> int | None:
+        """Fold all committed batches into one snapshot; returns the last batch folded."""
+        rows = self.read(spark, schema)
+        upto = rows.agg(F.max("batch")).collect()[0][0]
+        if upto is None:
+            return None
+        latest = self._latest_compaction(spark)
+        version = 0 if latest is None else latest.version + 1
+        path = f"{self.root}/compacted/{uuid.uuid4().hex}"
+        rows.filter(F.col("batch") <= upto).write.mode("errorifexists").parquet(path)
+        record = spark.createDataFrame([(path, int(upto))], "path string, upto long")
+        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_compactions/version={version}")
+        return int(upto)
