@@ -376,3 +376,19 @@ def test_batch_sink_compaction_keeps_rows(spark):
     sink.write(spark.createDataFrame([(30, 0)], schema), 3)
     after = sorted(sink.read(spark, schema).drop("batch").collect())
     assert len(before) == 9 and after == sorted(before + [(30, 0)])
+
+
+def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):
+    out = scratch() + "/layout-run1"
+    report = {r.copy_name: (r.cluster_key, r.row_count)
+              for r in ingest.review_layout_clustering(spark, sf001, out_dir=out, num_buckets=4).collect()}
+    assert report["reviews_by_product"][0] == "product_id" and report["review_revs_by_review"][0] == "review_id"
+    for copy, source in (("reviews_by_product", "reviews"), ("reviews_by_user", "reviews"),
+                         ("review_revs_by_review", "review_revs")):
+        table = spark.table(ingest.layout_table_name(out, copy))
+        src = read_table(spark, sf001, source)
+        assert table.exceptAll(src).isEmpty() and src.exceptAll(table).isEmpty()
+        assert report[copy][1] == src.count()
+    grouped = spark.table(ingest.layout_table_name(out, "reviews_by_product")).groupBy("product_id").count()
+    plan = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
