@@ -27,10 +27,15 @@ def build_session(master: str | None = None, app_name: str = "vitrina",
     if master:
         builder = builder.master(master)
     builder = (builder
+               # Stream state (deduplication keys, running counts) lives on local disk in RocksDB,
+               # not on the JVM heap, so it can grow with the data.
+               .config("spark.sql.streaming.stateStore.providerClass",
+                       "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
-               .config("spark.ui.enabled", "false"))
+               .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
