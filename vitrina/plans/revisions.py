@@ -235,4 +235,6 @@ def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         "review_id", F.col("id").alias("revision_id"), F.col("_next.id").alias("next_revision_id"),
         "modified_at", F.col("_next.modified_at").alias("next_modified_at"),
         (F.length(b) - F.length(a)).cast("long").alias("length_delta"),
-        (F.greatest(F.length(a), F.length(b)) - shared).cast("long").alias("changed_span"))
+        # Equal texts (repeated autosaves) skip the character comparison.
+        F.when(a == b, F.lit(0)).otherwise(F.greatest(F.length(a), F.length(b)) - shared)
+        .cast("long").alias("changed_span"))
