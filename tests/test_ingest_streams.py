@@ -83,6 +83,41 @@ def test_batch_ingest_order_and_rerun(spark):
     assert current == {1: (11, "a"), 2: (31, "")}
 
 
+def test_history_compaction_equals_history_plus_accepted(spark, sf001):
+    out = scratch()
+    table = ingest.revision_history_compaction(spark, sf001, out)
+    revs = read_table(spark, sf001, "review_revs")
+    _, appended, _ = ingest.ingest_batches(read_table(spark, sf001, "revision_uploads"),
+                                           read_table(spark, sf001, "reviews"), revs)
+    want = revs.select(*ingest.REVISION_COLUMNS).unionByName(appended.select(*ingest.REVISION_COLUMNS))
+    assert appended.count() > 0
+    assert table.exceptAll(want).isEmpty() and want.exceptAll(table).isEmpty()
+    # A rerun over the same uploads finds every accepted line stored and adds nothing.
+    again = ingest.revision_history_compaction(spark, sf001, out)
+    assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
+
+
+def test_history_compaction_folds_appended_runs(spark):
+    stored = [(100, 1, "stored", ts("2024-01-01 00:00:00")), (100, 1, "stored", ts("2024-01-01 00:00:00"))]
+    reviews = [(1, 1, 1, T0), (2, 1, 1, T0)]
+    first = write_tables(spark, scratch(), {
+        "reviews": reviews, "review_revs": stored,
+        "revision_uploads": [(11, 1, T0, "1", "a", "2024-02-01 10:00:00"),
+                             (12, 2, T0, "2", "b", "2024-02-01 10:00:00")]})
+    second = write_tables(spark, scratch(), {
+        "reviews": reviews, "review_revs": stored,
+        "revision_uploads": [(11, 1, T0, "1", "a", "2024-02-01 10:00:00"),
+                             (21, 3, T0, "1", "c", "2024-02-02 10:00:00")]})
+    out = scratch()
+    ingest.revision_history_compaction(spark, first, out, max_appended=1)
+    table = ingest.revision_history_compaction(spark, second, out, max_appended=1)
+    parts = ingest.revision_history_table(out).parts(spark)
+    assert sum(base for _, base in parts) == 1 and sum(not base for _, base in parts) == 1
+    # The repeated stored row stays as stored; upload 11 went in once, in the first run.
+    assert sorted((r.id, r.content) for r in table.collect()) == [(11, "a"), (12, "b"), (21, "c"),
+                                                                 (100, "stored"), (100, "stored")]
+
+
 def test_upsert_is_idempotent_and_keeps_newer(spark):
     current = spark.createDataFrame([(1, 5, "kept", T0)], "review_id long, revision_id long, content string, "
                                                           "modified_at timestamp_ntz")
@@ -180,7 +215,8 @@ def test_login_stream_dedups_redelivery(spark, sf001):
     for f in files:
         shutil.copy(f, drop)
     users = read_table(spark, sf001, "users")
-    got = jobs.run_login_verification(spark, drop, "*.parquet", users, f"{folder}/state", max_files_per_trigger=1)
+    got = jobs.run_login_verification(spark, drop, "*.parquet", users, f"{folder}/state", max_files_per_trigger=1,
+                                      compact_every=2)
     assert got.count() == got.select("attempt_id").distinct().count()
     from vitrina.plans.accounts import verify_attempts
     want = verify_attempts(read_table(spark, sf001, "login_attempts"), users)
@@ -373,9 +409,25 @@ def test_batch_sink_compaction_keeps_rows(spark):
     sink.write(spark.createDataFrame([(999, 9)], schema), 1)  # a replayed batch: ignored
     before = sorted(sink.read(spark, schema).drop("batch").collect())
     assert sink.compact(spark, schema) == 2
+    assert sink.compact(spark, schema) is None  # nothing new since
     sink.write(spark.createDataFrame([(30, 0)], schema), 3)
     after = sorted(sink.read(spark, schema).drop("batch").collect())
     assert len(before) == 9 and after == sorted(before + [(30, 0)])
+    # The second compaction writes only batch 3 and keeps the first segment.
+    assert sink.compact(spark, schema) == 3
+    assert sorted(sink.read(spark, schema).drop("batch").collect()) == after
+    assert len(sink._latest_compaction(spark).paths) == 2
+
+
+def test_batch_sink_compacts_on_schedule(spark):
+    from vitrina.streaming.sink import BatchSink
+
+    schema = "attempt_id bigint, user_id bigint"
+    sink = BatchSink(scratch(), schema, compact_every=2)
+    for batch in range(5):
+        sink.write(spark.createDataFrame([(batch, batch)], schema), batch)
+    assert sink._latest_compaction(spark).upto == 3
+    assert sorted(r.attempt_id for r in sink.read(spark, schema).collect()) == [0, 1, 2, 3, 4]
 
 
 def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):

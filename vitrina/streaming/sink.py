@@ -8,10 +8,12 @@ of a batch is ever committed.  Readers join the data with the commit
 records, so rows of an unfinished or losing attempt are never read.  Nothing
 is overwritten or deleted.
 
-:meth:`BatchSink.compact` folds every committed batch into one snapshot and
-records the last batch it holds; readers then take the newest snapshot plus
-only the batches after it, so a long-running stream is not read as one
-folder per micro-batch.
+:meth:`BatchSink.compact` folds the batches committed since the last
+compaction into one segment and records the segments plus the last batch they
+hold; readers take the segments plus only the batches after it, so a
+long-running stream is not read as one folder per micro-batch, and each
+compaction costs what its own batches cost, not the whole output.  Given
+``compact_every``, the sink compacts by itself after every that many batches.
 """
 
 from __future__ import annotations
@@ -23,12 +25,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "attempt string, batch long"
-_COMPACTION_SCHEMA = "path string, upto long, version long"
+_COMPACTION_SCHEMA = "paths array<string>, upto long, version long"
 
 
 class BatchSink:
-    def __init__(self, root: str):
+    def __init__(self, root: str, schema: str | None = None, compact_every: int | None = None):
         self.root = root.rstrip("/")
+        self.schema = schema
+        self.compact_every = compact_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
@@ -38,6 +42,8 @@ class BatchSink:
             record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_commits/batch={batch_id}")
         except AnalysisException:
             pass  # an earlier attempt of this batch already committed; this one is never read
+        if self.compact_every and self.schema and (batch_id + 1) % self.compact_every == 0:
+            self.compact(df.sparkSession, self.schema)
 
     def _committed(self, spark: SparkSession, schema: str) -> DataFrame:
         try:
@@ -60,20 +66,27 @@ class BatchSink:
         latest = self._latest_compaction(spark)
         if latest is None:
             return self._committed(spark, schema)
-        base = spark.read.schema(f"{schema}, batch long").parquet(latest.path)
+        base = spark.read.schema(f"{schema}, batch long").parquet(*latest.paths)
         recent = self._committed(spark, schema).filter(F.col("batch") > latest.upto)
         return base.unionByName(recent)
 
     def compact(self, spark: SparkSession, schema: str) -> int | None:
-        """Fold all committed batches into one snapshot; returns the last batch folded."""
-        rows = self.read(spark, schema)
-        upto = rows.agg(F.max("batch")).collect()[0][0]
+        """Fold the batches committed since the last compaction into one segment;
+        returns the last batch folded, or None when there was nothing new."""
+        latest = self._latest_compaction(spark)
+        done = -1 if latest is None else latest.upto
+        # ``batch`` is a folder partition, so only the new batches' folders are read.
+        recent = self._committed(spark, schema).filter(F.col("batch") > done)
+        upto = recent.agg(F.max("batch")).collect()[0][0]
         if upto is None:
             return None
-        latest = self._latest_compaction(spark)
-        version = 0 if latest is None else latest.version + 1
         path = f"{self.root}/compacted/{uuid.uuid4().hex}"
-        rows.filter(F.col("batch") <= upto).write.mode("errorifexists").parquet(path)
-        record = spark.createDataFrame([(path, int(upto))], "path string, upto long")
-        record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_compactions/version={version}")
+        recent.filter(F.col("batch") <= upto).write.mode("errorifexists").parquet(path)
+        paths = ([] if latest is None else list(latest.paths)) + [path]
+        version = 0 if latest is None else latest.version + 1
+        record = spark.createDataFrame([(paths, int(upto))], "paths array<string>, upto long")
+        try:
+            record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_compactions/version={version}")
+        except AnalysisException:
+            return None  # another compaction published this version; its segments are read instead
         return int(upto)
