@@ -322,13 +322,24 @@ def test_edit_sizes_match_brute_force(spark):
 
 
 def test_changed_span_cases(spark):
+    import random
+
+    rng = random.Random(7)
+    long_text = "".join(rng.choice("ab ") for _ in range(3000))
     pairs = [("abc", "abc"), ("abc", "abXc"), ("", "new"), ("same start", "same"), ("aXa", "aYa"),
-             ("aa", "aaa"), ("привет мир", "привет, мир"), ("x" * 3, "")]
+             ("aa", "aaa"), ("привет мир", "привет, мир"), ("x" * 3, ""), ("a😀b", "a😀c"), ("😀", "😀😀"),
+             (long_text, long_text[:1500] + "Z" + long_text[1501:]), (long_text, long_text + "tail"),
+             ("line\none", "line\ntwo")]
+    # Random texts over a small alphabet, so shared starts and ends are common.
+    for _ in range(200):
+        x = "".join(rng.choice("ab") for _ in range(rng.randrange(0, 40)))
+        y = x[:rng.randrange(0, len(x) + 1)] + "".join(rng.choice("ab") for _ in range(rng.randrange(0, 5))) \
+            + x[rng.randrange(0, len(x) + 1):]
+        pairs.append((x, y))
     df = spark.createDataFrame(pairs, "a string, b string")
-    from vitrina.plans.revisions import _common_prefix
+    from vitrina.plans.revisions import _common_length
     a, b = F.col("a"), F.col("b")
-    shared = F.least(_common_prefix(a, b) + _common_prefix(F.reverse(a), F.reverse(b)),
-                     F.least(F.length(a), F.length(b)))
+    shared = F.least(_common_length(a, b) + _common_length(a, b, from_end=True), F.least(F.length(a), F.length(b)))
     got = [r.s for r in df.select((F.greatest(F.length(a), F.length(b)) - shared).alias("s")).collect()]
     assert got == [changed_span(x, y) for x, y in pairs]
 

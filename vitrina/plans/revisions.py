@@ -201,12 +201,28 @@ GROUP BY review_id, modified_at
 """
 
 
-def _common_prefix(a, b):
-    """Characters two texts share from their start (JVM-side, linear in length)."""
-    same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: F.coalesce(x == y, F.lit(False)))
-    first_diff = F.array_position(same, False)
+def _common_length(a, b, from_end: bool = False):
+    """Characters two texts share from their start (or end), JVM-side.
+
+    A binary search on the shared length: each step compares the two texts'
+    first (or last) ``m`` characters, so a text of ``L`` characters takes
+    about ``log2(L)`` substring comparisons and no per-character arrays.
+    """
     shortest = F.least(F.length(a), F.length(b))
-    return F.when(first_diff == 0, shortest).otherwise(F.least(first_diff - 1, shortest))
+    steps = F.ceil(F.log2(shortest + 1)).cast("int")
+
+    def piece(s, m):
+        return F.substring(s, -m, m) if from_end else F.substring(s, F.lit(1), m)
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.shiftright(lo + hi + 1, 1)
+        return (F.when(lo >= hi, acc)
+                .when(piece(a, mid) == piece(b, mid), F.struct(mid.alias("lo"), hi.alias("hi")))
+                .otherwise(F.struct(lo.alias("lo"), (mid - 1).alias("hi"))))
+
+    start = F.struct(F.lit(0).alias("lo"), shortest.alias("hi"))
+    return F.aggregate(F.sequence(F.lit(0), steps), start, step)["lo"]
 
 
 def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,8 +231,9 @@ def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     ``length_delta`` is the change in characters.  ``changed_span`` is the
     length of the stretch that differs once the common start and the common
     end of the two texts are set aside (in the longer text), so a typo fix
-    gives a small span and a rewrite a span close to the text's length.  It
-    takes one pass over each text, so long reviews cost linear time.  A NULL
+    gives a small span and a rewrite a span close to the text's length.  The
+    shared start and end are found by binary search, so long reviews cost
+    about ``log2`` of their length in substring comparisons.  A NULL
     text counts as empty.  Versions are ordered as in
     :func:`revision_history_intervals`; the next version is found without
     sorting a whole review's history in one task.
@@ -227,8 +244,8 @@ def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("_next").isNotNull())
     a = F.coalesce(F.col("content"), F.lit(""))
     b = F.coalesce(F.col("_next.content"), F.lit(""))
-    prefix = _common_prefix(a, b)
-    suffix = _common_prefix(F.reverse(a), F.reverse(b))
+    prefix = _common_length(a, b)
+    suffix = _common_length(a, b, from_end=True)
     shortest = F.least(F.length(a), F.length(b))
     shared = F.least(prefix + suffix, shortest)
     return paired.select(
