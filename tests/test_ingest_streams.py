@@ -441,6 +441,19 @@ def test_batch_sink_compacts_on_schedule(spark):
     assert sorted(r.attempt_id for r in sink.read(spark, schema).collect()) == [0, 1, 2, 3, 4]
 
 
+def test_batch_sink_merges_segments_by_level(spark):
+    from vitrina.streaming.sink import BatchSink
+
+    schema = "attempt_id bigint, user_id bigint"
+    sink = BatchSink(scratch(), schema, compact_every=1, fan_in=2)
+    for batch in range(5):
+        sink.write(spark.createDataFrame([(batch, batch), (batch + 100, batch)], schema), batch)
+    # Levels after each batch: [0], [1], [1 0], [2], [2 0].
+    assert list(sink._latest_compaction(spark).levels) == [2, 0]
+    assert sorted(r.attempt_id for r in sink.read(spark, schema).collect()) == \
+        sorted([b for b in range(5)] + [b + 100 for b in range(5)])
+
+
 def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):
     out = scratch() + "/layout-run1"
     report = {r.copy_name: (r.cluster_key, r.row_count)

@@ -12,8 +12,12 @@ is overwritten or deleted.
 compaction into one segment and records the segments plus the last batch they
 hold; readers take the segments plus only the batches after it, so a
 long-running stream is not read as one folder per micro-batch, and each
-compaction costs what its own batches cost, not the whole output.  Given
-``compact_every``, the sink compacts by itself after every that many batches.
+compaction costs what its own batches cost, not the whole output.  Segments
+are merged size-tiered: once ``fan_in`` segments of one level are last in the
+list, they become one segment of the next level, so a stream of ``N`` batches
+keeps about ``fan_in * log(N)`` segments and writes each row about
+``log(N)`` times.  Given ``compact_every``, the sink compacts by itself after
+every that many batches.
 """
 
 from __future__ import annotations
@@ -25,14 +29,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _COMMIT_SCHEMA = "attempt string, batch long"
-_COMPACTION_SCHEMA = "paths array<string>, upto long, version long"
+_COMPACTION_SCHEMA = "paths array<string>, levels array<int>, upto long, version long"
 
 
 class BatchSink:
-    def __init__(self, root: str, schema: str | None = None, compact_every: int | None = None):
+    def __init__(self, root: str, schema: str | None = None, compact_every: int | None = None,
+                 fan_in: int = 4):
         self.root = root.rstrip("/")
         self.schema = schema
         self.compact_every = compact_every
+        self.fan_in = max(2, fan_in)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex
@@ -83,8 +89,15 @@ class BatchSink:
         path = f"{self.root}/compacted/{uuid.uuid4().hex}"
         recent.filter(F.col("batch") <= upto).write.mode("errorifexists").parquet(path)
         paths = ([] if latest is None else list(latest.paths)) + [path]
+        levels = ([] if latest is None else list(latest.levels)) + [0]
+        while len(levels) >= self.fan_in and len(set(levels[-self.fan_in:])) == 1:
+            merged = f"{self.root}/compacted/{uuid.uuid4().hex}"
+            (spark.read.schema(f"{schema}, batch long").parquet(*paths[-self.fan_in:])
+             .write.mode("errorifexists").parquet(merged))
+            paths[-self.fan_in:] = [merged]
+            levels[-self.fan_in:] = [levels[-1] + 1]
         version = 0 if latest is None else latest.version + 1
-        record = spark.createDataFrame([(paths, int(upto))], "paths array<string>, upto long")
+        record = spark.createDataFrame([(paths, levels, int(upto))], "paths array<string>, levels array<int>, upto long")
         try:
             record.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_compactions/version={version}")
         except AnalysisException:
