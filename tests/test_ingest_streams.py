@@ -109,10 +109,11 @@ def test_history_compaction_folds_appended_runs(spark):
         "revision_uploads": [(11, 1, T0, "1", "a", "2024-02-01 10:00:00"),
                              (21, 3, T0, "1", "c", "2024-02-02 10:00:00")]})
     out = scratch()
-    ingest.revision_history_compaction(spark, first, out, max_appended=1)
-    table = ingest.revision_history_compaction(spark, second, out, max_appended=1)
+    ingest.revision_history_compaction(spark, first, out, fan_in=2)
+    table = ingest.revision_history_compaction(spark, second, out, fan_in=2)
     parts = ingest.revision_history_table(out).parts(spark)
-    assert sum(base for _, base in parts) == 1 and sum(not base for _, base in parts) == 1
+    # Two appended level-0 folders merged into one level-1 folder; the base is kept.
+    assert sorted((base, level) for _, base, level in parts) == [(False, 1), (True, 0)]
     # The repeated stored row stays as stored; upload 11 went in once, in the first run.
     assert sorted((r.id, r.content) for r in table.collect()) == [(11, "a"), (12, "b"), (21, "c"),
                                                                  (100, "stored"), (100, "stored")]

@@ -3,10 +3,12 @@
 Each version of the table is a manifest (one row per Parquet folder) that a
 commit record publishes.  Appending writes the new rows to a fresh folder and
 publishes the previous folders plus the new one, so an append costs what the
-new rows cost and never rewrites the table.  :meth:`AppendTable.fold` merges
-the appended folders into one, range-partitioned on a sort key, once they
-pile up, so readers do not list one small folder per run; the base folders
-(the table the log started from) are never rewritten.
+new rows cost and never rewrites the table.  Appended folders are merged
+size-tiered (:func:`~vitrina.sources.store.merge_tiers`): once ``fan_in``
+folders of one level are last in the list they are rewritten as one folder
+of the next level, range-partitioned and sorted on the table's sort key, so
+readers list few folders and lookups by key skip most row groups.  The base
+folders (the table the log started from) are never rewritten.
 
 A stop before the commit leaves the previous version current.  Old folders
 are kept: nothing is overwritten or deleted.
@@ -19,25 +21,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.sources.store import commit_snapshot, current_snapshot
+from vitrina.sources.store import commit_snapshot, current_snapshot, merge_tiers
 
-MANIFEST_SCHEMA = "path string, base boolean"
+MANIFEST_SCHEMA = "path string, base boolean, level int"
 
 
 class AppendTable:
-    def __init__(self, root: str, schema):
+    def __init__(self, root: str, schema, sort_key: list[str], fan_in: int = 4):
         self.root = root.rstrip("/")
         self.schema = schema
+        self.sort_key = sort_key
+        self.fan_in = max(2, fan_in)
 
-    def parts(self, spark: SparkSession) -> list[tuple[str, bool]] | None:
-        """``(folder, is_base)`` of the current version, or None before the first commit."""
+    def parts(self, spark: SparkSession) -> list[tuple[str, bool, int]] | None:
+        """``(folder, is_base, level)`` of the current version, or None before the first commit."""
         manifest = current_snapshot(spark, self.root)
         if manifest is None:
             return None
-        # One row per folder: bounded by the fold threshold, not by the data.
-        return [(r.path, r.base) for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()]
+        # One row per folder: about fan_in * log(appends), not growing with the data.
+        return [(r.path, r.base, r.level) for r in spark.read.schema(MANIFEST_SCHEMA).json(manifest).collect()]
 
-    def publish(self, spark: SparkSession, parts: list[tuple[str, bool]]) -> int:
+    def publish(self, spark: SparkSession, parts: list[tuple[str, bool, int]]) -> int:
         manifest = f"{self.root}/manifests/{uuid.uuid4().hex}"
         spark.createDataFrame(parts, MANIFEST_SCHEMA).coalesce(1).write.mode("errorifexists").json(manifest)
         return commit_snapshot(spark, self.root, manifest)
@@ -46,39 +50,35 @@ class AppendTable:
         """Publish the first version over existing Parquet folders; no-op once started."""
         if self.parts(spark) is not None:
             return None
-        return self.publish(spark, [(p, True) for p in base_paths])
+        return self.publish(spark, [(p, True, 0) for p in base_paths])
 
     def read(self, spark: SparkSession) -> DataFrame:
         parts = self.parts(spark) or []
         if not parts:
             return spark.createDataFrame([], self.schema)
-        return spark.read.schema(self.schema).parquet(*[p for p, _ in parts])
+        return spark.read.schema(self.schema).parquet(*[p for p, _, _ in parts])
+
+    def _merge(self, spark: SparkSession, folders: list[str]) -> str:
+        """Rewrite ``folders`` as one, range-partitioned on the sort key so that a key
+        holding a large share of the rows is split over many tasks."""
+        folder = f"{self.root}/data/{uuid.uuid4().hex}"
+        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        (spark.read.schema(self.schema).parquet(*folders)
+         .repartitionByRange(n, *[F.col(c) for c in self.sort_key]).sortWithinPartitions(*self.sort_key)
+         .write.mode("errorifexists").parquet(folder))
+        return folder
 
     def append(self, rows: DataFrame) -> int | None:
-        """Write ``rows`` to a new folder and publish it; returns the version, or None
-        when there were no rows (the current version stays)."""
+        """Write ``rows`` to a new folder, merge tiers, and publish; returns the version,
+        or None when there were no rows (the current version stays)."""
         spark = rows.sparkSession
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         rows.write.mode("errorifexists").parquet(folder)
         if spark.read.schema(self.schema).parquet(folder).isEmpty():
             return None
-        return self.publish(spark, (self.parts(spark) or []) + [(folder, False)])
-
-    def fold(self, spark: SparkSession, sort_key: list[str], max_appended: int = 8) -> int | None:
-        """Merge the appended folders into one when there are more than ``max_appended``.
-
-        Rows are range-partitioned on ``sort_key`` and sorted within files, so
-        a key that holds a large share of the rows is split over many tasks
-        and lookups by key skip most row groups.  Returns the new version, or
-        None when nothing was folded.
-        """
         parts = self.parts(spark) or []
-        appended = [p for p, base in parts if not base]
-        if len(appended) <= max_appended:
-            return None
-        folder = f"{self.root}/data/{uuid.uuid4().hex}"
-        n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        (spark.read.schema(self.schema).parquet(*appended)
-         .repartitionByRange(n, *[F.col(c) for c in sort_key]).sortWithinPartitions(*sort_key)
-         .write.mode("errorifexists").parquet(folder))
-        return self.publish(spark, [(p, True) for p, base in parts if base] + [(folder, False)])
+        base = [p for p in parts if p[1]]
+        appended = [p for p in parts if not p[1]]
+        paths, levels = merge_tiers([p for p, _, _ in appended] + [folder], [lv for _, _, lv in appended] + [0],
+                                    self.fan_in, lambda folders: self._merge(spark, folders))
+        return self.publish(spark, base + [(p, False, lv) for p, lv in zip(paths, levels)])

@@ -84,6 +84,24 @@ def commit_snapshot(spark: SparkSession, root: str, snapshot: str) -> int:
     return version
 
 
+def merge_tiers(paths: list[str], levels: list[int], fan_in: int, merge) -> tuple[list[str], list[int]]:
+    """Size-tiered merging of a list of folders, newest last.
+
+    While the last ``fan_in`` folders share one level, ``merge`` writes them
+    as one folder (returning its path), which takes the next level.  A list
+    grown one level-0 folder at a time then holds about ``fan_in * log(N)``
+    folders after ``N`` additions, and each row is rewritten about
+    ``log(N)`` times, instead of once per merge as when everything is
+    refolded.
+    """
+    paths, levels = list(paths), list(levels)
+    while len(levels) >= fan_in and len(set(levels[-fan_in:])) == 1:
+        merged = merge(paths[-fan_in:])
+        paths[-fan_in:] = [merged]
+        levels[-fan_in:] = [levels[-1] + 1]
+    return paths, levels
+
+
 def read_snapshot_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     snap = current_snapshot(spark, root)
     if snap is None:

@@ -28,6 +28,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.sources.store import merge_tiers
+
 _COMMIT_SCHEMA = "attempt string, batch long"
 _COMPACTION_SCHEMA = "paths array<string>, levels array<int>, upto long, version long"
 
@@ -90,12 +92,13 @@ class BatchSink:
         recent.filter(F.col("batch") <= upto).write.mode("errorifexists").parquet(path)
         paths = ([] if latest is None else list(latest.paths)) + [path]
         levels = ([] if latest is None else list(latest.levels)) + [0]
-        while len(levels) >= self.fan_in and len(set(levels[-self.fan_in:])) == 1:
+
+        def merge(folders: list[str]) -> str:
             merged = f"{self.root}/compacted/{uuid.uuid4().hex}"
-            (spark.read.schema(f"{schema}, batch long").parquet(*paths[-self.fan_in:])
-             .write.mode("errorifexists").parquet(merged))
-            paths[-self.fan_in:] = [merged]
-            levels[-self.fan_in:] = [levels[-1] + 1]
+            spark.read.schema(f"{schema}, batch long").parquet(*folders).write.mode("errorifexists").parquet(merged)
+            return merged
+
+        paths, levels = merge_tiers(paths, levels, self.fan_in, merge)
         version = 0 if latest is None else latest.version + 1
         record = spark.createDataFrame([(paths, levels, int(upto))], "paths array<string>, levels array<int>, upto long")
         try:
