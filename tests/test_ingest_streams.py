@@ -119,6 +119,25 @@ def test_history_compaction_folds_appended_runs(spark):
                                                                  (100, "stored"), (100, "stored")]
 
 
+def test_long_chain_of_shared_pairs_settles(spark):
+    # Batch k re-sends pair k-1 and adds pair k, so decisions alternate down a chain
+    # that needs one round per batch; the ingest must finish it, not stop at a cap.
+    n = 12
+    pair_time = ["2024-02-01 10:%02d:00" % k for k in range(n + 1)]
+    uploads = [(1000, 1, T0, "1", "first", pair_time[0])]
+    for k in range(2, n + 1):
+        received = ts("2024-03-01 12:%02d:00" % k)
+        uploads += [(k * 10, k, received, "1", "again", pair_time[k - 2]),
+                    (k * 10 + 1, k, received, "1", "new", pair_time[k - 1])]
+    d = write_tables(spark, scratch(), {"reviews": [(1, 1, 1, T0)], "review_revs": [], "revision_uploads": uploads})
+    report = {r.batch_id: r.accepted for r in ingest.revision_batch_ingest(spark, d).collect()}
+    assert report == {k: k % 2 == 1 for k in range(1, n + 1)}
+    flagged = ingest.line_reasons(ingest.convert_uploads(read_table(spark, d, "revision_uploads")),
+                                  read_table(spark, d, "reviews"), read_table(spark, d, "review_revs"))
+    with pytest.raises(RuntimeError):
+        ingest.accept_batches(flagged, max_rounds=3)
+
+
 def test_upsert_is_idempotent_and_keeps_newer(spark):
     current = spark.createDataFrame([(1, 5, "kept", T0)], "review_id long, revision_id long, content string, "
                                                           "modified_at timestamp_ntz")
