@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import chat, sharding
+from vitrina.llm import bpe, chat, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,3 +38,12 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
                        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
                        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token counts of whole documents, with digests of the ids and of the text they decode to."""
+    spec = bpe.read_tokenizer(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return bpe.encode_texts(documents, spec, decoded="decoded").select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
