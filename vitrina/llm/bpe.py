@@ -18,13 +18,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from vitrina.llm.words import text_bytes
+from vitrina.llm.words import text_bytes, text_slices
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
@@ -42,7 +43,7 @@ def byte_of_symbol() -> dict[str, int]:
 class ForcedBoundaryEncoder:
     """Encodes and decodes with the tokenizer described by ``spec``, the text of its JSON file."""
 
-    def __init__(self, spec: str, remembered: int = 300_000):
+    def __init__(self, spec: str, remembered: int = 150_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -108,14 +109,10 @@ def read_tokenizer(path: str) -> str:
         return file.read()
 
 
-def _slices(batch: pa.RecordBatch, name: str, most: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of about ``most`` bytes of text; a longer text is a part of its own."""
-    _, at = text_bytes(batch.column(name))
-    begin = 0
-    while begin < batch.num_rows:
-        end = max(begin + 1, int(np.searchsorted(at, at[begin] + most, "right")) - 1)
-        yield batch.slice(begin, end - begin)
-        begin = end
+@lru_cache(1)
+def _encoder(spec: str) -> ForcedBoundaryEncoder:
+    """One encoder per worker process, shared by its tasks."""
+    return ForcedBoundaryEncoder(spec)
 
 
 def encode_texts(texts: DataFrame, spec: str, text: str = "text", ids: str = "ids",
@@ -128,15 +125,14 @@ def encode_texts(texts: DataFrame, spec: str, text: str = "text", ids: str = "id
                           + ([T.StructField(decoded, T.StringType(), False)] if decoded else []))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ForcedBoundaryEncoder(shared.value)
-        for whole in batches:
-            for batch in _slices(whole, text):
-                found = encoder.encode(batch.column(text))
-                offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
-                columns = [*(batch.column(f.name) for f in kept), column]
-                if decoded:
-                    columns.append(pa.array([encoder.decode(f) for f in found], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=schema.names)
+        encoder = _encoder(shared.value)
+        for batch in text_slices(batches, text, most=2 << 20):
+            found = encoder.encode(batch.column(text))
+            offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
+            column = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+            columns = [*(batch.column(f.name) for f in kept), column]
+            if decoded:
+                columns.append(pa.array([encoder.decode(f) for f in found], pa.string()))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
     return texts.select(*[f.name for f in kept]).mapInArrow(run, schema)

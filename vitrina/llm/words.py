@@ -7,6 +7,7 @@ a small multiple of the batch, whatever the lengths of its texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -50,6 +51,17 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[at[0]:at[-1]], at - at[0]
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of at most ``most`` bytes of text; a longer text is a part of its own."""
+    for batch in batches:
+        _, at = text_bytes(batch.column(text))
+        begin = 0
+        while begin < batch.num_rows:
+            end = max(begin + 1, int(np.searchsorted(at, at[begin] + most, "right")) - 1)
+            yield batch.slice(begin, end - begin)
+            begin = end
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """A 64-bit finaliser: spreads every input bit over the result."""
     x = x ^ (x >> np.uint64(32))
@@ -77,7 +89,7 @@ def hash_ranges(data: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.nda
     for k in live[length[live] > _SHORT]:
         tail = data[start[k] + _SHORT:stop[k]].astype(np.uint64) + np.uint64(1)
         power = np.multiply.accumulate(np.full(len(tail), _BASE))
-        out[k] = (out[k] ^ np.add.reduce(mix(tail) * power)) * _BASE
+        out[k:k + 1] = (out[k:k + 1] ^ np.add.reduce(mix(tail) * power)) * _BASE
     return mix(out)
 
 
