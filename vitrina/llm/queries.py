@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, sharding
+from vitrina.llm import bpe, chat, licenses, sharding
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +47,23 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return bpe.encode_texts(documents, spec, decoded="decoded").select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in whole documents.
+
+    ``score`` is the certainty of the strongest match: each mandatory word halves the doubt.
+    """
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licenses.scan_licenses(documents, licenses.PHRASES + licenses.NOTICES)
+    phrases = F.filter("matches", lambda m: m["name"].isin([t.name for t in licenses.PHRASES]))
+    found = found.select("doc_id", "n_words", "matches", phrases.alias("phrases"))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.col(matches)["label"])), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(F.col("phrases")["word"]).alias("first_word"), F.array_max(F.col("phrases")["word"]).alias("last_word"),
+        labels("phrases").alias("base_labels"), labels("matches").alias("labels"),
+        F.coalesce(1 - F.pow(F.lit(0.5), F.array_max(F.col("matches")["mandatory"])), F.lit(0.0)).alias("score"))
