@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, licenses, sharding
+from vitrina.llm import bpe, chat, licenses, sharding, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +67,20 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_min(F.col("phrases")["word"]).alias("first_word"), F.array_max(F.col("phrases")["word"]).alias("last_word"),
         labels("phrases").alias("base_labels"), labels("matches").alias("labels"),
         F.coalesce(1 - F.pow(F.lit(0.5), F.array_max(F.col("matches")["mandatory"])), F.lit(0.0)).alias("score"))
+
+
+def _held_out() -> Column:
+    """A fifth of the documents, by a hash of the id, whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def fitted_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    return toxicity.fit(documents, labels.filter(~_held_out()), toxicity.character_model(documents))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every whole document, learned from the labels that are not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fitted_toxicity(documents, _table(spark, data_dir, "labels"))
+    return toxicity.score_texts(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
