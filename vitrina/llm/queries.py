@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, licenses, sharding, toxicity
+from vitrina.llm import bpe, chat, licenses, quality, sharding, toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,3 +84,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_toxicity(documents, _table(spark, data_dir, "labels"))
     return toxicity.score_texts(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fitted_quality(documents: DataFrame, labels: DataFrame) -> quality.QualityModel:
+    return quality.fit(documents, labels.filter(~_held_out()), quality.term_vectors(documents))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every whole document, learned from the labels that are not held out."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    model = fitted_quality(documents, _table(spark, data_dir, "labels"))
+    return quality.score_texts(documents, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
