@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, licenses, quality, sharding, toxicity
+from vitrina.llm import bpe, chat, licenses, quality, sharding, toxicity, warc
+from vitrina.session import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -96,3 +97,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fitted_quality(documents, _table(spark, data_dir, "labels"))
     return quality.score_texts(documents, model).select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, then read the archives back."""
+    folder = new_run_dir(spark, "archives")
+    paths = warc.write_archives(_table(spark, data_dir, "pages"), folder if ":" in folder else f"file://{folder}",
+                                id="page_id", uri="url", payload="html")
+    return warc.read_archives(paths).filter("gap is null").select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
+        F.col("refers_to").cast("long").alias("refers_to"))
