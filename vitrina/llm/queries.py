@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, licenses, quality, sharding, toxicity, warc
+from vitrina.llm import bpe, chat, decontamination, licenses, quality, sharding, toxicity, warc
 from vitrina.session import new_run_dir
 
 
@@ -107,3 +107,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(paths).filter("gap is null").select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that copy a benchmark item, edited copies included."""
+    return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

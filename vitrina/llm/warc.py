@@ -106,8 +106,8 @@ def _parse(record: bytes) -> dict:
     head, blank, rest = record.partition(b"\r\n\r\n")
     if not head.startswith(_VERSION) or not blank:
         raise ValueError("no record header")
-    fields = dict(re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", head.decode("utf-8", "replace"), re.M))
-    fields = {k.lower(): v for k, v in fields.items()}
+    lines = re.findall(r"^([^:\r\n]+):[ \t]*(.*?)\r?$", head.decode("utf-8", "replace"), re.M)
+    fields = {k.lower(): v for k, v in lines}
     length = fields.get("content-length", "")
     if not length.isdigit() or len(rest) != int(length) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise ValueError("wrong length")
@@ -115,8 +115,8 @@ def _parse(record: bytes) -> dict:
     stated = re.search(rb"(?im)^content-length:[ \t]*(\d+)", http)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha256:")
     kind = fields.get("warc-type", "")
-    if not re.fullmatch(r"[A-Za-z-]+", kind):
-        raise ValueError("no record type")
+    if sum(k.lower() == "warc-type" for k, _ in lines) != 1:  # two headers run together
+        raise ValueError("not one record type")
     if kind == "response" and "sha256:" in fields.get("warc-payload-digest", "") and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError("wrong payload digest")
 
@@ -177,10 +177,10 @@ class SalvageReader:
         """Places from ``offset`` on where a member or a version line may begin."""
         while offset < self.size:
             chunk = self._at(offset, _CHUNK + 16)
-            for found in re.finditer(rb"\x1f\x8b\x08|(?<=\n)WARC/1\.", chunk):
+            for found in re.finditer(rb"\x1f\x8b\x08|WARC/1\.", chunk):
                 if found.start() < _CHUNK:
                     yield offset + found.start()
-            offset += _CHUNK - 1  # a version line needs the line break before it
+            offset += _CHUNK
 
     def rows(self) -> Iterator[dict]:
         at = 0
