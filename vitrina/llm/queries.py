@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, decontamination, licenses, quality, sharding, toxicity, warc
+from vitrina.llm import bpe, chat, decontamination, licenses, near_copies, quality, sharding, toxicity, warc
 from vitrina.session import new_run_dir
 
 
@@ -112,3 +112,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that copy a benchmark item, edited copies included."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents that share at least 0.8 of their runs of five words."""
+    return near_copies.join_near_copies(_table(spark, data_dir, "documents"))
