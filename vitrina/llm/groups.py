@@ -116,3 +116,40 @@ def reachable(alike, n: int) -> np.ndarray:
             root[new] = first
             waiting += new.tolist()
     return root
+
+
+def roots(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` members the smallest it is linked to by the links ``a[k]``-``b[k]``."""
+    root = np.arange(n)
+    while True:
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        for end in (root[a], root[b]):
+            np.minimum.at(new, end, low)
+        while (new[new] != new).any():
+            new = new[new]
+        if (new == root).all():
+            return root
+        root = new
+
+
+def name_classes(rows: DataFrame, classes: DataFrame, linked: DataFrame, on: list[str], *more: str) -> DataFrame:
+    """Per row: ``id``, ``class_id``, ``copy_id``, ``n_links``, ``kept`` and the columns ``more``.
+
+    ``rows`` (id, row, the columns ``on``) belong to ``classes`` (node, id, weight, ``on``) of
+    equal members; ``linked`` says to how many rows a class is linked and gives one link.
+    A row without a class stands for itself.
+    """
+    merged = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    named = (classes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+             .join(merged, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    smallest = named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("least"))
+    named = checkpointed(named.join(smallest, "component").select(
+        *on, F.col("least.id").alias("class_id"), F.col("id").alias("copy_id"), F.col("node").isNotNull().alias("named"),
+        F.when(F.col("least.node") == F.col("node"), F.col("node")).alias("keeps"),
+        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")), rows.sparkSession)
+    alone = F.col("named").isNull()
+    return rows.join(named, on, "left").select(
+        "id", F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(alone, F.col("id")).otherwise(F.col("copy_id")).alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        (alone | F.col("row").eqNullSafe(F.col("keeps"))).alias("kept"), *more)

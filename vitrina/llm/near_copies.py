@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.groups import block_pairs, by_block, connected_components, reachable, whole_groups
+from vitrina.llm.groups import block_pairs, by_block, connected_components, name_classes, reachable, whole_groups
 from vitrina.llm.words import mix, shingles_of, text_slices, words_of
 from vitrina.session import checkpointed
 
@@ -50,8 +50,9 @@ def run_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], np.searchsorted(row[new], np.arange(len(first)))
 
 
-def _signatures(texts: DataFrame, n: int) -> DataFrame:
-    """Two fingerprints of each text's set of runs, and its signature."""
+def _signatures(texts: DataFrame, n: int, depth: int) -> DataFrame:
+    """Two fingerprints of each text's set of runs, its hashed prefix in each tree, and a byte of
+    every place of its signature, which is enough to compare by."""
     kind = texts.schema["id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -66,34 +67,26 @@ def _signatures(texts: DataFrame, n: int) -> DataFrame:
                 prints[1, full] = np.add.reduceat(mix(runs ^ np.uint64(0x5BD1E995)), at)
                 for k, factor in enumerate(_FACTORS):
                     signature[full, k] = np.minimum.reduceat(((runs * factor) >> np.uint64(32)).astype(np.uint32), at)
-            raw = pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * len(_FACTORS)), batch.num_rows, [None, pa.py_buffer(signature)])
+            prefixes = np.tile(np.arange(TREES, dtype=np.uint64), (batch.num_rows, 1))
+            for k in range(depth):
+                prefixes = mix(prefixes ^ signature[:, k::DEPTH])
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * TREES),
+                                             pa.array(prefixes.view(np.int64).reshape(-1)))
+            short = pa.FixedSizeBinaryArray.from_buffers(
+                pa.binary(len(_FACTORS)), batch.num_rows, [None, pa.py_buffer(signature.astype(np.uint8))]).cast(pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("same"), *(pa.array(p.view(np.int64)) for p in prints), raw.cast(pa.binary())],
-                names=["id", "same", "print1", "print2", "signature"])
+                [batch.column("id"), batch.column("same"), *(pa.array(p.view(np.int64)) for p in prints), lists, short],
+                names=["id", "same", "print1", "print2", "prefixes", "short"])
 
-    return texts.mapInArrow(run, f"id {kind}, same long, print1 long, print2 long, signature binary")
+    return texts.mapInArrow(run, f"id {kind}, same long, print1 long, print2 long, prefixes array<long>, short binary")
 
 
-def _candidates(classes: DataFrame, depth: int, least: float) -> DataFrame:
+def _candidates(classes: DataFrame, least: float) -> DataFrame:
     """Links between classes that share a prefix and whose signatures agree in ``least`` of their places."""
 
-    def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            signature = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint32).reshape(batch.num_rows, -1)
-            short = pa.FixedSizeBinaryArray.from_buffers(  # a byte of each place is enough to compare by
-                pa.binary(signature.shape[1]), batch.num_rows, [None, pa.py_buffer(signature.astype(np.uint8))]).cast(pa.binary())
-            for tree in range(TREES):
-                prefix = np.full(batch.num_rows, tree, np.uint64)
-                for k in range(depth):
-                    prefix = mix(prefix ^ signature[:, tree * DEPTH + k])
-                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64)), batch.column("node"), short],
-                                                 names=["prefix", "node", "short"])
-
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, first in whole_groups(batches):
-            node, half = table.column("node").to_numpy(), table.column("half").to_numpy()
+            node = table.column("node").to_numpy()
             a, b = [], []
             several = np.flatnonzero(np.diff(first) > 1)
             for i, j in zip(first[several].tolist(), first[several + 1].tolist()):
@@ -105,9 +98,12 @@ def _candidates(classes: DataFrame, depth: int, least: float) -> DataFrame:
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], names=["a", "b"])
 
-    placed = checkpointed(classes.select("node", "signature").mapInArrow(trees, "prefix long, node long, short binary"), classes.sparkSession)
-    shared = block_pairs(placed, "prefix", "node", most=4096).select("block", "half", "node", "short")
-    return by_block(shared).mapInArrow(link, "a long, b long")
+    # Most prefixes have one class; only the others need their signatures sent along.
+    placed = classes.select("node", F.explode("prefixes").alias("prefix"))
+    shared = checkpointed(placed.groupBy("prefix").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("prefix"), classes.sparkSession)
+    meeting = checkpointed(placed.join(shared, "prefix"), classes.sparkSession)
+    blocks = block_pairs(meeting, "prefix", "node", most=4096).select("block", "node")
+    return by_block(blocks.join(classes.select("node", "short"), "node")).mapInArrow(link, "a long, b long")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
@@ -164,34 +160,34 @@ def join_near_copies(texts: DataFrame, key: str = "doc_id", text: str = "text",
 
     ``class_id`` is the smallest key that links lead to, ``copy_id`` the smallest key of texts
     with the same runs, ``n_links`` the number of other texts at least this similar.  ``kept``
-    is true for one row of each class.
+    is true for one row of each class.  ``text_hash`` tells rows of one key apart.
     """
     spark = texts.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
-    same = F.xxhash64(body, F.lit(1))
-    signed = checkpointed(_signatures(texts.select(F.col(key).alias("id"), body.alias("text"), same.alias("same")), words)
-                          .withColumn("row", F.monotonically_increasing_id()), spark)
-    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "same", "signature"))
+    same = F.xxhash64(body)
+    signed = checkpointed(_signatures(texts.select(F.col(key).alias("id"), body.alias("text"), same.alias("same")), words,
+                                      prefix_length(similarity, recall)).withColumn("row", F.monotonically_increasing_id()), spark)
+    first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row", "same", "prefixes", "short"))
     classes = checkpointed(signed.groupBy("print1", "print2").agg(first.alias("c"), F.count(F.lit(1)).alias("weight"))
-                           .select("print1", "print2", "weight", F.col("c.row").alias("node"), "c.id", "c.same", "c.signature"), spark)
+                           .select("print1", "print2", "weight", F.col("c.row").alias("node"), "c.id", "c.same", "c.prefixes", "c.short"), spark)
     # A pair of the wanted similarity falls this far below it by chance once in a million times.
     margin = 5 * (similarity * (1 - similarity) / (TREES * DEPTH))**0.5
-    grouped = connected_components(_candidates(classes, prefix_length(similarity, recall), similarity - margin))
-    wanted = checkpointed(classes.select("node", "weight", "id", "same").join(grouped, "node"), spark)
+    grouped = connected_components(_candidates(classes, similarity - margin))
+    wanted = checkpointed(classes.select("node", "weight", F.col("id").alias("id2"), F.col("same").alias("same2")).join(grouped, "node"), spark)
     found = (texts.select(F.col(key).alias("id"), body.alias("text"), same.alias("same"))
-             .join(wanted.withColumnRenamed("id", "id2").withColumnRenamed("same", "same2"),
-                   (F.col("same") == F.col("same2")) & F.col("id").eqNullSafe(F.col("id2")))
+             .join(wanted, (F.col("same") == F.col("same2")) & F.col("id").eqNullSafe(F.col("id2")))
              .select("component", "node", "weight", "text").dropDuplicates(["node"]))
     blocks = block_pairs(checkpointed(found, spark), "component", "node", most=1024)
     linked = checkpointed(_verify(blocks.select("block", "half", "node", "weight", "text"), words, similarity), spark)
-    merged = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    named = (classes.select("print1", "print2", "weight", "node", "id")
-             .join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-             .join(merged, "node", "left").withColumn("component", F.coalesce("component", "node")))
-    smallest = named.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "node")).alias("least"))
-    named = checkpointed(named.join(smallest, "component").select(
-        "print1", "print2", F.col("least.id").alias("class_id"), F.col("id").alias("copy_id"),
-        F.when(F.col("least.node") == F.col("node"), F.col("node")).alias("keeps"),
-        (F.coalesce("links", F.lit(0)) + F.col("weight") - 1).alias("n_links")), spark)
-    return (signed.select("id", "row", "print1", "print2").join(named, ["print1", "print2"])
-            .select(F.col("id").alias(key), "class_id", "copy_id", "n_links", F.col("row").eqNullSafe(F.col("keeps")).alias("kept")))
+    return name_classes(signed.drop("prefixes", "short"), classes.drop("same", "prefixes", "short"), linked,
+                        ["print1", "print2"], "same").withColumnsRenamed({"id": key, "same": "text_hash"})
+
+
+def drop_near_copies(texts: DataFrame, key: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """``texts`` with one row of each class of near copies; options as for :func:`join_near_copies`."""
+    kept = (join_near_copies(texts, key, text, **options).filter("kept")
+            .select(F.col(key).alias("_key"), F.col("text_hash").alias("_kept_hash")))
+    hashed = texts.withColumn("_hash", F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
+    return (hashed.join(kept, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_hash") == F.col("_kept_hash")), "left_semi")
+            .dropDuplicates([key, "_hash"])  # repeated rows have the same id and text
+            .select(texts.columns))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, decontamination, licenses, near_copies, quality, sharding, toxicity, warc
+from vitrina.llm import bpe, chat, decontamination, licenses, near_copies, near_vectors, quality, sharding, toxicity, warc
 from vitrina.session import new_run_dir
 
 
@@ -117,3 +117,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classes of documents that share at least 0.8 of their runs of five words."""
     return near_copies.join_near_copies(_table(spark, data_dir, "documents"))
+
+
+def near_vectors_of_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings of one label that are nearly the same."""
+    return near_vectors.find_near_vectors(_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
