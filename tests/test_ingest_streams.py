@@ -97,7 +97,7 @@ def test_history_compaction_equals_history_plus_accepted(spark, sf001):
     assert again.exceptAll(want).isEmpty() and want.exceptAll(again).isEmpty()
 
 
-def test_history_compaction_folds_appended_runs(spark):
+def test_ingest_runs_share_one_revision_table(spark):
     stored = [(100, 1, "stored", ts("2024-01-01 00:00:00")), (100, 1, "stored", ts("2024-01-01 00:00:00"))]
     reviews = [(1, 1, 1, T0), (2, 1, 1, T0)]
     first = write_tables(spark, scratch(), {
@@ -109,11 +109,10 @@ def test_history_compaction_folds_appended_runs(spark):
         "revision_uploads": [(11, 1, T0, "1", "a", "2024-02-01 10:00:00"),
                              (21, 3, T0, "1", "c", "2024-02-02 10:00:00")]})
     out = scratch()
-    ingest.revision_history_compaction(spark, first, out, fan_in=2)
-    table = ingest.revision_history_compaction(spark, second, out, fan_in=2)
-    parts = ingest.revision_history_table(out).parts(spark)
-    # Two appended level-0 folders merged into one level-1 folder; the base is kept.
-    assert sorted((base, level) for _, base, level in parts) == [(False, 1), (True, 0)]
+    ingest.revision_history_compaction(spark, first, out)
+    report = {r.batch_id: r.accepted for r in ingest.revision_batch_ingest(spark, second, out).collect()}
+    assert report == {1: False, 3: True}  # batch 1 went in with the first run
+    table = ingest.published_revisions(spark, second, out)
     # The repeated stored row stays as stored; upload 11 went in once, in the first run.
     assert sorted((r.id, r.content) for r in table.collect()) == [(11, "a"), (12, "b"), (21, "c"),
                                                                  (100, "stored"), (100, "stored")]
@@ -235,8 +234,9 @@ def test_login_stream_dedups_redelivery(spark, sf001):
     for f in files:
         shutil.copy(f, drop)
     users = read_table(spark, sf001, "users")
-    got = jobs.run_login_verification(spark, drop, "*.parquet", users, f"{folder}/state", max_files_per_trigger=1,
-                                      compact_every=2)
+    got = jobs.run_login_verification(spark, drop, "*.parquet", users, f"{folder}/state", max_files_per_trigger=1)
+    again = jobs.run_login_verification(spark, drop, "*.parquet", users, f"{folder}/state", max_files_per_trigger=1)
+    assert sorted(again.collect()) == sorted(got.collect())  # a restart repeats nothing
     assert got.count() == got.select("attempt_id").distinct().count()
     from vitrina.plans.accounts import verify_attempts
     want = verify_attempts(read_table(spark, sf001, "login_attempts"), users)
@@ -430,50 +430,6 @@ def test_delete_by_keys_ignores_unknown_keys(spark):
     assert delete_by_keys(df, spark.createDataFrame([(99,)], "k long"), "id").count() == 3
 
 
-def test_batch_sink_compaction_keeps_rows(spark):
-    from vitrina.streaming.sink import BatchSink
-
-    sink = BatchSink(scratch())
-    schema = "attempt_id bigint, user_id bigint"
-    for batch in range(3):
-        sink.write(spark.createDataFrame([(batch * 10 + i, i) for i in range(3)], schema), batch)
-    sink.write(spark.createDataFrame([(999, 9)], schema), 1)  # a replayed batch: ignored
-    before = sorted(sink.read(spark, schema).drop("batch").collect())
-    assert sink.compact(spark, schema) == 2
-    assert sink.compact(spark, schema) is None  # nothing new since
-    sink.write(spark.createDataFrame([(30, 0)], schema), 3)
-    after = sorted(sink.read(spark, schema).drop("batch").collect())
-    assert len(before) == 9 and after == sorted(before + [(30, 0)])
-    # The second compaction writes only batch 3 and keeps the first segment.
-    assert sink.compact(spark, schema) == 3
-    assert sorted(sink.read(spark, schema).drop("batch").collect()) == after
-    assert len(sink._latest_compaction(spark).paths) == 2
-
-
-def test_batch_sink_compacts_on_schedule(spark):
-    from vitrina.streaming.sink import BatchSink
-
-    schema = "attempt_id bigint, user_id bigint"
-    sink = BatchSink(scratch(), schema, compact_every=2)
-    for batch in range(5):
-        sink.write(spark.createDataFrame([(batch, batch)], schema), batch)
-    assert sink._latest_compaction(spark).upto == 3
-    assert sorted(r.attempt_id for r in sink.read(spark, schema).collect()) == [0, 1, 2, 3, 4]
-
-
-def test_batch_sink_merges_segments_by_level(spark):
-    from vitrina.streaming.sink import BatchSink
-
-    schema = "attempt_id bigint, user_id bigint"
-    sink = BatchSink(scratch(), schema, compact_every=1, fan_in=2)
-    for batch in range(5):
-        sink.write(spark.createDataFrame([(batch, batch), (batch + 100, batch)], schema), batch)
-    # Levels after each batch: [0], [1], [1 0], [2], [2 0].
-    assert list(sink._latest_compaction(spark).levels) == [2, 0]
-    assert sorted(r.attempt_id for r in sink.read(spark, schema).collect()) == \
-        sorted([b for b in range(5)] + [b + 100 for b in range(5)])
-
-
 def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):
     out = scratch() + "/layout-run1"
     report = {r.copy_name: (r.cluster_key, r.row_count)

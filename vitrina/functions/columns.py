@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 # The 62 characters random tokens and passwords are drawn from, in this order.
 ALPHANUMERIC = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"
 
-# Layout of a timestamp as text in reports and keys.
-TS_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+
+def ts_text(col: str | Column) -> Column:
+    """A zone-free time as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, whatever the session's time zone."""
+    text = (F.col(col) if isinstance(col, str) else col).cast("string")
+    fraction = F.when(F.instr(text, ".") > 0, F.substring_index(text, ".", -1)).otherwise("")
+    return F.concat(F.substring_index(text, ".", 1), F.lit("."), F.rpad(fraction, 6, "0"))
 
 
 def ts_literal(value: str | _dt.datetime) -> Column:
@@ -100,9 +104,9 @@ def uniform_instant(seed: int, key: Column, start: _dt.datetime, end: _dt.dateti
 #   "2024-05-03 13:31:32.186799 MSK"  hours, minutes, seconds, microseconds
 #   "2024-05-03 31:32.186799 MSK"     minutes and seconds only; the hour is 0
 #   "2024-05-03 13:31:32"             whole seconds
-_FULL = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{6}) MSK$"
-_MIN_SEC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}\.\d{6}) MSK$"
-_SECONDS = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})$"
+_FULL = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2}\.\d{6}) MSK\z"
+_MIN_SEC = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}\.\d{6}) MSK\z"
+_SECONDS = r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2}:\d{2})\z"
 
 
 def parse_upload_time(text: Column) -> Column:
@@ -119,4 +123,4 @@ def parse_decimal_id(text: Column) -> Column:
     """A decimal id after trimming spaces: optional minus sign and digits that
     fit a 64-bit integer; NULL otherwise."""
     trimmed = F.trim(text)
-    return F.when(trimmed.rlike(r"^-?[0-9]+$"), trimmed.try_cast("long"))
+    return F.when(trimmed.rlike(r"^-?[0-9]+\z"), trimmed.try_cast("long"))

@@ -19,7 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.functions.columns import TS_TEXT_FORMAT
+from vitrina.functions.columns import ts_text
+from vitrina.session import checkpointed
 from vitrina.schema import CATALOGUE, TableSpec
 
 VIOLATION_COLUMNS = ("table_name", "rule", "column_name", "row_key", "value")
@@ -79,7 +80,7 @@ def primary_key_violations(df: DataFrame, spec: TableSpec, counts: DataFrame | N
 
 def _as_text(df: DataFrame, col: str) -> Column:
     if dict(df.dtypes)[col].startswith("timestamp"):
-        return F.date_format(F.col(col), TS_TEXT_FORMAT)
+        return ts_text(col)
     return F.col(col).cast("string")
 
 
@@ -112,8 +113,11 @@ def foreign_key_violations(tables: dict[str, DataFrame], spec: TableSpec,
             keys = shared.select(F.col(fk.parent_column).alias(fk.column))
         else:
             keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-        out.append(child.filter(F.col(fk.column).isNotNull())
-                   .join(keys, fk.column, "left_anti")
+        present = child.filter(F.col(fk.column).isNotNull())
+        # A key that many rows share is looked up once.  What has no parent is read back from a
+        # table, so adaptive execution can split it if many rows share it.
+        orphans = checkpointed(present.select(fk.column).distinct().join(keys, fk.column, "left_anti"), child.sparkSession)
+        out.append(present.join(orphans, fk.column, "left_semi")
                    .select(F.lit(spec.name).alias("table_name"), F.lit("foreign_key").alias("rule"),
                            F.lit(fk.column).alias("column_name"),
                            F.col(spec.key).cast("string").alias("row_key"),

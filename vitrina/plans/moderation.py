@@ -15,7 +15,7 @@ from vitrina.operators import history
 from vitrina.operators.deletes import apply_delete, cascade_closure
 from vitrina.operators.skew import salted_join
 from vitrina.plans.retirement import size_report
-from vitrina.session import new_run_dir
+from vitrina.session import checkpointed, new_run_dir
 from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_tables
 from vitrina.sources.tables import read_table
 
@@ -45,7 +45,10 @@ def flagged_user_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     bots = flagged_accounts(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "bot_flags"))
     reviews = salted_join(read_table(spark, data_dir, "reviews").dropDuplicates(["id"]), bots,
                           "user_id", row_id="id")
-    latest = history.latest_revision(read_table(spark, data_dir, "review_revs"))
+    reviews = checkpointed(reviews, spark)  # used twice
+    revs = read_table(spark, data_dir, "review_revs").join(
+        reviews.select(F.col("id").alias("review_id")).distinct(), "review_id", "left_semi")
+    latest = history.latest_revision(revs)
     return (reviews.join(latest, reviews["id"] == latest["review_id"], "left")
             .select(reviews["id"].alias("review_id"), "user_id", "email", "product_id", "created_at",
                     "content"))

@@ -65,9 +65,8 @@ ORDER BY p.released_at DESC, p.price_rub DESC NULLS FIRST
 def monitor_reviews_for_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataFrame:
     """Every review of the monitors released in ``year``, with each review's latest text.
 
-    The year is a half-open range, pushed into the Parquet scan.  Latest
-    text is computed per review by a map-side-combined aggregate and joined
-    to the (much smaller) set of reviews of that year's monitors.
+    The year is a half-open range, pushed into the Parquet scan.  Only the
+    revisions of that year's reviews are looked at for the latest text.
     """
     products = (read_table(spark, data_dir, "products").filter(in_year("released_at", year))
                 .select("id", "released_at").distinct())
@@ -76,7 +75,10 @@ def monitor_reviews_for_year(spark: SparkSession, data_dir: str, year: int = 202
     reviews = read_table(spark, data_dir, "reviews")
     picked = (reviews.join(year_monitors, "product_id")
               .dropDuplicates(["id", "released_at"]))
-    latest = history.latest_revision(read_table(spark, data_dir, "review_revs"))
+    picked = checkpointed(picked, spark)  # used twice
+    revs = read_table(spark, data_dir, "review_revs").join(
+        picked.select(F.col("id").alias("review_id")).distinct(), "review_id", "left_semi")
+    latest = history.latest_revision(revs)
     return (picked.join(latest, picked["id"] == latest["review_id"], "left")
             .select("product_id", "model_line", "model", "released_at",
                     picked["id"].alias("review_id"), "user_id", "created_at", "content"))
@@ -348,16 +350,13 @@ WHERE user_id = (SELECT id FROM users WHERE email = 'zarek.onvil@mail.example')
 def newest_reviews(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` most recently created reviews with their latest text.
 
-    ``dense_rank() <= n`` over (created_at, id) keeps exactly the ``n`` newest
-    distinct reviews plus their copies; Spark applies that limit inside each
-    map task before anything moves, so only a few rows per task are shuffled.
+    Copies are dropped first, so the limit counts reviews; each task then keeps its own ``n``
+    newest whatever ``n`` is.
     The revisions are then narrowed to those ``n`` reviews by a broadcast of
     at most ``n`` keys before the latest version is picked.
     """
-    order = Window.orderBy(F.col("created_at").desc(), F.col("id").desc())
-    top = (read_table(spark, data_dir, "reviews").filter(F.col("created_at").isNotNull())
-           .withColumn("_r", F.dense_rank().over(order)).filter(F.col("_r") <= n)
-           .drop("_r").dropDuplicates(["id"]))
+    top = (read_table(spark, data_dir, "reviews").filter(F.col("created_at").isNotNull()).dropDuplicates(["id"])
+           .orderBy(F.col("created_at").desc(), F.col("id").desc()).limit(n))
     # At most n rows; checkpointed so the reviews are scanned once for both uses.
     top = checkpointed(top, spark)
     keys = F.broadcast(top.select(F.col("id").alias("review_id")))  # at most n rows

@@ -7,7 +7,7 @@ schema of the table's column names, then each column is converted.
 Spark's CSV defaults would lose data silently, so the reader pins them:
 
 * a bare empty field is NULL, a quoted ``""`` is the empty string (the
-  reader marks it with a sentinel that conversion turns back into ``""``);
+  reader marks it with a random text, new for each load, that conversion turns back));
 * doubled quotes escape a quote, and quoted line breaks stay in the value
   (``multiLine``; a file then is read by one task, so drops should come as
   many files rather than one huge one);
@@ -23,39 +23,38 @@ dropped rather than converted.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vitrina.functions.columns import parse_upload_time
+from vitrina.functions.columns import parse_upload_time, ts_text
 from vitrina.schema import TableSpec
 
-EMPTY_MARK = "\u0001"
-
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
-    "emptyValue": EMPTY_MARK,
     "encoding": "UTF-8",
 }
 
 
-def read_raw_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The file's rows as text, bound to ``spec``'s columns by position."""
+def read_raw_csv(spark: SparkSession, path: str, spec: TableSpec, empty: str = "") -> DataFrame:
+    """The file's rows as text, bound to ``spec``'s columns by position; ``empty`` stands for ``""``."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in spec.column_names])
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS, emptyValue=empty).schema(schema).csv(path)
 
 
 def _fail(table: str, column: str, text: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{table}.{column}: cannot convert "), F.coalesce(text, F.lit(""))))
 
 
-def convert_column(text: Column, dtype: T.DataType, table: str, column: str) -> Column:
+def convert_column(text: Column, dtype: T.DataType, table: str, column: str, empty: str = "") -> Column:
     """Strict conversion of one text column to ``dtype``; NULL stays NULL."""
-    text = F.when(text == EMPTY_MARK, F.lit("")).otherwise(text)
+    text = F.when(text == empty, F.lit("")).otherwise(text)
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.BooleanType):
@@ -70,8 +69,9 @@ def convert_column(text: Column, dtype: T.DataType, table: str, column: str) ->
 
 def load_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     """Read and convert one table's CSV drop; any bad field or row fails the job."""
-    raw = read_raw_csv(spark, path, spec)
-    return raw.select(*[convert_column(F.col(c), t, spec.name, c).alias(c) for c, t in spec.columns])
+    empty = f"\u0001{uuid.uuid4().hex}"
+    raw = read_raw_csv(spark, path, spec, empty)
+    return raw.select(*[convert_column(F.col(c), t, spec.name, c, empty).alias(c) for c, t in spec.columns])
 
 
 def fill_defaults(df: DataFrame, spec: TableSpec, now: Column) -> DataFrame:
@@ -96,7 +96,7 @@ def write_csv_drop(df: DataFrame, path: str) -> None:
         if isinstance(f.dataType, T.BooleanType):
             c = F.when(c, "1").when(~c, "0")
         elif isinstance(f.dataType, T.TimestampNTZType):
-            c = F.concat(F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" MSK"))
+            c = F.concat(ts_text(c), F.lit(" MSK"))
         else:
             c = c.cast("string")
         cols.append(c.alias(f.name))

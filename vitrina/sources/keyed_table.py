@@ -21,24 +21,24 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.sources.store import commit_snapshot, current_snapshot
+from vitrina.sources.store import commit_snapshot, current_version
 
-MANIFEST_SCHEMA = "bucket int, path string"
+# The number of buckets is stored with the table: rows must be looked for where they were put.
+MANIFEST_SCHEMA = "bucket int, path string, buckets int"
 
 
 class KeyedTable:
+    """``buckets`` holds for a new table; one that exists keeps the number it was made with."""
+
     def __init__(self, root: str, key: str, schema: str, buckets: int = 64):
         self.root = root.rstrip("/")
         self.key = key
         self.schema = schema
         self.buckets = buckets
 
-    def bucket_of(self, col: str | None = None):
-        return F.pmod(F.xxhash64(F.col(col or self.key)), F.lit(self.buckets)).cast("int")
-
-    def _manifest(self, spark: SparkSession) -> DataFrame | None:
-        path = current_snapshot(spark, self.root)
-        return None if path is None else spark.read.schema(MANIFEST_SCHEMA).json(path)
+    def _manifest(self, spark: SparkSession) -> tuple[int, DataFrame | None]:
+        version, path = current_version(spark, self.root)
+        return version, None if path is None else spark.read.schema(MANIFEST_SCHEMA).json(path)
 
     def _read_buckets(self, spark: SparkSession, manifest: DataFrame | None,
                       only: list[int] | None = None) -> DataFrame:
@@ -54,7 +54,7 @@ class KeyedTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current version of the table."""
-        return self._read_buckets(spark, self._manifest(spark))
+        return self._read_buckets(spark, self._manifest(spark)[1])
 
     def upsert(self, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> int:
         """Merge ``incoming`` into the table and publish the next version.
@@ -66,21 +66,23 @@ class KeyedTable:
         spark = incoming.sparkSession
         columns = [c.split()[0] for c in self.schema.split(",")]
         incoming = incoming.select(*columns)
-        touched = [r.b for r in incoming.select(self.bucket_of().alias("b")).distinct().collect()]
-        manifest = self._manifest(spark)
+        version, manifest = self._manifest(spark)
+        buckets = self.buckets if manifest is None else manifest.agg(F.max("buckets")).first()[0]
+        bucket = F.pmod(F.xxhash64(F.col(self.key)), F.lit(buckets)).cast("int")
+        touched = [r.b for r in incoming.select(bucket.alias("b")).distinct().collect()]
         current = self._read_buckets(spark, manifest, touched)
         if not touched:
             return -1  # nothing came in; the current version stays
-        merged = merge(current.unionByName(incoming)).select(*columns).withColumn("bucket", self.bucket_of())
+        merged = merge(current.unionByName(incoming)).select(*columns).withColumn("bucket", bucket)
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         merged.repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(folder)
         # Every touched bucket holds at least its incoming rows, so it has a folder.
-        fresh = spark.createDataFrame([(b, f"{folder}/bucket={b}") for b in touched], MANIFEST_SCHEMA)
+        fresh = spark.createDataFrame([(b, f"{folder}/bucket={b}", buckets) for b in touched], MANIFEST_SCHEMA)
         kept = manifest.filter(~F.col("bucket").isin(touched)) if manifest is not None else None
         new_manifest = fresh if kept is None else kept.unionByName(fresh)
         manifest_path = f"{self.root}/manifests/{uuid.uuid4().hex}"
         new_manifest.coalesce(1).write.mode("errorifexists").json(manifest_path)
-        return commit_snapshot(spark, self.root, manifest_path)
+        return commit_snapshot(spark, self.root, manifest_path, after=version)
 
 
 def keep_latest(key: str, ts: str, rid: str) -> Callable[[DataFrame], DataFrame]:

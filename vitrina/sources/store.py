@@ -15,9 +15,11 @@ overwritten or deleted.
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -60,46 +62,52 @@ def committed_versions(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "version long, snapshot string")
 
 
+def current_version(spark: SparkSession, root: str) -> tuple[int, str | None]:
+    """The highest committed version and its folder; (-1, None) before the first commit."""
+    row = committed_versions(spark, root).orderBy(F.col("version").desc()).limit(1).collect()
+    return (int(row[0]["version"]), row[0]["snapshot"]) if row else (-1, None)
+
+
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the highest committed version, or None before the first commit."""
-    row = (committed_versions(spark, root)
-           .orderBy(F.col("version").desc()).select("snapshot").limit(1).collect())
-    return row[0]["snapshot"] if row else None
+    return current_version(spark, root)[1]
 
 
 def new_snapshot_dir(root: str) -> str:
     return f"{root}/snapshots/{uuid.uuid4().hex}"
 
 
-def commit_snapshot(spark: SparkSession, root: str, snapshot: str) -> int:
+class OutdatedVersion(RuntimeError):
+    """Another writer published since this one read the table."""
+
+
+def commit_snapshot(spark: SparkSession, root: str, snapshot: str, after: int | None = None) -> int:
     """Publish ``snapshot`` as the next version of ``root``; returns the version.
 
-    Two publishers racing for one version cannot both win: the second write
-    of ``version=<n>`` fails because the folder exists.
-    """
-    latest = committed_versions(spark, root).agg(F.max("version")).collect()[0][0]
-    version = 0 if latest is None else int(latest) + 1
-    record = spark.createDataFrame([(snapshot,)], "snapshot string")
-    record.coalesce(1).write.mode("errorifexists").json(f"{root}/_commits/version={version}")
-    return version
-
-
-def merge_tiers(paths: list[str], levels: list[int], fan_in: int, merge) -> tuple[list[str], list[int]]:
-    """Size-tiered merging of a list of folders, newest last.
-
-    While the last ``fan_in`` folders share one level, ``merge`` writes them
-    as one folder (returning its path), which takes the next level.  A list
-    grown one level-0 folder at a time then holds about ``fan_in * log(N)``
-    folders after ``N`` additions, and each row is rewritten about
-    ``log(N)`` times, instead of once per merge as when everything is
-    refolded.
+    A writer that built on a version it read passes that version as ``after``; if another one
+    was published since, nothing is published and :class:`OutdatedVersion` tells it to start
+    again.  The record is written under a name readers skip and then renamed, which
+    fails if the version exists.  What a stopped commit leaves behind blocks nothing.
     """
-    paths, levels = list(paths), list(levels)
-    while len(levels) >= fan_in and len(set(levels[-fan_in:])) == 1:
-        merged = merge(paths[-fan_in:])
-        paths[-fan_in:] = [merged]
-        levels[-fan_in:] = [levels[-1] + 1]
-    return paths, levels
+    base = current_version(spark, root)[0] if after is None else after
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path
+    folder = path(f"{root}/_commits/version={base + 1}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    draft = path(folder, f"_draft-{uuid.uuid4().hex}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(json.dumps({"snapshot": snapshot}) + "\n", "utf-8"))
+    stream.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        files.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    no_overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0)
+    try:
+        context.rename(files.makeQualified(draft), files.makeQualified(path(folder, "record.json")), no_overwrite)
+    except Py4JJavaError as failed:
+        if "FileAlreadyExists" not in str(failed.java_exception):
+            raise
+        raise OutdatedVersion(f"version {base + 1} of {root} was published by another writer") from failed
+    return base + 1
 
 
 def read_snapshot_table(spark: SparkSession, root: str, table: str) -> DataFrame:
