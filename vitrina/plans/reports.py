@@ -285,7 +285,8 @@ GROUP BY 1, 2 ORDER BY 1 DESC, 2
 
 def products_without_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products that no review mentions."""
-    reviews = read_table(spark, data_dir, "reviews").select(F.col("product_id").alias("id"))
+    # Distinct before the join: a product with a large share of all reviews is one row.
+    reviews = read_table(spark, data_dir, "reviews").select(F.col("product_id").alias("id")).distinct()
     return (read_table(spark, data_dir, "products").select("id").distinct()
             .join(reviews, "id", "left_anti"))
 
@@ -407,17 +408,19 @@ FROM (SELECT DISTINCT * FROM products) p ORDER BY num_reviews DESC, id
 def top_products_per_release_year(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` most reviewed products of each release year, ranked within the year.
 
-    ``row_number() <= k`` per year lets Spark keep only ``k`` candidates per
-    year in each map task before the shuffle.
+    Each year's products are ranked in parts first, so the task that ranks the
+    year sees at most ``k`` products of each part, whatever ``k`` is.
     """
     years = (read_table(spark, data_dir, "products")
              .select(F.col("id").alias("product_id"), F.year("released_at").cast("int").alias("year"))
              .distinct())
     counts = review_counts(read_table(spark, data_dir, "reviews"), "product_id")
+    parts = F.pmod(F.xxhash64("product_id"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    best = (F.col("num_reviews").desc(), F.col("product_id"))
     ranked = (years.join(counts, "product_id", "left")
-              .withColumn("num_reviews", F.coalesce("num_reviews", F.lit(0)).cast("long"))
-              .withColumn("rank", F.row_number().over(
-                  Window.partitionBy("year").orderBy(F.col("num_reviews").desc(), F.col("product_id")))))
+              .withColumn("num_reviews", F.coalesce("num_reviews", F.lit(0)).cast("long")).withColumn("_part", parts)
+              .withColumn("_rank", F.row_number().over(Window.partitionBy("year", "_part").orderBy(*best))).filter(F.col("_rank") <= k)
+              .withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy(*best))))
     return ranked.filter(F.col("rank") <= k).select("year", F.col("rank").cast("int"), "product_id", "num_reviews")
 
 

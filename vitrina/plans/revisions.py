@@ -57,12 +57,12 @@ FROM probes p
 """
 
 
-def revision_history_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version with its validity interval and a current-version flag."""
+def revision_history_intervals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every version with its validity interval and a current-version flag, written as a table."""
     revs = read_table(spark, data_dir, "review_revs").dropDuplicates(["id"])
-    return (history.revision_intervals(revs)
-            .select(F.col("id").alias("revision_id"), "review_id", "content",
-                    "valid_from", "valid_to", "is_current"))
+    intervals = history.revision_intervals(revs).select(
+        F.col("id").alias("revision_id"), "review_id", "content", "valid_from", "valid_to", "is_current")
+    return write_table(intervals, f"{out_dir or new_run_dir(spark, 'revision_history_intervals')}/revision_intervals")
 
 
 REVISION_HISTORY_INTERVALS_SQL = """
