@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from vitrina.plans import accounts, audits, ingest, moderation, reports, retirement, revisions
+from vitrina.plans import accounts, audits, ingest, moderation, reports, research, retirement, revisions
 
 CASES = [
     (revisions.revision_latest, revisions.REVISION_LATEST_SQL),
@@ -42,6 +42,10 @@ CASES = [
     (accounts.login_verification, accounts.LOGIN_VERIFICATION_SQL),
     (accounts.login_failures_by_email, accounts.LOGIN_FAILURES_BY_EMAIL_SQL),
     (accounts.attempt_password_hashing, accounts.ATTEMPT_PASSWORD_HASHING_SQL),
+    (accounts.password_guessing_sessions, accounts.PASSWORD_GUESSING_SESSIONS_SQL),
+    (moderation.account_deactivation, moderation.ACCOUNT_DEACTIVATION_SQL),
+    (research.development_review_dossier, research.DEVELOPMENT_REVIEW_DOSSIER_SQL),
+    (research.product_review_keywords, research.PRODUCT_REVIEW_KEYWORDS_SQL),
     (moderation.flagged_user_reviews, moderation.FLAGGED_USER_REVIEWS_SQL),
     (moderation.bot_review_share, moderation.BOT_REVIEW_SHARE_SQL),
     (moderation.bot_purge, moderation.BOT_PURGE_SQL),

@@ -18,7 +18,7 @@ read that one copy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.session import checkpointed
@@ -49,3 +49,40 @@ def with_next(df: DataFrame, group: str, order: list[str], carry: list[str],
     same_group = successor[group] == F.col(group)
     return (joined.withColumn("_next", F.when(same_group, successor))
             .drop("_part", "_succ"))
+
+
+def with_earlier(df: DataFrame, group: list[str], order: list[str], value: str, out: str,
+                 num_partitions: int | None = None) -> DataFrame:
+    """``df`` plus ``out``: the last non-NULL ``value`` among the rows before this one in its group.
+
+    Rows are range-partitioned on ``(*group, *order)``, which must identify a row and hold no
+    NULLs.  Each partition finds its own values; what a partition inherits comes from a table
+    with one row per partition, so a group of any size is shared by many tasks.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key = [*group, *order]
+    ranged = checkpointed(df.repartitionByRange(n, *key).withColumn("_part", F.spark_partition_id()),
+                          df.sparkSession)
+    before = Window.partitionBy("_part", *group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("_part").agg(
+        F.max_by(F.struct(*group, value), F.when(F.col(value).isNotNull(), F.struct(*key))).alias("_end"))
+    inherited = ends.select("_part", F.last("_end", ignorenulls=True).over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)).alias("_inherited"))
+    same_group = F.struct(*group) == F.struct(*[F.col(f"_inherited.{c}").alias(c) for c in group])
+    return (ranged.withColumn(out, F.last(value, ignorenulls=True).over(before))
+            .join(F.broadcast(inherited), "_part", "left")  # one row per partition
+            .withColumn(out, F.coalesce(out, F.when(same_group, F.col(f"_inherited.{value}"))))
+            .drop("_part", "_inherited"))
+
+
+def top_per_group(df: DataFrame, group: str, best: list[Column], spread: str, k: int) -> DataFrame:
+    """The first ``k`` rows of each group in the order ``best``, with their ``rank`` from 1.
+
+    Each group is ranked in parts first, split by a hash of ``spread``, so the task that ranks
+    the whole group sees at most ``k`` rows of each part, whatever ``k`` is.
+    """
+    parts = F.pmod(F.xxhash64(spread), F.lit(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    in_part = F.row_number().over(Window.partitionBy(group, "_part").orderBy(*best))
+    in_group = F.row_number().over(Window.partitionBy(group).orderBy(*best))
+    return (df.withColumn("_part", parts).withColumn("rank", in_part).filter(F.col("rank") <= k)
+            .withColumn("rank", in_group).filter(F.col("rank") <= k).drop("_part"))

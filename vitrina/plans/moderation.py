@@ -8,15 +8,19 @@ by exact e-mail, so an address shared by two accounts flags both.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions.columns import parse_ts_param, sha256_hex, ts_literal
 from vitrina.operators import history
 from vitrina.operators.deletes import apply_delete, cascade_closure
 from vitrina.operators.skew import salted_join
+from vitrina.plans.accounts import LOGIN_VERIFICATION_SQL, account_of_password
 from vitrina.plans.retirement import size_report
 from vitrina.session import checkpointed, new_run_dir
-from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_tables
+from vitrina.sources.store import commit_snapshot, new_snapshot_dir, write_table, write_tables
 from vitrina.sources.tables import read_table
 
 
@@ -134,3 +138,60 @@ UNION ALL SELECT 'reviews', (SELECT count(*) FROM reviews),
 UNION ALL SELECT 'review_revs', (SELECT count(*) FROM review_revs),
        (SELECT count(*) FROM review_revs WHERE review_id NOT IN (SELECT id FROM gone))
 """
+
+
+def last_sign_ins(attempts: DataFrame, users: DataFrame, at: dt.datetime) -> DataFrame:
+    """``user_id, last_login_at``: each account's latest successful sign-in not later than ``at``.
+
+    Repeated sign-ins with one password are reduced to their latest before the join.
+    """
+    tries = (attempts.filter(F.col("attempted_at") <= ts_literal(at))
+             .groupBy("email", sha256_hex("password").alias("_hash")).agg(F.max("attempted_at").alias("_last")))
+    return (tries.join(account_of_password(users), ["email", "_hash"])
+            .groupBy("user_id").agg(F.max("_last").alias("last_login_at")))
+
+
+def account_deactivation(spark: SparkSession, data_dir: str, at: str | dt.datetime = "2027-01-01 00:00:00",
+                         idle_days: int = 365, out_root: str | None = None) -> DataFrame:
+    """Mark bot accounts, accounts long unused, and the reviews that bots wrote.
+
+    All accounts with their last sign-in and status, and all reviews with a ``paid`` mark, are
+    published as one new snapshot; nothing is removed.  An account that never signed in counts
+    as last used when it was registered.
+    """
+    moment = parse_ts_param(at)
+    users, reviews = read_table(spark, data_dir, "users"), read_table(spark, data_dir, "reviews")
+    bots = confirmed_emails(read_table(spark, data_dir, "bot_flags")).withColumn("_bot", F.lit(True))
+    logins = last_sign_ins(read_table(spark, data_dir, "login_attempts"), users, moment)
+    idle_since = ts_literal(moment - dt.timedelta(days=idle_days))
+    status = (F.when(F.col("_bot"), "bot")
+              .when(F.coalesce("last_login_at", "registered_at") < idle_since, "dormant").otherwise("active"))
+    accounts = (users.join(bots, "email", "left").join(logins, users["id"] == logins["user_id"], "left")
+                .select(*[users[c] for c in users.columns], "last_login_at", status.alias("status")))
+    root = out_root or new_run_dir(spark, "account_deactivation")
+    snap = new_snapshot_dir(root)
+    accounts = write_table(accounts, f"{snap}/users")
+    # Both sides are read from tables, so adaptive execution can split the reviews of a busy bot.
+    paid = accounts.filter("status = 'bot'").select(F.col("id").alias("user_id"), F.lit(True).alias("paid"))
+    marked = write_table(reviews.join(paid, "user_id", "left")
+                         .select(*reviews.columns, F.coalesce("paid", F.lit(False)).alias("paid")), f"{snap}/reviews")
+    commit_snapshot(spark, root, snap)
+    counts = (marked.filter("paid").dropDuplicates(["id"]).groupBy(F.col("user_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("_paid")))
+    return accounts.join(counts, "id", "left").select(
+        F.col("id").alias("user_id"), "last_login_at", "status",
+        F.coalesce("_paid", F.lit(0)).cast("long").alias("paid_reviews"))
+
+
+ACCOUNT_DEACTIVATION_SQL = "WITH " + _CONFIRMED_SQL + """,
+ok AS (""" + LOGIN_VERIFICATION_SQL + """),
+last AS (SELECT user_id, max(attempted_at) AS last_login_at FROM ok JOIN login_attempts USING (attempt_id)
+         WHERE attempted_at <= TIMESTAMP '2027-01-01' GROUP BY user_id)
+SELECT u.id AS user_id, last_login_at,
+  CASE WHEN u.id IN (SELECT id FROM bots) THEN 'bot'
+       WHEN coalesce(last_login_at, registered_at) < TIMESTAMP '2026-01-01' THEN 'dormant'
+       ELSE 'active' END AS status,
+  CASE WHEN u.id IN (SELECT id FROM bots)
+       THEN (SELECT count(DISTINCT r.id) FROM reviews r WHERE r.user_id = u.id) ELSE 0 END AS paid_reviews
+FROM users u LEFT JOIN last ON last.user_id = u.id
+"""

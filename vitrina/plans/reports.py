@@ -16,11 +16,12 @@ Conventions shared by every report:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import in_year, rounded_mean
 from vitrina.operators import history
+from vitrina.operators.sequence import top_per_group
 from vitrina.session import checkpointed
 from vitrina.sources.tables import read_table
 
@@ -406,22 +407,15 @@ FROM (SELECT DISTINCT * FROM products) p ORDER BY num_reviews DESC, id
 
 
 def top_products_per_release_year(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """The ``k`` most reviewed products of each release year, ranked within the year.
-
-    Each year's products are ranked in parts first, so the task that ranks the
-    year sees at most ``k`` products of each part, whatever ``k`` is.
-    """
+    """The ``k`` most reviewed products of each release year, ranked within the year."""
     years = (read_table(spark, data_dir, "products")
              .select(F.col("id").alias("product_id"), F.year("released_at").cast("int").alias("year"))
              .distinct())
     counts = review_counts(read_table(spark, data_dir, "reviews"), "product_id")
-    parts = F.pmod(F.xxhash64("product_id"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    best = (F.col("num_reviews").desc(), F.col("product_id"))
-    ranked = (years.join(counts, "product_id", "left")
-              .withColumn("num_reviews", F.coalesce("num_reviews", F.lit(0)).cast("long")).withColumn("_part", parts)
-              .withColumn("_rank", F.row_number().over(Window.partitionBy("year", "_part").orderBy(*best))).filter(F.col("_rank") <= k)
-              .withColumn("rank", F.row_number().over(Window.partitionBy("year").orderBy(*best))))
-    return ranked.filter(F.col("rank") <= k).select("year", F.col("rank").cast("int"), "product_id", "num_reviews")
+    counted = (years.join(counts, "product_id", "left")
+               .withColumn("num_reviews", F.coalesce("num_reviews", F.lit(0)).cast("long")))
+    return (top_per_group(counted, "year", [F.col("num_reviews").desc(), F.col("product_id")], "product_id", k)
+            .select("year", F.col("rank").cast("int"), "product_id", "num_reviews"))
 
 
 TOP_PRODUCTS_PER_RELEASE_YEAR_SQL = """
