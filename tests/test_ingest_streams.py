@@ -446,23 +446,6 @@ def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):
     assert "Exchange" not in plan, plan
 
 
-def test_checked_append_rejects_whole_batch(spark):
-    from vitrina.sources.store import current_snapshot
-
-    rows = _clean_catalogue()
-    src = write_tables(spark, scratch(), rows)
-    tables = {s.name: read_table(spark, src, s.name) for s in CATALOGUE}
-    root = scratch()
-    good = spark.createDataFrame([(2, 2, 1, T0)], SPECS["reviews"].schema)
-    assert ingest.checked_append(spark, tables, "reviews", good, root).isEmpty()
-    published = current_snapshot(spark, root)
-    assert spark.read.parquet(f"{published}/reviews").count() == 2
-    bad = spark.createDataFrame([(3, 1, 1, T0), (1, 1, 1, T0)], SPECS["reviews"].schema)  # id 1 is stored
-    found = {(r.table_name, r.rule) for r in ingest.checked_append(spark, tables, "reviews", bad, root).collect()}
-    assert found == {("reviews", "primary_key")}
-    assert current_snapshot(spark, root) == published
-
-
 def test_append_revisions_gives_intervals(spark):
     from vitrina.functions.columns import ts_literal
     from vitrina.operators.history import append_revisions

@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from tests.oracle import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from vitrina.plans import accounts, audits, ingest, moderation, reports, research, retirement, revisions
+from vitrina.plans import accounts, audits, ingest, moderation, publishing, reports, research, retirement, revisions
 
 CASES = [
     (revisions.revision_latest, revisions.REVISION_LATEST_SQL),
@@ -51,6 +51,7 @@ CASES = [
     (moderation.bot_purge, moderation.BOT_PURGE_SQL),
     (retirement.product_delete_blockers, retirement.PRODUCT_DELETE_BLOCKERS_SQL),
     (retirement.product_delete_cascade, retirement.PRODUCT_DELETE_CASCADE_SQL),
+    (publishing.catalog_clean_publish, publishing.CATALOG_CLEAN_PUBLISH_SQL),
     (ingest.upload_line_validation, ingest.UPLOAD_LINE_VALIDATION_SQL),
     (ingest.review_layout_clustering, ingest.REVIEW_LAYOUT_CLUSTERING_SQL),
 ]

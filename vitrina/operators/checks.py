@@ -36,8 +36,11 @@ def _empty(df: DataFrame) -> DataFrame:
     return spark.createDataFrame([], ", ".join(f"{c} string" for c in VIOLATION_COLUMNS))
 
 
-def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rows breaking a row-level rule of ``spec``; NULLs fail only ``not_null``."""
+def row_rule_findings(spec: TableSpec) -> Column:
+    """The row-level rules of ``spec`` that a row breaks, as an array of ``rule, column_name, value``.
+
+    NULLs fail only ``not_null``.
+    """
     checks: list[Column] = []
     for col in spec.required:
         checks.append(F.when(F.col(col).isNull(), _violation("not_null", col, None)))
@@ -57,8 +60,12 @@ def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
                              _violation("max_length", col, F.col(col))))
     for col in spec.upper_case:
         checks.append(F.when(F.col(col) != F.upper(F.col(col)), _violation("upper_case", col, F.col(col))))
-    found = F.filter(F.array(*checks), lambda v: v.isNotNull())
-    return (df.select(F.col(spec.key).cast("string").alias("row_key"), F.explode(found).alias("v"))
+    return F.filter(F.array(*checks), lambda v: v.isNotNull())
+
+
+def row_rule_violations(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Rows breaking a row-level rule of ``spec``."""
+    return (df.select(F.col(spec.key).cast("string").alias("row_key"), F.explode(row_rule_findings(spec)).alias("v"))
             .select(F.lit(spec.name).alias("table_name"), "v.rule", "v.column_name", "row_key", "v.value"))
 
 

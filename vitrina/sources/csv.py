@@ -74,16 +74,20 @@ def load_csv(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return raw.select(*[convert_column(F.col(c), t, spec.name, c, empty).alias(c) for c, t in spec.columns])
 
 
-def fill_defaults(df: DataFrame, spec: TableSpec, now: Column) -> DataFrame:
+def fill_defaults(df: DataFrame, spec: TableSpec, now: Column, nulls: bool = False,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Add each defaulted column the source omitted, set to the batch time ``now``.
 
-    A column that is present but NULL stays NULL: only an omitted value is
-    defaulted, so a NULL still fails the not-null check.
+    A column that is present but NULL stays NULL, and so fails the not-null check, unless
+    ``nulls`` says that the source leaves out single values by sending NULL.  ``keep`` names
+    columns to carry along with the table's own.
     """
     for col in spec.defaulted:
         if col not in df.columns:
             df = df.withColumn(col, now.cast("timestamp_ntz"))
-    return df.select(*spec.column_names)
+        elif nulls:
+            df = df.withColumn(col, F.coalesce(col, now.cast("timestamp_ntz")))
+    return df.select(*keep, *spec.column_names)
 
 
 def write_csv_drop(df: DataFrame, path: str) -> None:
