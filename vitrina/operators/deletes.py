@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.schema import CATALOGUE, SPECS, TableSpec
+from vitrina.session import checkpointed
 
 BLOCKER_COLUMNS = ("table_name", "rule", "row_key", "value")
 
@@ -33,7 +34,7 @@ def cascade_closure(tables: dict[str, DataFrame], root: str, keys: DataFrame,
     """Keys to delete per table: ``keys`` (one column, the root's key values)
     plus every row reached through ``cascade`` edges.  Each value is a
     one-column DataFrame named ``key`` of distinct key values."""
-    doomed = {root: keys.toDF("key").filter(F.col("key").isNotNull()).distinct()}
+    doomed = {root: checkpointed(keys.toDF("key").filter(F.col("key").isNotNull()).distinct(), keys.sparkSession)}
     for spec in specs:  # parents come first, so one pass reaches every descendant
         for fk in spec.foreign_keys:
             if fk.on_delete != "cascade" or fk.parent not in doomed or spec.name not in tables:
@@ -41,7 +42,9 @@ def cascade_closure(tables: dict[str, DataFrame], root: str, keys: DataFrame,
             hit = (tables[spec.name]
                    .join(doomed[fk.parent].withColumnRenamed("key", fk.column), fk.column, "left_semi")
                    .select(F.col(spec.key).alias("key")))
-            doomed[spec.name] = (doomed[spec.name].unionByName(hit) if spec.name in doomed else hit).distinct()
+            hit = (doomed[spec.name].unionByName(hit) if spec.name in doomed else hit).distinct()
+            # Read back: later joins then start from tables, and adaptive execution can split a hot key.
+            doomed[spec.name] = checkpointed(hit, keys.sparkSession)
     return doomed
 
 

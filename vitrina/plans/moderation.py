@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.columns import parse_ts_param, sha256_hex, ts_literal
 from vitrina.operators import history
-from vitrina.operators.deletes import apply_delete, cascade_closure
 from vitrina.operators.skew import salted_join
 from vitrina.plans.accounts import LOGIN_VERIFICATION_SQL, account_of_password
 from vitrina.plans.retirement import size_report
@@ -77,18 +76,18 @@ def bot_review_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the share of its reviews written by confirmed bots.
 
     All reviews and bot reviews are counted per product separately, each
-    count combined map-side; the bot reviews come from a join salted on hot
-    accounts, so one prolific bot does not load one task.
+    count combined map-side, and only the counts meet the products; the bot
+    reviews come from a join salted on hot accounts, so neither a prolific
+    bot nor a much reviewed product loads one task.
     """
     bots = flagged_accounts(read_table(spark, data_dir, "users"), read_table(spark, data_dir, "bot_flags")) \
         .select("user_id").distinct()
     products = read_table(spark, data_dir, "products").select(F.col("id").alias("product_id")).distinct()
-    reviews = (read_table(spark, data_dir, "reviews").dropDuplicates(["id"])
-               .join(products, "product_id", "left_semi"))
+    reviews = read_table(spark, data_dir, "reviews").dropDuplicates(["id"])
     totals = reviews.groupBy("product_id").agg(F.count(F.lit(1)).alias("num_reviews"))
     by_bots = (salted_join(reviews.select("id", "product_id", "user_id"), bots, "user_id", row_id="id")
                .groupBy("product_id").agg(F.count(F.lit(1)).alias("bot_reviews")))
-    return (totals.join(by_bots, "product_id", "left")
+    return (totals.join(products, "product_id", "left_semi").join(by_bots, "product_id", "left")
             .select("product_id", "num_reviews",
                     F.coalesce("bot_reviews", F.lit(0)).cast("long").alias("bot_reviews"))
             .withColumn("bot_share", F.col("bot_reviews").cast("double") / F.col("num_reviews")))
@@ -105,12 +104,17 @@ GROUP BY product_id
 
 def purge_bots(tables: dict[str, DataFrame], flags: DataFrame) -> dict[str, DataFrame]:
     """``users``, ``reviews`` and ``review_revs`` without confirmed bots, their
-    reviews, and those reviews' revisions."""
-    bots = flagged_accounts(tables["users"], flags).select("user_id")
-    gone_reviews = tables["reviews"].join(bots, "user_id", "left_semi").select("id")
-    doomed = cascade_closure(tables, "reviews", gone_reviews)
-    doomed["users"] = bots.toDF("key").distinct()
-    return apply_delete(tables, doomed)
+    reviews, and those reviews' revisions.
+
+    Revisions are matched by their review's id.  The ids to delete are found once and read back,
+    so adaptive execution can split a bot's reviews or a review's revisions over several tasks.
+    """
+    spark = flags.sparkSession
+    bots = checkpointed(flagged_accounts(tables["users"], flags).select("user_id").distinct(), spark)
+    gone = checkpointed(tables["reviews"].join(bots, "user_id", "left_semi").select("id").distinct(), spark)
+    return {"users": tables["users"].join(bots.toDF("id"), "id", "left_anti"),
+            "reviews": tables["reviews"].join(gone, "id", "left_anti"),
+            "review_revs": tables["review_revs"].join(gone.toDF("review_id"), "review_id", "left_anti")}
 
 
 def bot_purge(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ _TABLES = ("products", "monitors", "monoblocks", "reviews")
 
 def retirement_keys(products: DataFrame, reviews: DataFrame, before: dt.datetime) -> DataFrame:
     """Ids of products released before ``before`` that no review mentions."""
-    reviewed = reviews.select(F.col("product_id").alias("id"))
+    reviewed = reviews.select(F.col("product_id").alias("id")).distinct()  # a much reviewed product is looked up once
     return (products.filter(F.col("released_at") < ts_literal(before)).select("id").distinct()
             .join(reviewed, "id", "left_anti"))
 

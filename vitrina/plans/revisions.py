@@ -149,17 +149,18 @@ SELECT review_id, revision_count, CAST(rank AS INTEGER) AS rank FROM (
 
 
 def revisions_before_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions dated before their review was created: back-dated or late rows."""
-    revs = read_table(spark, data_dir, "review_revs").dropDuplicates(["id"]) \
-        .filter(F.col("modified_at").isNotNull())
-    reviews = (read_table(spark, data_dir, "reviews").dropDuplicates(["id"])
-               .filter(F.col("created_at").isNotNull())
-               .select(F.col("id").alias("review_id"), "created_at"))
+    """Versions dated before their review was created: back-dated or late rows.
+
+    Repeated rows are dropped after the join, by revision: adaptive execution can then split the
+    join where a review holds a large share of all versions.
+    """
+    revs = read_table(spark, data_dir, "review_revs").select("id", "review_id", "modified_at")
+    reviews = read_table(spark, data_dir, "reviews").select(F.col("id").alias("review_id"), "created_at")
     lead_us = F.timestamp_diff("MICROSECOND", F.col("modified_at"), F.col("created_at"))
     return (revs.join(reviews, "review_id")
             .filter(F.col("modified_at") < F.col("created_at"))
             .select(F.col("id").alias("revision_id"), "review_id", "created_at", "modified_at",
-                    lead_us.alias("lead_us")))
+                    lead_us.alias("lead_us")).dropDuplicates(["revision_id"]))
 
 
 REVISIONS_BEFORE_REVIEW_SQL = """
@@ -177,11 +178,11 @@ def clean_revisions(revs: DataFrame, reviews: DataFrame) -> DataFrame:
     ``(review_id, modified_at)`` the highest id stays, as it was written last.
     """
     usable = revs.filter(F.col("modified_at").isNotNull() & F.col("content").isNotNull())
-    owned = usable.join(reviews.select(F.col("id").alias("review_id")).distinct(), "review_id", "left_semi")
     best = F.max(F.struct(F.col("id").alias("id"), F.col("content").alias("content")))
-    return (owned.groupBy("review_id", "modified_at").agg(best.alias("_m"))
-            .select(F.col("_m.id").alias("id"), "review_id", F.col("_m.content").alias("content"),
-                    "modified_at"))
+    # Grouped by review and time first: the join by review can then be split where one is hot.
+    kept = (usable.groupBy("review_id", "modified_at").agg(best.alias("_m"))
+            .select(F.col("_m.id").alias("id"), "review_id", F.col("_m.content").alias("content"), "modified_at"))
+    return kept.join(reviews.select(F.col("id").alias("review_id")), "review_id", "left_semi").select(kept.columns)
 
 
 def review_revs_cleanup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
