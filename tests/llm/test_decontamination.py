@@ -61,3 +61,15 @@ def test_copies_and_edits_are_found(spark):
     assert {r.score for r in found if r.doc_id == 902} == {1.0} and {r.first_word for r in found if r.doc_id == 902} == {0}
     assert find_leaks(documents, benchmark.limit(0)).collect() == []
     assert find_leaks(documents.limit(0), benchmark).collect() == []
+
+
+def test_many_edited_copies_beside_one_exact(spark):
+    pick = random.Random(3)
+    item = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(38)]
+    edited = [w if i % 7 else "changed" for i, w in enumerate(item)]
+    texts = [(k, " ".join(words(pick, 40) + (edited if k else item) + words(pick, 40))) for k in range(11)]
+    texts += [(k, " ".join(words(pick, 80))) for k in range(20, 40)]
+    found = find_leaks(spark.createDataFrame(texts, "doc_id long, text string"),
+                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == list(range(11))
+    assert all(r.score > 0.7 for r in found)

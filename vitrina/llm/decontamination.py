@@ -1,10 +1,10 @@
 """Finding test items inside training texts, also when they were edited or paraphrased.
 
 1. The items' word runs are the possible seeds.  A first pass counts in how many texts each
-   occurs.
-2. Of every few neighbouring runs of an item, the rarest and those about as rare become its
-   seeds, so each part of each item keeps some however often the item was copied, while runs of
-   everyday words drop out.
+   strays: occurs without another run of its item beside it.  Copies of an item, edited or not,
+   hold several of its runs and so don't count against any.
+2. Runs that side by side make up the item are always its seeds.  Of the runs between them, those
+   that stray much more than their neighbours, as runs of everyday words do, drop out.
 3. A second pass finds the seeds in every whole text and aligns the words around them with the
    item (Smith-Waterman), so changed, added and dropped words only lower the score.
 
@@ -21,10 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrina.llm.words import shingles_of, text_slices, words_of
+from vitrina.llm.words import Words, shingles_of, text_slices, words_of
 from vitrina.session import checkpointed
 
 SEED_WORDS = 3
@@ -51,7 +52,7 @@ def _blocks(rows: DataFrame, per_block: int) -> Iterator[pa.Table]:
     """The rows in blocks small enough to send to every task."""
     numbered = rows.withColumn("_block", F.floor(F.col("_n") / per_block))
     for block in range((rows.agg(F.max("_n")).first()[0] or 0) // per_block + 1):
-        yield numbered.filter(F.col("_block") == block).drop("_block", "_n").toArrow()
+        yield numbered.filter(F.col("_block") == block).drop("_block").toArrow()
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
@@ -67,23 +68,37 @@ def _numbered(rows: DataFrame) -> DataFrame:
     return kept.withColumn("_n", (F.element_at(start, F.col("_part")) if before else F.lit(0)) + shift).drop("_part", "_id")
 
 
-def _text_counts(texts: DataFrame, text: str, runs: DataFrame, per_block: int) -> DataFrame:
-    """In how many texts each run occurs."""
+def _strays(texts: DataFrame, text: str, listed: DataFrame, per_block: int) -> DataFrame:
+    """Of each run that occurs: the texts that hold it with no other run of its item beside it."""
+    runs = listed.select("_n", F.size("words").alias("length"),
+                         F.transform("runs", lambda run, k: F.struct(run.alias("run"), k.alias("place"))).alias("seeds"))
     counted = None
-    for block in _blocks(_numbered(runs), per_block):
-        wanted = texts.sparkSession.sparkContext.broadcast(np.sort(block.column("run").to_numpy().view(np.uint64)))
+    for block in _blocks(runs, per_block):
+        shared = texts.sparkSession.sparkContext.broadcast(block)
 
-        def count(batches: Iterator[pa.RecordBatch], wanted=wanted) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(len(wanted.value), np.int64)
+        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            seeds = Seeds(shared.value)
+            size = len(seeds.of)
+            strays, seen = np.zeros(size, np.int64), np.zeros(size, np.bool_)
             for batch in text_slices(batches, text):
-                found, first = shingles_of(words_of(batch.column(text)), SEED_WORDS)
-                place, k = _lookup(found, wanted.value)
-                row = np.searchsorted(first, place, "right")
-                total += np.bincount(np.unique(row * len(total) + k) % max(len(total), 1), minlength=len(total))
-            seen = np.flatnonzero(total)
-            yield pa.RecordBatch.from_arrays([pa.array(wanted.value[seen].view(np.int64)), pa.array(total[seen])], names=["run", "n"])
-
-        part = texts.select(text).mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+                row, seed, _, passage = seeds.hits(words_of(batch.column(text)))
+                if not len(row):
+                    continue
+                seen[seed] = True
+                _, group = np.unique(np.stack([row, seeds.of[seed], passage]), axis=1, return_inverse=True)
+                place, group = seeds.place[seed], group.reshape(-1)
+                low, high = np.full(group.max() + 1, place.max()), np.zeros(group.max() + 1, np.int64)
+                np.minimum.at(low, group, place)
+                np.maximum.at(high, group, place)
+                # Runs that share a word are no company for each other.
+                alone = np.maximum(high[group] - place, place - low[group]) < SEED_WORDS
+                strays += np.bincount(np.unique(row[alone] * size + seed[alone]) % size, minlength=size)
+            found = np.flatnonzero(seen)
+            yield pa.RecordBatch.from_arrays(
+                [shared.value.column("_n").combine_chunks().take(pa.array(seeds.of[found])), pa.array(seeds.place[found]), pa.array(strays[found])],
+                names=["_n", "place", "strays"])
+
+        part = texts.select(text).mapInArrow(count, "_n long, place long, strays long").groupBy("_n", "place").agg(F.sum("strays").alias("strays"))
         counted = part if counted is None else counted.unionByName(part)
     return counted
 
@@ -100,6 +115,33 @@ def _lookup(values: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return place[hit], k[hit]
 
 
+class Seeds:
+    """The seeds of a block of items, sorted to be looked up in texts."""
+
+    def __init__(self, block: pa.Table):
+        lists = block.column("seeds").combine_chunks()
+        runs = pc.struct_field(pc.list_flatten(lists), "run").to_numpy(zero_copy_only=False).view(np.uint64)
+        order = np.argsort(runs, kind="stable")
+        self.length = block.column("length").to_numpy().astype(np.int64)
+        self.of = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)[order]
+        self.place = pc.struct_field(pc.list_flatten(lists), "place").to_numpy(zero_copy_only=False).astype(np.int64)[order]
+        self.wanted, self.first = np.unique(runs[order], return_index=True)
+        self.count = np.diff(np.append(self.first, len(runs)))
+
+    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """One hit for each item that shares a run: text, seed, where the item would start, and passage.
+
+        Hits that put the item at about the same place are in one passage.
+        """
+        found, first = shingles_of(words, SEED_WORDS)
+        at, k = _lookup(found, self.wanted)
+        each = np.repeat(np.arange(len(at)), self.count[k])
+        seed = self.first[k][each] + np.arange(len(each)) - np.repeat(np.cumsum(self.count[k]) - self.count[k], self.count[k])
+        row = np.searchsorted(first, at[each], "right") - 1
+        begin = at[each] - first[row] - self.place[seed]
+        return row, seed, begin, begin // (self.length[self.of[seed]] // 4 + 2)
+
+
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smith-Waterman for many pairs at once: best score, and the passage words it spans.
 
@@ -135,47 +177,37 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     """Passages of ``texts`` that copy an item: ``key``, ``item``, ``score``, ``first_word``, ``n_words``.
 
     ``score`` is 1 for a whole copy and falls with every difference; pairs under ``least_score``
-    are left out.  Of several copies in a text the best one is reported.  Rarity is judged among
-    ``stretch`` neighbouring runs.
+    are left out.  Of several copies in a text the best one is reported.  How much a run strays is
+    judged among ``stretch`` neighbouring runs.
     """
     spark = texts.sparkSession
-    listed = checkpointed(_runs(items, item, item_text), spark)
-    placed = listed.select("item", F.posexplode("runs").alias("place", "run"))
-    counts = _text_counts(texts, text, placed.select("run").distinct(), 4 * seeds_per_block)
-    nearby = Window.partitionBy("item", F.floor(F.col("place") / stretch))
-    seeds = (placed.join(counts, "run").withColumn("_least", F.min("n").over(nearby)).filter(F.col("n") <= 4 * F.col("_least") + 4)
-             .groupBy("item").agg(F.collect_list(F.struct("run", "place")).alias("seeds")))
-    chosen = listed.drop("runs").join(seeds, "item")
+    listed = _numbered(_runs(items, item, item_text))
+    per_block = max(1, seeds_per_block // 64)
+    placed = listed.select("_n", F.posexplode("runs").alias("place", "run"))
+    nearby = Window.partitionBy("_n", F.floor(F.col("place") / stretch))
+    seeds = (placed.join(_strays(texts, text, listed, per_block), ["_n", "place"]).withColumn("_least", F.min("strays").over(nearby))
+             .filter((F.col("place") % SEED_WORDS == 0) | (F.col("strays") <= 4 * F.col("_least") + 4))
+             .groupBy("_n").agg(F.collect_list(F.struct("run", "place")).alias("seeds")))
+    chosen = listed.join(seeds, "_n").select("item", "words", F.size("words").alias("length"), "seeds")
     kind, id_kind = items.schema[item].dataType.simpleString(), texts.schema[key].dataType.simpleString()
     schema = f"key {id_kind}, item {kind}, score double, first_word long, n_words long"
     found = None
-    for block in _blocks(_numbered(chosen), max(1, seeds_per_block // 64)):
+    for block in _blocks(_numbered(chosen), per_block):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             table = shared.value.combine_chunks()
             words = [np.array(w, np.int64).view(np.uint64) for w in table.column("words").to_pylist()]
-            length = np.array([len(w) for w in words], np.int64)
-            seeds = sorted((s["run"] % 2**64, k, s["place"]) for k, row in enumerate(table.column("seeds").to_pylist()) for s in row)
-            runs = np.array([s[0] for s in seeds], np.uint64)
-            of, place = (np.array([s[k] for s in seeds], np.int64) for k in (1, 2))
-            wanted, first_seed = np.unique(runs, return_index=True)
-            n_seeds = np.diff(np.append(first_seed, len(runs)))
+            seeds = Seeds(table)
+            length = seeds.length
             ids = table.column("item")
             for batch in text_slices(batches, "text"):
                 text_words = words_of(batch.column("text"))
-                found, first = shingles_of(text_words, SEED_WORDS)
-                at, k = _lookup(found, wanted)
-                if not len(at):
+                row, seed, begin, passage = seeds.hits(text_words)
+                if not len(row):
                     continue
-                # One hit for each item that shares the seed.
-                each = np.repeat(np.arange(len(at)), n_seeds[k])
-                seed = first_seed[k][each] + np.arange(len(each)) - np.repeat(np.cumsum(n_seeds[k]) - n_seeds[k], n_seeds[k])
-                row = np.searchsorted(first, at[each], "right") - 1
-                begin = at[each] - first[row] - place[seed]  # where the item would start in the text
-                # Hits that put the item at about the same place open one passage.
-                which = of[seed]
-                _, opened = np.unique(np.stack([row, which, begin // (length[which] // 4 + 2)]), axis=1, return_index=True)
+                which = seeds.of[seed]
+                _, opened = np.unique(np.stack([row, which, passage]), axis=1, return_index=True)
                 row, which, begin = row[opened], which[opened], begin[opened]
                 rows = []
                 by_length = np.argsort(length[which], kind="stable")
