@@ -49,6 +49,13 @@ def test_words_are_restored(model):
     assert [t.strip() for t in restore.texts(pa.array(kept)).to_pylist()] == [t or "" for t in kept]
 
 
+def test_long_disguises_are_restored(model):
+    restore = Restorer(model.characters)
+    for written in (" ".join("thewatermarketidiotsummer"), "idi" + "o" * 60 + "t", "-".join(["morning", "garden", "window", "little", "1d10t", "children"])):
+        assert "idiot" in restore.texts(pa.array([f"you {written} there"]))[0].as_py(), written
+    assert len(restore.word(b"1d10t-" * 50_000)) >= 250_000
+
+
 def test_new_texts_are_scored(spark, model):
     pick = random.Random(9)
     rows = [(k, " ".join(pick.choices(WORDS, k=30)) + (f" {pick.choice(DISGUISES[pick.choice(BAD)])} and so on" if k % 2 else ""), "x")

@@ -11,7 +11,7 @@ words and word beginnings that mark toxic texts among labelled ones.
 3. :func:`score_texts` restores and scores every whole text in one pass, without a shuffle.
 
 Defined cases: null and empty texts get the score of a text without any marked term; repeated
-rows get equal scores; a token longer than 40 bytes is scored as it stands.
+rows get equal scores.
 """
 
 from __future__ import annotations
@@ -32,7 +32,6 @@ from vitrina.session import checkpointed
 #: What a character of a disguised word may stand for, besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "*": "aeiou"}
-_LONGEST = 40
 _SYMBOLS = 64  # 0: no letter, 1-26: a-z, from 27: the lower-case letters U+00E0 to U+00FF
 
 
@@ -73,36 +72,64 @@ def character_model(texts: DataFrame, text: str = "text") -> np.ndarray:
     return np.log((counts + 5 * pairs) / (counts.sum(2, keepdims=True) + 5)).astype(np.float32)
 
 
-def restore_word(written: str, model: np.ndarray) -> str:
-    """The likeliest word behind ``written``, a disguised word in lower case."""
-    cells: list[list[tuple[str, float]]] = []
+def _cells(written: str) -> Iterator[list[tuple[str, float]]]:
+    """What each character may stand for, with the log-probability of writing it so."""
+    signs = STANDS_FOR
     at = 0
     while at < len(written):
         c = written[at]
         run = 1
         while at + run < len(written) and written[at + run] == c:
             run += 1
-        readings = [(r, -0.5) for r in STANDS_FOR.get(c, "")] or ([(c, 0.0)] if _symbol(c) else [("", 0.0)])
-        if run >= 3 and _symbol(c):  # a drawn-out letter was written once or twice
-            cells.append([(c, 0.0), (c + c, -0.5)])
+        if _symbol(c):  # a drawn-out letter was written once or twice
+            yield [(c, 0.0), (c + c, -0.5)] if run >= 3 else [(c, 0.0)]
+            at += run if run >= 3 else 1
+            continue
+        if c in signs and run >= 3 and not c.isalnum():  # at the end of a word mostly emphasis
+            yield [(c, 0.0 if at + run == len(written) else -4.0), *((r * n, -1.0) for r in signs[c] for n in (1, 2))]
             at += run
-        else:
-            cells.append(readings)
-            at += 1
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    for cell in [*cells, [(" ", 0.0)]]:
-        reached: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (score, text) in paths.items():
+            continue
+        if c in signs:
+            yield [(c, -1.0 if c == "!" else -4.0), *((r, -0.5) for r in signs[c])]
+        elif c.isalnum() or not 0 < at < len(written) - 1:
+            yield [(c, 0.0)]
+        else:  # a gap between single characters seldom parts words, others mostly do
+            spaced = (at < 2 or not written[at - 2].isalnum()) and (at + 2 >= len(written) or not written[at + 2].isalnum())
+            yield [("", 0.0), (c, -1.0)] if spaced else [("", -3.0), (c, 0.0)]
+        at += 1
+
+
+def restore_word(written: str, model: np.ndarray) -> str:
+    """The likeliest text behind ``written``, disguised words in lower case."""
+    done: list[str] = []
+
+    def settle(path: tuple | None) -> None:
+        letters = []
+        while path:
+            path, last = path
+            letters.append(last)
+        done.extend(reversed(letters))
+
+    # Per last two symbols: the best score, and its path as a chain of (path before, letters).
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    for cell in _cells(written):
+        reached: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (score, path) in paths.items():
             for letters, cost in cell:
                 x, y, total = a, b, score + cost
                 for letter in letters:
                     z = _symbol(letter)
-                    total += float(model[x, y, z])
+                    total += model.item(x, y, z)
                     x, y = y, z
                 if (x, y) not in reached or reached[x, y][0] < total:
-                    reached[x, y] = (total, text + letters)
+                    reached[x, y] = (total, (path, letters) if letters else path)
         paths = reached
-    return max(paths.values())[1].strip()
+        if len(paths) == 1:  # all that follows shares this path
+            (state, (_, path)), = paths.items()
+            settle(path)
+            paths = {state: (0.0, None)}
+    settle(max(((score + (model.item(*state, 0) if state[1] else 0.0), path) for state, (score, path) in paths.items()), key=lambda p: p[0])[1])
+    return "".join(done)
 
 
 _LETTER = np.zeros(256, np.bool_)
@@ -147,7 +174,7 @@ def suspicious(data: np.ndarray) -> list[tuple[int, int]]:
                 last = j
     out: list[tuple[int, int]] = []
     for begin_, end_ in sorted(ranges, key=lambda r: (r[0], -r[1])):
-        if end_ - begin_ <= _LONGEST and (not out or begin_ >= out[-1][1]):
+        if not out or begin_ >= out[-1][1]:
             out.append((begin_, end_))
     return out
 
@@ -159,12 +186,14 @@ class Restorer:
         self.model, self.remembered, self.known = model, remembered, {}
 
     def word(self, written: bytes) -> bytes:
-        if written not in self.known:
+        if written in self.known:
+            return self.known[written]
+        word = restore_word(written.decode("utf-8", "ignore").lower(), self.model).encode()
+        if len(written) <= 64:  # longer ones hardly come again
             if len(self.known) >= self.remembered:
                 self.known.clear()
-            plain = written.decode("utf-8", "ignore").lower().rstrip("!$*|+@.,;:?")
-            self.known[written] = restore_word(plain, self.model).encode()
-        return self.known[written]
+            self.known[written] = word
+        return word
 
     def texts(self, column: pa.Array) -> pa.Array:
         """The texts with disguised words restored, each closed by a line break."""
