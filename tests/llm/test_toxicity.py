@@ -56,6 +56,13 @@ def test_long_disguises_are_restored(model):
     assert len(restore.word(b"1d10t-" * 50_000)) >= 250_000
 
 
+def test_other_scripts_are_kept(model):
+    restore = Restorer(model.characters)
+    for written, word in {"\u043f\u0440\u0438\u0432\u04353\u0442": "\u043f\u0440\u0438\u0432\u0435", "\u6211\u67093\u4e2a": "\u6211\u6709",
+                          "\u017c\u00f3\u0142w3": "\u017c\u00f3\u0142w", "\u03ba\u03b1\u03bb3": "\u03ba\u03b1\u03bb"}.items():
+        assert word in restore.texts(pa.array([f"you {written} there"]))[0].as_py(), written
+
+
 def test_new_texts_are_scored(spark, model):
     pick = random.Random(9)
     rows = [(k, " ".join(pick.choices(WORDS, k=30)) + (f" {pick.choice(DISGUISES[pick.choice(BAD)])} and so on" if k % 2 else ""), "x")

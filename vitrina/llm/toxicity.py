@@ -11,7 +11,7 @@ words and word beginnings that mark toxic texts among labelled ones.
 3. :func:`score_texts` restores and scores every whole text in one pass, without a shuffle.
 
 Defined cases: null and empty texts get the score of a text without any marked term; repeated
-rows get equal scores.
+rows get equal scores; letters of scripts the language model doesn't tell apart stay as written.
 """
 
 from __future__ import annotations
@@ -32,20 +32,27 @@ from vitrina.session import checkpointed
 #: What a character of a disguised word may stand for, besides itself.
 STANDS_FOR = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "li", "+": "t", "*": "aeiou"}
+#: The same among letters of another script: its first and last character, and what signs stand for.
+OTHER_SCRIPTS = (("\u0370", "\u03ff", {"0": "ο", "3": "ε", "4": "α", "@": "α", "7": "τ", "1": "ι", "!": "ι"}),
+                 ("\u0400", "\u052f", {"0": "о", "3": "з", "4": "ч", "6": "б", "@": "а", "1": "і", "$": "ѕ"}))
 _SYMBOLS = 64  # 0: no letter, 1-26: a-z, from 27: the lower-case letters U+00E0 to U+00FF
+_OTHER = 60  # every letter beyond those
 
 
 def _symbol(c: str) -> int:
     code = ord(c)
-    return code - 96 if 97 <= code <= 122 else 27 + (code & 31) if 0xDF <= code <= 0xFF else 0
+    if code > 0xFF:
+        return 0 if 0x2000 <= code < 0x2C00 else _OTHER  # punctuation and signs
+    return code - 96 if 97 <= code <= 122 else 27 + (code & 31) if code >= 0xDF else 0
 
 
 def _symbols(data: np.ndarray) -> np.ndarray:
-    """The symbol of each character; bytes that only begin one are left out."""
+    """The symbol of each character, as :func:`_symbol` gives it for lower case."""
     lower = np.where((data >= 0x41) & (data <= 0x5A), data + 32, data)
     after = np.concatenate([[False], data[:-1] == 0xC3])
-    out = np.where((lower >= 97) & (lower <= 122), lower.astype(np.int64) - 96, 0)
-    return np.where(after, 27 + (data & 31), out)[data != 0xC3]
+    sign = (data == 0xE2) & (np.append(data[1:], 0) < 0xB0)
+    out = np.where((lower >= 97) & (lower <= 122), lower.astype(np.int64) - 96, np.where((data > 0xC3) & ~sign, _OTHER, 0))
+    return np.where(after, 27 + (data & 31), out)[(data != 0xC3) & (after | (data & 0xC0 != 0x80))]
 
 
 def character_model(texts: DataFrame, text: str = "text") -> np.ndarray:
@@ -75,6 +82,9 @@ def character_model(texts: DataFrame, text: str = "text") -> np.ndarray:
 def _cells(written: str) -> Iterator[list[tuple[str, float]]]:
     """What each character may stand for, with the log-probability of writing it so."""
     signs = STANDS_FOR
+    for low, high, others in OTHER_SCRIPTS:
+        if any(low <= c <= high for c in written):
+            signs = {c: signs.get(c, "") + others.get(c, "") for c in {*signs, *others}}
     at = 0
     while at < len(written):
         c = written[at]
