@@ -63,6 +63,23 @@ def test_other_scripts_are_kept(model):
         assert word in restore.texts(pa.array([f"you {written} there"]))[0].as_py(), written
 
 
+def test_disguises_in_another_script(spark):
+    rows = [(k, f"\u0442\u044b {'\u0438\u0434\u0438\u043e\u0442' if k % 2 else '\u0434\u0440\u0443\u0433'} \u0438 \u0432\u0441\u0435 {k}", k % 2) for k in range(60)]
+    known = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit(known.select("doc_id", "text"), known.select("doc_id", "toxic"), character_model(known))
+    new = spark.createDataFrame([(1, "\u0442\u044b \u0438\u0434\u04380\u0442"), (2, "\u0442\u044b \u0438 \u0434 \u0438 \u043e \u0442"), (3, "\u0442\u044b \u0434\u0440\u0443\u0433")],
+                                "doc_id long, text string")
+    assert {r.doc_id: r.score >= 0.5 for r in score_texts(new, model).collect()} == {1: True, 2: True, 3: False}
+
+
+def test_signs_anywhere_in_a_word(model):
+    restore = Restorer(model.characters)
+    for written, word in {"idi07": "idiot", "1d107": "idiot", "$7up1d": "stupid", "w 4 s": "was", "wa$": "was", "idiot***": "idiot*"}.items():
+        assert word in restore.texts(pa.array([f"you {written} there"]))[0].as_py().split(), written
+    kept = ["room 101 and 30", "1 0 1 0", "window! garden"]
+    assert [t.strip() for t in restore.texts(pa.array(kept)).to_pylist()] == kept
+
+
 def test_new_texts_are_scored(spark, model):
     pick = random.Random(9)
     rows = [(k, " ".join(pick.choices(WORDS, k=30)) + (f" {pick.choice(DISGUISES[pick.choice(BAD)])} and so on" if k % 2 else ""), "x")

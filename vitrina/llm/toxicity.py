@@ -143,48 +143,46 @@ def restore_word(written: str, model: np.ndarray) -> str:
 
 
 _LETTER = np.zeros(256, np.bool_)
-_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = _LETTER[0xC3:] = _LETTER[0x80:0xC0] = True
-_DISGUISE = np.isin(np.arange(256), [ord(c) for c in STANDS_FOR])
+_LETTER[0x41:0x5B] = _LETTER[0x61:0x7B] = _LETTER[0xC3:] = True
+_DISGUISE = np.isin(np.arange(256), [ord(c) for c in {*STANDS_FOR, *(c for *_, signs in OTHER_SCRIPTS for c in signs)}])
 _GAP = np.isin(np.arange(256), [ord(c) for c in " .-_"])
 _BLANK = np.isin(np.arange(256), [9, 10, 13, 32])
 
 
 def suspicious(data: np.ndarray) -> list[tuple[int, int]]:
     """Byte ranges of words that may be disguised, in order and apart."""
-    if len(data) < 4:
+    inside = np.concatenate([[False], ~_BLANK[data], [False]]).astype(np.int8)
+    change = np.diff(inside)
+    start, stop = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    if not len(start):
         return []
-    letter, disguise, gap = _LETTER[data], _DISGUISE[data], _GAP[data]
-    padded = np.concatenate([[True], _BLANK[data], np.ones(8, np.bool_)])  # padded[i + 1] is about byte i
-    n = len(data)
-    # a sign between letters, or before two letters at the start of a word
-    inner = disguise[1:-1] & letter[2:] & (letter[:-2] | disguise[:-2])
-    first = disguise[:-2] & letter[1:-1] & letter[2:] & padded[:n - 2]
-    drawn = letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
-    hits = np.unique(np.concatenate([np.flatnonzero(inner) + 1, np.flatnonzero(first), np.flatnonzero(drawn)]))
-    blanks = np.flatnonzero(_BLANK[data])
-    k = np.searchsorted(blanks, hits)
-    begin = np.where(k > 0, blanks[np.maximum(k - 1, 0)] + 1, 0) if len(blanks) else np.zeros(len(hits), np.int64)
-    end = np.where(k < len(blanks), blanks[np.minimum(k, len(blanks) - 1)], n) if len(blanks) else np.full(len(hits), n)
-    ranges = set(zip(begin.tolist(), end.tolist()))
-    # single characters with a gap between each: at least four of them
-    if n >= 7:
-        single = (letter | disguise)[:-1] & gap[1:]
-        spaced = single[:-5] & single[2:-3] & single[4:-1] & (letter | disguise)[6:]
-        at, last = np.flatnonzero(spaced), -1
-        for i in at.tolist():
-            if i <= last or (i and not _GAP[data[i - 1]] and not _BLANK[data[i - 1]]):
-                continue
-            j = i
-            while j + 2 < n and gap[j + 1] and (letter[j + 2] or disguise[j + 2]):
-                j += 2
-            if j + 1 < n and (letter[j + 1] or disguise[j + 1]):  # the last one begins a longer word
-                j -= 2
-            if j - i >= 6:
-                ranges.add((i, j + 1))
-                last = j
+    # words that mix letters with signs, or repeat a letter of one or two bytes
+    letters, signs = (np.concatenate([[0], np.cumsum(kind[data])]) for kind in (_LETTER, _DISGUISE))
+    chosen = (letters[stop] > letters[start]) & (signs[stop] > signs[start])
+    for size in (1, 2):
+        same = data[size:] == data[:-size]
+        same = np.concatenate([[0], np.cumsum(same)])
+        at = np.flatnonzero(_LETTER[data[:max(len(data) - 3 * size + 1, 0)]] & (data[:max(len(data) - 3 * size + 1, 0)] >= (0xC3 if size == 2 else 0)))
+        at = at[same[at + 2 * size] - same[at] == 2 * size]
+        chosen[np.searchsorted(start, at, "right") - 1] = True
+    # three or more single characters with a gap between each
+    place = np.flatnonzero(data & 0xC0 != 0x80)
+    c = data[place]
+    part = np.concatenate([[False], _LETTER[c] | _DISGUISE[c] | ((c >= 0x30) & (c <= 0x39)), [False] * 3])
+    single = part[1:-2] & ~part[:-3] & ~part[2:-1]
+    linked = np.zeros(len(c) + 2, np.bool_)  # linked[i + 2]: character i and the next but one
+    if len(c) > 2:
+        linked[2:-2] = single[:len(c) - 2] & _GAP[c[1:-1]] & single[2:len(c)]
+    first, last = np.flatnonzero(linked[2:] & ~linked[:-2]), np.flatnonzero(linked[:-2] & ~linked[2:])
+    long = last - first >= 4
+    begin, end = place[first[long]], np.append(place, len(data))[last[long] + 1]
+    lettered = letters[end] > letters[begin]
+    ranges = sorted([*zip(start[chosen].tolist(), stop[chosen].tolist()), *zip(begin[lettered].tolist(), end[lettered].tolist())])
     out: list[tuple[int, int]] = []
-    for begin_, end_ in sorted(ranges, key=lambda r: (r[0], -r[1])):
-        if not out or begin_ >= out[-1][1]:
+    for begin_, end_ in ranges:
+        if out and begin_ < out[-1][1]:
+            out[-1] = (out[-1][0], max(end_, out[-1][1]))
+        else:
             out.append((begin_, end_))
     return out
 
