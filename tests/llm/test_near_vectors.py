@@ -41,3 +41,19 @@ def test_odd_tables(spark):
 
 def test_passes_grow_slowly():
     assert passes_needed(10, 32, 0.93, 0.999) < passes_needed(10**4, 32, 0.93, 0.999) < passes_needed(10**8, 32, 0.93, 0.999) < 200
+
+
+def test_any_number_of_partitions_gives_the_same_links(spark):
+    pick = np.random.default_rng(4)
+    base = pick.normal(size=(100, 16))
+    x = np.concatenate([base, base + pick.normal(size=base.shape) * 0.08])
+    rows = spark.createDataFrame([(k, v.tolist(), k % 5) for k, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    before, found = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (2, 1000):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            found.append(sorted((r.vec_id, r.class_id, r.n_links) for r in find_near_vectors(rows).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert found[0] == found[1]
+    assert sum(links > 0 for *_, links in found[0]) > 190

@@ -25,8 +25,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.llm.groups import numbered
 from vitrina.llm.words import Words, shingles_of, text_slices, words_of
-from vitrina.session import checkpointed
 
 SEED_WORDS = 3
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -55,19 +55,6 @@ def _blocks(rows: DataFrame, per_block: int) -> Iterator[pa.Table]:
         yield numbered.filter(F.col("_block") == block).drop("_block").toArrow()
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Give rows numbers that are dense enough to cut blocks by; kept, so they don't change."""
-    part = F.spark_partition_id()
-    kept = checkpointed(rows.withColumn("_part", part).withColumn("_id", F.monotonically_increasing_id()), rows.sparkSession)
-    sizes = dict(kept.groupBy("_part").agg(F.count(F.lit(1))).collect())
-    before, total = {}, 0
-    for p in sorted(sizes):
-        before[p], total = total, total + sizes[p]
-    start = F.create_map(*[F.lit(x) for p, n in before.items() for x in (p, n)]) if before else F.lit(None)
-    shift = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
-    return kept.withColumn("_n", (F.element_at(start, F.col("_part")) if before else F.lit(0)) + shift).drop("_part", "_id")
-
-
 def _strays(texts: DataFrame, text: str, listed: DataFrame, per_block: int) -> DataFrame:
     """Of each run that occurs: the texts that hold it with no other run of its item beside it."""
     runs = listed.select("_n", F.size("words").alias("length"),
@@ -181,7 +168,7 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     judged among ``stretch`` neighbouring runs.
     """
     spark = texts.sparkSession
-    listed = _numbered(_runs(items, item, item_text))
+    listed = numbered(_runs(items, item, item_text))
     per_block = max(1, seeds_per_block // 64)
     placed = listed.select("_n", F.posexplode("runs").alias("place", "run"))
     nearby = Window.partitionBy("_n", F.floor(F.col("place") / stretch))
@@ -192,7 +179,7 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     kind, id_kind = items.schema[item].dataType.simpleString(), texts.schema[key].dataType.simpleString()
     schema = f"key {id_kind}, item {kind}, score double, first_word long, n_words long"
     found = None
-    for block in _blocks(_numbered(chosen), per_block):
+    for block in _blocks(numbered(chosen), per_block):
         shared = spark.sparkContext.broadcast(block)
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

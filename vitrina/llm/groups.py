@@ -153,3 +153,16 @@ def name_classes(rows: DataFrame, classes: DataFrame, linked: DataFrame, on: lis
         "id", F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.when(alone, F.col("id")).otherwise(F.col("copy_id")).alias("copy_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
         (alone | F.col("row").eqNullSafe(F.col("keeps"))).alias("kept"), *more)
+
+
+def numbered(rows: DataFrame) -> DataFrame:
+    """Number the rows in their order, from 0, as ``_n``; kept, so the numbers don't change."""
+    part = F.spark_partition_id()
+    kept = checkpointed(rows.withColumn("_part", part).withColumn("_id", F.monotonically_increasing_id()), rows.sparkSession)
+    sizes = dict(kept.groupBy("_part").agg(F.count(F.lit(1))).collect())
+    before, total = {}, 0
+    for p in sorted(sizes):
+        before[p], total = total, total + sizes[p]
+    start = F.create_map(*[F.lit(x) for p, n in before.items() for x in (p, n)]) if before else F.lit(None)
+    shift = F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return kept.withColumn("_n", (F.element_at(start, F.col("_part")) if before else F.lit(0)) + shift).drop("_part", "_id")

@@ -3,8 +3,10 @@
 1. Equal vectors are one class, handled once from here on.
 2. In each pass every vector gets a row of random hash bits (the sides of random planes it lies
    on), vectors are ordered by them, and each is compared with a bounded window of those that
-   follow.  Passes use different planes; their number follows from the table's size, so that a
-   pair just at the threshold meets in some window with the target probability.
+   follow.  The order is cut into blocks that also hold the last window of the block before, so
+   links don't depend on how tasks share the rows.  Passes use different planes; their number
+   follows from the table's size, so that a pair just at the threshold meets in some window with
+   the target probability.
 3. Links of all passes are united into groups.  Inside a group every pair is compared once more
    in double precision, block by block, so dense groups lose no link to the windows.  Only
    counts and one link per vector leave a task.
@@ -24,10 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrina.llm.groups import block_pairs, by_block, connected_components, name_classes, reachable, roots, whole_groups
+from vitrina.llm.groups import block_pairs, by_block, connected_components, name_classes, numbered, reachable, roots, whole_groups
 from vitrina.session import checkpointed
 
 BITS = 62
+_BLOCK = 4096  # places of the order that are compared together
 
 
 def passes_needed(largest: int, window: int, similarity: float, recall: float) -> int:
@@ -53,25 +56,24 @@ def _windows(classes: DataFrame, passes: int, window: int, similarity: float) ->
             for length in np.unique(size):
                 rows = batch.filter(pa.array(size == length))
                 x = _matrix(rows.column("vector"))
-                unit = pa.ListArray.from_arrays(pa.array(np.arange(len(x) + 1, dtype=np.int32) * int(length)), pa.array(x.astype(np.float32).reshape(-1)))
                 for k in range(passes):
                     planes = np.random.default_rng([k, int(length)]).normal(size=(int(length), BITS))
                     key = ((x @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1])).astype(np.int64)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(x), k, np.int32)), rows.column("group"), pa.array(key), rows.column("node"), unit],
-                        names=["pass", "group", "key", "node", "unit"])
+                        [pa.array(np.full(len(x), k, np.int32)), rows.column("group"), pa.array(key), rows.column("node")],
+                        names=["pass", "group", "key", "node"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
         for batch in batches:
             table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            turn, group, node = (table.column(c).to_numpy() for c in ("pass", "group", "node"))
-            unit = table.column("unit").to_numpy()
+            block, turn, group, node = (table.column(c).to_numpy() for c in ("block", "pass", "group", "node"))
+            vector = table.column("vector")
             links = []
             # Vectors of one length lie together, as the length is part of the group.
-            edges = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]) | (turn[1:] != turn[:-1])) + 1, [len(node)]])
+            edges = np.concatenate([[0], np.flatnonzero((group[1:] != group[:-1]) | (turn[1:] != turn[:-1]) | (block[1:] != block[:-1])) + 1, [len(node)]])
             for i, j in zip(edges[:-1].tolist(), edges[1:].tolist()):
-                x = np.stack(unit[i:j]) if j - i > 1 else []
+                x = _matrix(vector.slice(i, j - i)).astype(np.float32) if j - i > 1 else []
                 for step in range(1, min(window, j - i - 1) + 1):
                     close = np.flatnonzero(np.einsum("ij,ij->i", x[:-step], x[step:]) >= similarity - 1e-4)
                     links.append(np.stack([i + close, i + close + step]))
@@ -82,10 +84,15 @@ def _windows(classes: DataFrame, passes: int, window: int, similarity: float) ->
             held = table.slice(max(0, len(node) - window)).to_batches()[0] if len(node) else None
 
     order = ["pass", "group", "key", "node"]
-    projected = (classes.select("node", "group", "size", "vector")
-                 .mapInArrow(project, "pass int, group long, key long, node long, unit array<float>"))
+    projected = classes.select("group", "node", "size", "vector").mapInArrow(project, "pass int, group long, key long, node long")
     parts = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return projected.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInArrow(compare, "a long, b long")
+    placed = numbered(projected.repartitionByRange(parts, *order).sortWithinPartitions(*order))
+    size = max(_BLOCK, window)
+    blocks = F.array_distinct(F.array(F.floor(F.col("_n") / size), F.floor((F.col("_n") + window) / size)))  # the next one needs the last ``window``
+    return (placed.select("pass", "group", "node", "_n", F.explode(blocks).alias("block"))
+            .join(classes.select("node", "vector"), "node")
+            .repartition("block").sortWithinPartitions("block", "_n")
+            .select("block", "pass", "group", "node", "vector").mapInArrow(compare, "a long, b long"))
 
 
 def _verify(members: DataFrame, similarity: float) -> DataFrame:
