@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import bpe, chat, decontamination, licenses, near_copies, near_vectors, quality, sharding, toxicity, warc
-from vitrina.session import new_run_dir
+from vitrina.llm import (alignment, bpe, chat, decontamination, importance, licenses, near_copies, near_vectors, quality,
+                         rank_bpe, sharding, toxicity, warc)
+from vitrina.session import checkpointed, new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -123,3 +124,42 @@ def near_vectors_of_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings of one label that are nearly the same."""
     return near_vectors.find_near_vectors(_table(spark, data_dir, "embeddings")).select(
         "vec_id", "n_links", F.col("class_id").alias("component_id"), (F.col("vec_id") == F.col("class_id")).alias("kept"))
+
+
+def target_like_documents(spark: SparkSession, data_dir: str, percent: int = 10, seed: int = 2024) -> DataFrame:
+    """Draw the documents whose words are most like those of the benchmark."""
+    documents, target = _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    runs = {"shortest": 1, "longest": 1}
+    gains = importance.bucket_gains(importance.count_buckets(documents, **runs), importance.count_buckets(target, **runs))
+    weighed = importance.weigh_texts(documents, gains, keep=["doc_id"], **runs)
+    return importance.draw_texts(weighed, "doc_id", percent, seed, fewest_words=20).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def rank_token_digests(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Token counts of whole documents by a vocabulary for many languages, with digests of the
+    packed ids and of the bytes they decode to."""
+    path = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = rank_bpe.encode_by_ranks(_table(spark, data_dir, "documents"), rank_bpe.read_ranks(path), keep=["doc_id"],
+                                       add=("packed", "decoded"))
+    return encoded.select("doc_id", (F.octet_length("packed") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("packed", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level vocabulary's tokens of whole documents line up with another's pieces, and
+    how well the corpus supports each link between them."""
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        pieces = file.read()  # the size of a vocabulary
+    aligned = alignment.align_texts(_table(spark, data_dir, "documents"),
+                                    bpe.read_tokenizer(os.path.join(folder, "byte_bpe_50k.json")), pieces, keep=["doc_id"])
+    path = new_run_dir(spark, "alignment")
+    (aligned.withColumn("_row", F.monotonically_increasing_id())
+     .withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)))
+     .drop("groups").write.parquet(path))
+    aligned = spark.read.parquet(path)
+    support = alignment.link_support(aligned, checkpointed(alignment.link_counts(aligned), spark), "_row")
+    return aligned.join(support, "_row", "left").select(
+        "doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", F.coalesce("n_best", F.lit(0)).alias("n_best"),
+        F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256")
