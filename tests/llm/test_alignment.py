@@ -8,6 +8,7 @@ import random
 from collections import Counter
 from itertools import accumulate
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -62,9 +63,9 @@ def models(plain):
 
 def test_tokens_that_share_a_character_end_by_their_bytes():
     # One ASCII character, three tokens of one character of four bytes, one ASCII character.
-    assert token_ends([0, 1, 1, 1, 5], [1, 5, 5, 5, 6], [1, 2, 1, 1, 1]) == [1, 3, 4, 5, 6]
+    assert token_ends(np.array([1, 5, 5, 5, 6]), np.array([1, 2, 1, 1, 1])).tolist() == [1, 3, 4, 5, 6]
     # Bytes spelled one by one: all but the last have empty spans.
-    assert token_ends([0, 3, 3, 3], [3, 3, 3, 6], [3, 1, 1, 1]) == [3, 4, 5, 6]
+    assert token_ends(np.array([3, 3, 3, 6]), np.array([3, 1, 1, 1])).tolist() == [3, 4, 5, 6]
 
 
 def test_alignments_match_the_plain_version(spark, plain, models):

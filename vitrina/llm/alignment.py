@@ -22,33 +22,44 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.llm.bpe import byte_of_symbol
-from vitrina.llm.ranges import Remembered, distinct, gather
 from vitrina.llm.rank_bpe import LEAD, character_classes
+from vitrina.llm.ranges import distinct, gather
 from vitrina.llm.words import text_bytes, text_slices
 
 _BLANK = "\N{LOWER ONE EIGHTH BLOCK}"  # what pieces write for a blank
-_GUARD = "a"  # put before a word, so that the model's own leading blank isn't part of it
+_GUARD = "a"  # put before a string, so that the model's own leading blank isn't part of it
+_STRING = 1 << 14  # bytes of words that are encoded together
 
 
-def token_ends(begins: list[int], ends: list[int], lengths: list[int]) -> list[int]:
-    """The byte after each token: its span's end or, where the next token begins before that,
-    as many bytes on as the token has."""
-    out, at = [], 0
-    for end, following, length in zip(ends, [*begins[1:], ends[-1] if ends else 0], lengths):
-        at = end if following >= end > at else at + length
-        out.append(at)
-    return out
+class Spellings:
+    """Short texts by number, such as the bytes of each token."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.length = np.array([len(t) for t in tokens])
+        self.start = np.cumsum(self.length) - self.length
+        self.data = np.frombuffer(b"".join(tokens), np.uint8)
+
+
+def token_ends(end: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """The byte after each token, from where its span ends and how many bytes it has.
+
+    Tokens that share a character have the same end or none of their own; they end as many
+    bytes after the last certain end as they have.
+    """
+    certain = (np.diff(end, prepend=0) > 0) & (np.diff(end, append=end[-1:] + 1) > 0)
+    anchor = np.maximum.accumulate(np.where(certain, np.arange(len(end)), -1))
+    spelled = np.cumsum(length)
+    return np.where(anchor < 0, spelled, end[anchor] + spelled - spelled[anchor])
 
 
 class WordAligner:
@@ -63,66 +74,95 @@ class WordAligner:
         self.first.no_padding()
         self.first.encode_special_tokens = True
         symbols = byte_of_symbol()
-        self.first_bytes = {i: bytes(symbols[c] for c in token) for token, i in json.loads(first)["model"]["vocab"].items()}
+        tokens = {i: bytes(symbols[c] for c in token) for token, i in json.loads(first)["model"]["vocab"].items()}
+        self.first_spelled = Spellings([tokens.get(i, b"") for i in range(max(tokens) + 1)])
         self.second = SentencePieceProcessor(model_proto=second)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.vocab_size())]
-        self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(_BLANK, " ").encode()
-                             for i, piece in enumerate(pieces)]
+        self.second_spelled = Spellings([
+            bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace(_BLANK, " ").encode()
+            for i, piece in enumerate(pieces)])
+        self.decimals = Spellings([b",%d" % i for i in range(max(len(tokens), len(pieces)) + 1)])
         # Blanks may only open a piece, or texts can't be cut before them.
         self.by_word = not any(_BLANK in piece.lstrip(_BLANK) for piece in pieces)
-        self.known = Remembered()
-
-    def _spelled_by_first(self, words: list[str]) -> Iterator[tuple[list[int], list[int], bytes]]:
-        for word, found in zip(words, self.first.encode_batch(words, add_special_tokens=False)):
-            ids, spans = found.ids, found.offsets
-            tokens = [self.first_bytes[i] for i in ids]
-            place = range(len(word) + 1) if word.isascii() else list(accumulate((len(c.encode()) for c in word), initial=0))
-            yield ids, token_ends([place[i] for i, _ in spans], [place[j] for _, j in spans], list(map(len, tokens))), b"".join(tokens)
-
-    def _spelled_by_second(self, words: list[str]) -> Iterator[tuple[list[int], list[int], bytes]]:
-        for found in self.second.encode([_GUARD + word for word in words], return_type="proto", num_threads=1):
-            spans = [(p.id, p.begin - 1, p.end - 1) for p in found.pieces if p.end > 1]
-            tokens = [self.second_bytes[i] for i, _, _ in spans]
-            yield ([i for i, _, _ in spans],
-                   token_ends([i for _, i, _ in spans], [j for _, _, j in spans], list(map(len, tokens))), b"".join(tokens))
-
-    def align(self, words: list[bytes]) -> list[tuple[int, int, str, list[int]]]:
-        """For each word the number of tokens of either kind, its groups and its links.
-
-        Groups read ``1,2|3;4|5,6``: ids of the first tokenizer, then of the second.  A link
-        holds the first id in its upper half and the second in its lower.  A word that either
-        tokenizer spells differently has no tokens of the first.
-        """
-        out = [self.known.get(word) for word in words]
-        new = [k for k, found in enumerate(out) if found is None]
-        for start in range(0, len(new), 2_000):
-            some = new[start:start + 2_000]
-            texts = [words[k].decode() for k in some]
-            for k, (a, a_ends, a_bytes), (b, b_ends, b_bytes) in zip(
-                    some, self._spelled_by_first(texts), self._spelled_by_second(texts)):
-                if a_bytes == b_bytes == words[k]:
-                    common, groups, links, i, j = set(a_ends).intersection(b_ends), [], [], 0, 0
-                    for cut in sorted(common):
-                        m, n = a_ends.index(cut, i) + 1, b_ends.index(cut, j) + 1
-                        groups.append(f"{','.join(map(str, a[i:m]))}|{','.join(map(str, b[j:n]))}")
-                        links.append(a[m - 1] << 32 | b[n - 1])
-                        i, j = m, n
-                    found = len(a), len(b), ";".join(groups), links
-                else:
-                    found = 0, 0, "", []
-                self.known.put(words[k], found, 100 + len(found[2]) + 40 * len(found[3]))
-                out[k] = found
-        return out
 
     def words(self, data: np.ndarray, at: np.ndarray) -> np.ndarray:
         """The byte offsets at which words begin, with the end of the data last."""
         if not self.by_word:
             return np.unique(at)
-        begins = np.flatnonzero((data & 0xC0) != 0x80)
-        space = character_classes()[np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)] == LEAD
-        inner = np.flatnonzero(~space[:-1] & (data[begins[1:]] == 0x20)) + 1
+        begins, space = _characters(data)
+        inner = np.flatnonzero(~space[:-1] & (data[begins[1:-1]] == 0x20)) + 1
         return np.union1d(begins[inner], at)
 
+    def _encoded(self, data: np.ndarray, at: np.ndarray) -> tuple[tuple[np.ndarray, ...], tuple[np.ndarray, ...]]:
+        """The ids of both tokenizers' tokens of all words, and the byte after each as its span says."""
+        begins, space = _characters(data)
+        # A word that ends in white space would run into the next one; it ends its string.
+        open_ended = space[np.searchsorted(begins, at[1:]) - 1]
+        cuts = at[np.flatnonzero(open_ended | (np.diff(at[1:] // _STRING, append=-1) != 0) | (not self.by_word)) + 1]
+        starts = np.concatenate([[0], cuts[:-1]])
+        raw = data.tobytes()
+        strings = [raw[i:j].decode() for i, j in zip(starts.tolist(), cuts.tolist())]
+
+        found = self.first.encode_batch(strings, add_special_tokens=False)
+        first = np.array([i for f in found for i in f.ids], np.int64), begins[np.array(
+            [end + start for f, start in zip(found, np.searchsorted(begins, starts).tolist()) for _, end in f.offsets], np.int64)]
+        found = self.second.encode([_GUARD + s for s in strings], return_type="proto", num_threads=1)
+        pieces = np.array([x for f, start in zip(found, (starts - 1).tolist()) for p in f.pieces if (end := p.end) > 1
+                           for x in (p.id, end + start)], np.int64)
+        return first, (pieces[::2], pieces[1::2])
+
+    def align(self, data: np.ndarray, at: np.ndarray) -> AlignedWords:
+        """Align the words that begin ``at`` these offsets of ``data`` (the end last)."""
+        failed = np.zeros(len(at) - 1, np.bool_)
+        ids, ends, sizes = [], [], []
+        for spelled, (id, end) in zip((self.first_spelled, self.second_spelled), self._encoded(data, at)):
+            length = spelled.length[id]
+            end = token_ends(end, length)
+            # Tokens must follow each other and have the bytes that the text has there.
+            wrong = np.diff(end, prepend=0) != length
+            own, edges = gather(spelled.data, spelled.start[id], length)
+            differs = np.concatenate([[0], np.cumsum(own != gather(data, np.clip(end - length, 0, len(data) - length), length)[0])])
+            wrong |= np.diff(differs[edges]) > 0
+            word = np.clip(np.searchsorted(at, end - 1, "right") - 1, 0, len(failed) - 1)
+            failed[word[wrong]] = True
+            ids.append(id)
+            ends.append(end)
+            sizes.append(np.bincount(word, minlength=len(failed)))
+        cuts = np.intersect1d(*ends)
+        links = [id[np.searchsorted(end, cuts)] for id, end in zip(ids, ends)]
+        # Groups in order, in each the first tokenizer's tokens before the second's.
+        part = np.concatenate([np.searchsorted(cuts, end) * 2 + kind for kind, end in enumerate(ends)])
+        order = np.argsort(part, kind="stable")
+        part, id = part[order], np.concatenate(ids)[order]
+        text, edges = gather(self.decimals.data, self.decimals.start[id], self.decimals.length[id])
+        opens = np.diff(part, prepend=-1) != 0
+        text[edges[:-1][opens]] = np.where(part[opens] % 2, ord("|"), ord(";"))
+        last = np.searchsorted(cuts, at, "right")  # groups before each word
+        return AlignedWords(failed, sizes[0], sizes[1], text, edges[np.searchsorted(part, last * 2)],
+                            links[0] << 32 | links[1], last)
+
+
+@dataclass
+class AlignedWords:
+    """Alignments of many words.  Text and links are those of all words in order, with where each
+    word's begin (the end last)."""
+
+    failed: np.ndarray  # whether a tokenizer spells the word differently; the rest is then undefined
+    n_a: np.ndarray
+    n_b: np.ndarray
+    text: np.ndarray  # groups as ;1,2|3;4|5,6 (ids of the first tokenizer, then of the second)
+    text_at: np.ndarray
+    links: np.ndarray  # the first id in the upper half, the second in the lower
+    links_at: np.ndarray
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each character begins (the end last), and whether it is white space or counts as a
+    blank to the pieces."""
+    begins = np.flatnonzero((data & 0xC0) != 0x80)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return np.append(begins, len(data)), (character_classes()[points] == LEAD) | (points == ord(_BLANK))
+
 
 @lru_cache(1)
 def _aligner(first: str, second: bytes) -> WordAligner:
@@ -138,7 +178,7 @@ _ADDED = [T.StructField("n_a", T.LongType(), False), T.StructField("n_b", T.Long
 
 def align_texts(texts: DataFrame, first: str, second: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (all, if not given) with ``n_a`` and ``n_b``, the numbers of tokens;
-    ``groups``, written as :meth:`WordAligner.align` says; ``n_links``, the number of groups, as
+    ``groups``, written as ``1,2|3;4|5,6`` (ids of the first tokenizer, then of the second); ``n_links``, the number of groups, as
     each ends in one link; and ``links``, the different pairs of ids with their ``times``.
 
     Both tokenizers see a blank before the text.  Columns of these names are replaced.
@@ -147,38 +187,44 @@ def align_texts(texts: DataFrame, first: str, second: bytes, text: str = "text",
     kept = [f for f in texts.schema.fields if f.name not in {a.name for a in _ADDED} and (keep is None or f.name in keep)]
     schema = T.StructType([*kept, *_ADDED])
 
+    links_type = pa.struct([pa.field(f.name, pa.int32(), False) for f in _LINK])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in text_slices(batches, "_aligned"):
+        for batch in text_slices(batches, "_aligned", most=3 << 20):
             rows = batch.num_rows
             data, at = text_bytes(batch.column("_aligned"))
-            if len(data):
-                cuts = aligner.words(data, at)
-                different, number = distinct(data, cuts)
-                row = np.searchsorted(at, cuts[:-1], "right") - 1
-                found = aligner.align(different.to_pylist())
-            else:
-                number, row, found = np.zeros(0, np.int64), np.zeros(0, np.int64), []
-            n_a, n_b = (np.array([f[k] for f in found], np.int64)[number] for k in (0, 1))
+            if not len(data):
+                none = pa.array(np.zeros(rows, np.int64))
+                yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), none, none, none, pa.array([""] * rows),
+                                                  pa.array([[]] * rows, pa.list_(links_type))], names=schema.names)
+                continue
+            cuts = aligner.words(data, at)
+            different, number = distinct(data, cuts)
+            _, offsets, values = different.buffers()
+            found = aligner.align(np.frombuffer(values, np.uint8), np.frombuffer(offsets, np.int64)[:len(different) + 1])
+            row = np.searchsorted(at, cuts[:-1], "right") - 1
             # One word that isn't spelled back leaves its whole text without tokens.
-            failed = np.bincount(row[n_a == 0], minlength=rows) > 0
-            good = ~failed[row]
-            number, row, n_a, n_b = number[good], row[good], n_a[good], n_b[good]
+            good = np.bincount(row[found.failed[number]], minlength=rows)[row] == 0
+            number, row = number[good], row[good]
             edges = np.searchsorted(row, np.arange(rows + 1))
-            groups = pc.binary_join(pa.ListArray.from_arrays(
-                pa.array(edges, pa.int32()), pa.array([f[2] for f in found], pa.string()).take(pa.array(number))), ";")
-            size = np.array([len(f[3]) for f in found], np.int64)
-            pairs, code = np.unique(np.array([p for f in found for p in f[3]], np.int64), return_inverse=True)
-            codes, _ = gather(code, (np.cumsum(size) - size)[number], size[number])
-            in_row, times = np.unique(np.repeat(row, size[number]) * max(len(pairs), 1) + codes, return_counts=True)
+            text, text_at = gather(found.text, found.text_at[number], np.diff(found.text_at)[number])
+            # Every text's groups but the first begin with a semicolon.
+            filled = np.diff(edges) > 0
+            groups = pa.StringArray.from_buffers(
+                rows, pa.py_buffer((text_at[edges] - np.append(0, np.cumsum(filled))).astype(np.int32)),
+                pa.py_buffer(np.delete(text, text_at[edges[:-1][filled]])))
+            size = np.diff(found.links_at)[number]
+            pairs, code = np.unique(found.links, return_inverse=True)
+            codes, _ = gather(code, found.links_at[number], size)
+            in_row, times = np.unique(np.repeat(row, size) * max(len(pairs), 1) + codes, return_counts=True)
             pair = pairs[in_row % max(len(pairs), 1)]
             links = pa.StructArray.from_arrays(
-                [pa.array(x, pa.int32()) for x in (pair >> 32, pair & 0xFFFFFFFF, times)], fields=[
-                    pa.field(name, pa.int32(), False) for name in ("a", "b", "times")])
+                [pa.array(x, pa.int32()) for x in (pair >> 32, pair & 0xFFFFFFFF, times)], fields=list(links_type))
             ends = np.searchsorted(in_row, np.arange(rows + 1) * max(len(pairs), 1))
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept),
-                 *(pa.array(np.bincount(row, x, rows).astype(np.int64)) for x in (n_a, n_b, size[number])),
+                 *(pa.array(np.bincount(row, x, rows).astype(np.int64)) for x in (found.n_a[number], found.n_b[number], size)),
                  groups, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), links)], names=schema.names)
 
     led = F.when(F.col(text) != "", F.concat(F.lit(" "), F.col(text)))
