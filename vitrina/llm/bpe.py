@@ -2,8 +2,8 @@
 
 A byte pair that occurs inside no token of the vocabulary can never be merged, so a text may
 be cut there: the pieces are encoded on their own and their ids concatenated.  Pieces are
-short and repeat (mostly a blank and a word), so each worker encodes a piece once and looks
-it up afterwards, and a text of any length is encoded in linear time.
+short and repeat (mostly a blank and a word), so each different piece of a batch is encoded
+once, and a text of any length is encoded in linear time.
 
 The tokenizer also splits texts by a pattern before merging.  Of the forced boundaries, only
 those are used at which the pattern's choices on either side don't depend on the other:
@@ -25,8 +25,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from vitrina.llm.ranges import distinct, gather
 from vitrina.llm.words import text_bytes, text_slices
 
+_STRING = 1 << 14  # bytes of pieces that are encoded together
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _LETTER = np.isin(np.arange(256), [*range(0x41, 0x5B), *range(0x61, 0x7B)])
 _PUNCTUATION = np.isin(np.arange(256), [b for b in range(0x21, 0x7F) if not chr(b).isalnum()])
@@ -43,7 +45,7 @@ def byte_of_symbol() -> dict[str, int]:
 class ForcedBoundaryEncoder:
     """Encodes and decodes with the tokenizer described by ``spec``, the text of its JSON file."""
 
-    def __init__(self, spec: str, remembered: int = 150_000):
+    def __init__(self, spec: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
@@ -54,9 +56,8 @@ class ForcedBoundaryEncoder:
         tokens = {i: bytes(symbols[c] for c in t) for t, i in described["model"]["vocab"].items()}
         tokens |= {t["id"]: t["content"].encode() for t in described["added_tokens"]}
         self.bytes_of = [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+        self.length = np.array(list(map(len, self.bytes_of)))
         self.cut = self._boundaries(self.bytes_of)
-        self.remembered = remembered
-        self.known: dict[bytes, bytes] = {}
 
     @staticmethod
     def _boundaries(tokens: list[bytes]) -> np.ndarray:
@@ -71,33 +72,32 @@ class ForcedBoundaryEncoder:
         certain = _SPACE[None, :] | (_LETTER[:, None] & _PUNCTUATION[None, :])
         return certain.reshape(-1) & ~occurs
 
-    def fragments(self, data: np.ndarray, at: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """All pieces of a batch of texts, and the number of each text's first piece."""
-        pair = data[:-1].astype(np.uint16) * np.uint16(256) + data[1:]
-        cuts = np.flatnonzero(self.cut[pair]) + 1
-        edges = np.unique(np.concatenate([cuts, at]))
+    def _encoded(self, data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces that begin ``at`` these offsets, and where each piece's begin.
+
+        Pieces that a forced boundary parts share a string, as the tokenizer is slow on short ones.
+        """
+        inner = at[1:-1]
+        forced = self.cut[data[inner - 1].astype(np.uint16) * np.uint16(256) + data[inner]]
+        breaks = inner[~forced | (np.diff(inner // _STRING, prepend=0) > 0)].tolist()
         raw = data.tobytes()
-        places = edges.tolist()
-        return [raw[i:j] for i, j in zip(places, places[1:])], np.searchsorted(edges, at)
+        found = self.tokenizer.encode_batch_fast(
+            [raw[i:j].decode() for i, j in zip([0, *breaks], [*breaks, len(raw)])], add_special_tokens=False)
+        ids = np.array([i for f in found for i in f.ids], np.int32)
+        return ids, np.searchsorted(np.cumsum(self.length[ids]), at, "right")
 
     def encode(self, column: pa.Array) -> list[np.ndarray]:
         """The ids of each text."""
         data, at = text_bytes(column)
         if not len(data):
             return [np.zeros(0, np.int32)] * len(column)
-        pieces, first = self.fragments(data, at)
-        known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        if len(known) + len(new) > self.remembered:
-            known.clear()
-            new = list(set(pieces))
-        for k in range(0, len(new), 10_000):
-            some = new[k:k + 10_000]
-            for piece, found in zip(some, self.tokenizer.encode_batch_fast(
-                    [p.decode() for p in some], add_special_tokens=False)):
-                known[piece] = np.array(found.ids, np.int32).tobytes()
-        return [np.frombuffer(b"".join(map(known.__getitem__, pieces[i:j])), np.int32)
-                for i, j in zip(first[:-1].tolist(), first[1:].tolist())]
+        pair = data[:-1].astype(np.uint16) * np.uint16(256) + data[1:]
+        edges = np.union1d(np.flatnonzero(self.cut[pair]) + 1, at)
+        pieces, number = distinct(data, edges)
+        _, offsets, values = pieces.buffers()
+        ids, first = self._encoded(np.frombuffer(values, np.uint8), np.frombuffer(offsets, np.int64)[:len(pieces) + 1])
+        ids, begins = gather(ids, first[number], np.diff(first)[number])
+        return np.split(ids, begins[np.searchsorted(edges, at[1:-1])])
 
     def decode(self, ids: np.ndarray) -> str:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
