@@ -46,6 +46,7 @@ CASES = [
     (moderation.account_deactivation, moderation.ACCOUNT_DEACTIVATION_SQL),
     (research.development_review_dossier, research.DEVELOPMENT_REVIEW_DOSSIER_SQL),
     (research.product_review_keywords, research.PRODUCT_REVIEW_KEYWORDS_SQL),
+    (research.best_value_monoblocks, research.BEST_VALUE_MONOBLOCKS_SQL),
     (moderation.flagged_user_reviews, moderation.FLAGGED_USER_REVIEWS_SQL),
     (moderation.bot_review_share, moderation.BOT_REVIEW_SHARE_SQL),
     (moderation.bot_purge, moderation.BOT_PURGE_SQL),

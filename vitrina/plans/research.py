@@ -4,6 +4,8 @@
   its predecessor as they read when the product was registered.
 * :func:`product_review_keywords` names the words that set a product's reviews
   apart from all others.
+* :func:`best_value_monoblocks` lists the all-in-ones that no other beats on
+  price, processor and graphics at once.
 """
 
 from __future__ import annotations
@@ -12,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import history
+from vitrina.operators.front import undominated
 from vitrina.operators.sequence import top_per_group, with_earlier
 from vitrina.session import checkpointed, new_run_dir
 from vitrina.sources.store import write_table
-from vitrina.sources.tables import read_table
+from vitrina.sources.tables import read_table, read_tables
 
 
 def predecessors(products: DataFrame, models: DataFrame) -> DataFrame:
@@ -121,3 +124,33 @@ s AS (SELECT product_id, word, count(*) AS review_count,
 SELECT product_id, CAST(rank AS INTEGER) AS rank, word, review_count, score FROM (
   SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY score DESC, word) AS rank FROM s) WHERE rank <= 10
 """
+
+
+def best_value_monoblocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-in-ones that no other beats: none is as cheap with scores as high and better in one of these.
+
+    A machine is offered at each different price above 0 of its product.  Offers without a price
+    or a score don't take part; those equal in all three measures don't beat each other.
+    """
+    machines, products, cpus, gpus = read_tables(spark, data_dir, "monoblocks", "products", "cpus", "gpus")
+    prices = products.filter("price_rub > 0").select(F.col("id").alias("product_id"), "price_rub").distinct()
+    measures = ["price_rub", "cpubenchmark_pts", "furmark_fps"]
+    offers = (machines.join(prices, "product_id")
+              # The component catalogues hold a few hundred rows and don't grow.
+              .join(F.broadcast(cpus.select(F.col("id").alias("cpu_id"), "cpubenchmark_pts")), "cpu_id")
+              .join(F.broadcast(gpus.select(F.col("id").alias("gpu_id"), "furmark_fps")), "gpu_id"))
+    best = undominated(offers, low=measures[:1], high=measures[1:])
+    return offers.join(best, measures, "left_semi").select("product_id", "model_line", "model", *measures)
+
+
+BEST_VALUE_MONOBLOCKS_SQL = """
+WITH o AS (
+  SELECT m.product_id, m.model_line, m.model, p.price_rub, c.cpubenchmark_pts, g.furmark_fps
+  FROM monoblocks m JOIN (SELECT DISTINCT id, price_rub FROM products WHERE price_rub > 0) p ON p.id = m.product_id
+  JOIN cpus c ON c.id = m.cpu_id AND c.cpubenchmark_pts IS NOT NULL
+  JOIN gpus g ON g.id = m.gpu_id AND g.furmark_fps IS NOT NULL)
+SELECT * FROM o WHERE NOT EXISTS (
+  SELECT 1 FROM o b
+  WHERE b.price_rub <= o.price_rub AND b.cpubenchmark_pts >= o.cpubenchmark_pts AND b.furmark_fps >= o.furmark_fps
+    AND (b.price_rub < o.price_rub OR b.cpubenchmark_pts > o.cpubenchmark_pts OR b.furmark_fps > o.furmark_fps))
+"""

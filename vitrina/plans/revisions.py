@@ -8,13 +8,16 @@ given moment", and describe how reviews get edited.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.functions.columns import parse_ts_param, ts_literal
 from vitrina.operators import history
-from vitrina.operators.sequence import with_next
+from vitrina.operators.sequence import with_earlier, with_next
+from vitrina.operators.wording import changes, pieces
 from vitrina.session import new_run_dir
 from vitrina.sources.store import write_table
 from vitrina.sources.tables import read_table
@@ -256,3 +259,34 @@ def review_edit_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         # Equal texts (repeated autosaves) skip the character comparison.
         F.when(a == b, F.lit(0)).otherwise(F.greatest(F.length(a), F.length(b)) - shared)
         .cast("long").alias("changed_span"))
+
+
+_CHANGES = pa.schema([
+    ("review_id", pa.int64()), ("revision_id", pa.int64()), ("removed_words", pa.int64()), ("added_words", pa.int64()),
+    ("changes", pa.list_(pa.struct([("position", pa.int32()), ("removed", pa.list_(pa.string())),
+                                    ("added", pa.list_(pa.string()))])))])
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for row in batch.to_pylist():
+            edit = changes(pieces(row["before"]), pieces(row["content"]))
+            rows.append({"review_id": row["review_id"], "revision_id": row["id"], "changes": edit,
+                         "removed_words": sum(len(c["removed"]) for c in edit),
+                         "added_words": sum(len(c["added"]) for c in edit)})
+        yield pa.RecordBatch.from_pylist(rows, _CHANGES)
+
+
+def review_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each version of a review removed from and added to the one before.
+
+    A review's first version is compared with an empty text.  Applying a review's changes in
+    order rebuilds each of its versions exactly.
+    """
+    revs = (read_table(spark, data_dir, "review_revs").filter(F.col("modified_at").isNotNull()).dropDuplicates(["id"])
+            .withColumn("_text", F.struct("content")))  # never null, so a null text isn't skipped
+    pairs = (with_earlier(revs, ["review_id"], ["modified_at", "id"], "_text", "_before")
+             .select("review_id", "id", "content", F.col("_before.content").alias("before")))
+    return pairs.mapInArrow(_compare, "review_id bigint, revision_id bigint, removed_words bigint, added_words bigint, "
+                            "changes array<struct<position:int,removed:array<string>,added:array<string>>>")
