@@ -38,6 +38,7 @@ CASES = [
     (audits.shared_panel_check, audits.SHARED_PANEL_CHECK_SQL),
     (audits.ambiguous_component_names, audits.AMBIGUOUS_COMPONENT_NAMES_SQL),
     (audits.shared_email_accounts, audits.SHARED_EMAIL_ACCOUNTS_SQL),
+    (audits.duplicate_accounts, audits.DUPLICATE_ACCOUNTS_SQL),
     (audits.resent_product_conflicts, audits.RESENT_PRODUCT_CONFLICTS_SQL),
     (accounts.login_verification, accounts.LOGIN_VERIFICATION_SQL),
     (accounts.login_failures_by_email, accounts.LOGIN_FAILURES_BY_EMAIL_SQL),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import checks
+from vitrina.operators.similar import close_pairs
 from vitrina.schema import CATALOGUE
 from vitrina.session import new_run_dir
 from vitrina.sources.store import write_table
@@ -189,6 +190,37 @@ FROM users GROUP BY 1 HAVING count(DISTINCT id) > 1
 """
 
 
+def duplicate_accounts(spark: SparkSession, data_dir: str, max_percent: int = 30) -> DataFrame:
+    """Pairs of accounts that probably belong to one person: names and mailboxes differ by at most
+    ``max_percent`` percent of their characters.
+
+    The mailbox is the e-mail before its last @ without digits, so another provider or another
+    number at the end of the address makes no difference.  Accounts without one are in no pair.
+    """
+    def trimmed(column: str):
+        return F.regexp_replace(F.col(column), r"(?U)^\s+|\s+$", "")
+
+    mailbox = F.regexp_replace(F.regexp_replace(normalised_email(), r"(?s)@[^@]*$", ""), "[0-9]", "")
+    accounts = (read_table(spark, data_dir, "users")
+                .select("id", F.lower(F.concat_ws(" ", trimmed("first_name"), trimmed("last_name"))).alias("name"),
+                        mailbox.alias("mailbox")).filter("mailbox != ''"))
+    return close_pairs(accounts, "id", "mailbox", "name", max_percent).select(
+        F.col("a").alias("user_id_a"), F.col("b").alias("user_id_b"), F.col("second_distance").alias("name_distance"),
+        F.col("first_distance").alias("mailbox_distance"))
+
+
+DUPLICATE_ACCOUNTS_SQL = r"""
+WITH u AS (
+  SELECT id, lower(regexp_replace(first_name, '^\s+|\s+$', '', 'g') || ' ' || regexp_replace(last_name, '^\s+|\s+$', '', 'g')) AS name,
+         regexp_replace(regexp_replace(lower(trim(email)), '@[^@]*$', ''), '[0-9]', '', 'g') AS mailbox FROM users)
+SELECT a.id AS user_id_a, b.id AS user_id_b, levenshtein(a.name, b.name) AS name_distance,
+       levenshtein(a.mailbox, b.mailbox) AS mailbox_distance
+FROM u a JOIN u b ON a.id < b.id AND a.mailbox <> '' AND b.mailbox <> ''
+WHERE levenshtein(a.name, b.name) * 100 <= 30 * greatest(length(a.name), length(b.name))
+  AND levenshtein(a.mailbox, b.mailbox) * 100 <= 30 * greatest(length(a.mailbox), length(b.mailbox))
+"""
+
+
 def resent_product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sent more than once with different values."""
     return (read_table(spark, data_dir, "products").distinct().groupBy("id")
