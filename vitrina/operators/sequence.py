@@ -86,3 +86,17 @@ def top_per_group(df: DataFrame, group: str, best: list[Column], spread: str, k:
     in_group = F.row_number().over(Window.partitionBy(group).orderBy(*best))
     return (df.withColumn("_part", parts).withColumn("rank", in_part).filter(F.col("rank") <= k)
             .withColumn("rank", in_group).filter(F.col("rank") <= k).drop("_part"))
+
+
+def with_place(df: DataFrame, order: list[str | Column], out: str = "place") -> DataFrame:
+    """``df`` plus ``out``: 0, 1, 2, ... over all rows in the given order.
+
+    ``order`` should identify a row, so that the rows are cut into ranges of about equal size.
+    Each range numbers its own rows and starts after those of the ranges before it.
+    """
+    ranged = checkpointed(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), df.sparkSession)
+    before = (ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+              .select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (ranged.join(F.broadcast(before), "_part")  # one row per partition
+            .withColumn(out, within + F.col("_before") - 1).drop("_part", "_before"))

@@ -7,12 +7,14 @@ folder and return it; an empty audit is the gate for publishing a snapshot.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrina.operators import checks
+from vitrina.operators.dependencies import determined_by, smallest_determinants, smallest_keys
 from vitrina.operators.similar import close_pairs
 from vitrina.schema import CATALOGUE
 from vitrina.session import new_run_dir
@@ -221,6 +223,24 @@ WHERE levenshtein(a.name, b.name) * 100 <= 30 * greatest(length(a.name), length(
 """
 
 
+def catalog_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns determine which others in each catalogue table, and where that breaks the third
+    normal form: what determines a column is neither a key nor is the column part of one."""
+    found = []
+    tables = catalogue_tables(spark, data_dir)
+    with ThreadPoolExecutor(len(tables)) as pool:  # the tables' jobs share the cluster
+        searched = list(pool.map(smallest_determinants, tables.values()))
+    for (name, table), determinants in zip(tables.items(), searched):
+        in_keys = set().union(*smallest_keys(determinants))
+        for dependent, sets in determinants.items():
+            for given in sets:
+                is_key = len(determined_by(given, determinants)) == len(table.columns)
+                found.append((name, ",".join(c for c in table.columns if c in given), dependent, is_key,
+                              not is_key and dependent not in in_keys))
+    # A few rows per table, whatever its size.
+    return spark.createDataFrame(found, "table_name string, determinant string, dependent string, is_key boolean, breaks_3nf boolean")
+
+
 def resent_product_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products sent more than once with different values."""
     return (read_table(spark, data_dir, "products").distinct().groupBy("id")
