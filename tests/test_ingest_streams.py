@@ -286,34 +286,26 @@ def test_bot_model_beats_chance_on_held_out_accounts(spark):
     data.unpersist()
 
 
-# ---------------------------------------------------------------- keyed table
+# ---------------------------------------------------------------- appended tables
 
 
-def test_keyed_table_rewrites_only_touched_buckets(spark, sf001):
-    from vitrina.sources.keyed_table import MANIFEST_SCHEMA, keep_latest
-    from vitrina.sources.store import current_snapshot
+def test_current_text_appends_only_what_is_newer(spark, sf001):
+    from vitrina.sources.appended import create_table, read_rows
 
-    table = ingest.current_text_table(scratch(), buckets=16)
-    revs = read_table(spark, sf001, "review_revs")
-    ingest.upsert_current_text(table, revs)
-    before = {r.bucket: r.path for r in spark.read.schema(MANIFEST_SCHEMA).json(
-        current_snapshot(spark, table.root)).collect()}
-    one = spark.createDataFrame([(10**12, 1, "late edit", T0)],
-                                "id long, review_id long, content string, modified_at timestamp_ntz")
-    ingest.upsert_current_text(table, one)
-    ingest.upsert_current_text(table, one)  # the same lines again change nothing
-    after = {r.bucket: r.path for r in spark.read.schema(MANIFEST_SCHEMA).json(
-        current_snapshot(spark, table.root)).collect()}
-    assert len(before) == 16 and before.keys() == after.keys()
-    assert sum(before[b] != after[b] for b in before) == 1
-    full = keep_latest("review_id", "modified_at", "revision_id")(
-        revs.filter("modified_at IS NOT NULL").select("review_id", F.col("id").alias("revision_id"), "content",
-                                                      "modified_at")
-        .unionByName(one.select("review_id", F.col("id").alias("revision_id"), "content", "modified_at")))
-    got = table.read(spark)
-    cols = ["review_id", "revision_id", "content", "modified_at"]
-    assert got.select(*cols).exceptAll(full.select(*cols)).isEmpty()
-    assert full.select(*cols).exceptAll(got.select(*cols)).isEmpty()
+    path = f"{scratch()}/current_text"
+    revs = read_table(spark, sf001, "review_revs").select(*ingest.REVISION_COLUMNS)
+    late, early = ((10**12 + k, 1, text, time) for k, (text, time) in enumerate(
+        [("late edit", T0.replace(year=2100)), ("back-dated edit", T0.replace(year=1999))]))
+    sizes = []
+    for rows in (revs, spark.createDataFrame([late], revs.schema), spark.createDataFrame([late, early], revs.schema), revs):
+        create_table(spark, path, ingest.CURRENT_TEXT_SCHEMA)  # keeps what is there
+        ingest.upsert_current_text(path, rows)
+        sizes.append(read_rows(spark, path, ingest.CURRENT_TEXT_SCHEMA).count())
+    latest = revisions.revision_latest(spark, sf001)
+    assert sizes == [latest.count() + n for n in (0, 1, 1, 1)]
+    got = {r.review_id: r for r in ingest.current_text(read_rows(spark, path, ingest.CURRENT_TEXT_SCHEMA)).collect()}
+    want = {r.review_id: r for r in latest.collect()}
+    assert got.pop(1).content == "late edit" and want.pop(1) and got == want
 
 
 def changed_span(a: str, b: str) -> int:
@@ -446,6 +438,15 @@ def test_clustered_copies_equal_sources_and_skip_shuffles(spark, sf001):
     assert "Exchange" not in plan, plan
 
 
+def test_hot_bucket_is_written_by_several_tasks(spark):
+    rows = spark.range(4000).select("id", F.when(F.col("id") % 3 == 0, 7).otherwise(F.col("id")).alias("key"))
+    parts = ingest.spread_buckets(rows, "key", 16).withColumn("part", F.spark_partition_id())
+    assert parts.filter("key = 7").select("part").distinct().count() > 4
+    assert parts.count() == 4000 and parts.groupBy("part").count().agg(F.max("count")).first()[0] < 800
+    cold = parts.filter("key != 7").groupBy(F.pmod(F.hash("key"), F.lit(16))).agg(F.count_distinct("part").alias("n"))
+    assert {r.n for r in cold.collect()} == {1}
+
+
 def test_append_revisions_gives_intervals(spark):
     from vitrina.functions.columns import ts_literal
     from vitrina.operators.history import append_revisions

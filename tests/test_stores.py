@@ -10,21 +10,9 @@ from pyspark.sql import functions as F
 from vitrina.functions.columns import parse_decimal_id, parse_upload_time, ts_text
 from vitrina.schema import SPECS
 from vitrina.sources.csv import load_csv, write_csv_drop
-from vitrina.sources.keyed_table import KeyedTable, keep_latest
 from vitrina.sources.store import OutdatedVersion, commit_snapshot, current_snapshot, current_version
 
 
-def test_bucket_count_is_the_table_s_own(spark, tmp_path):
-    merge = keep_latest("k", "ts", "rid")
-    for buckets, first in ((8, 0), (16, 500), (4, 900)):
-        table = KeyedTable(str(tmp_path / "t"), "k", "k bigint, ts bigint, rid bigint, v string", buckets)
-        table.upsert(spark.range(first, first + 600).select(F.col("id").alias("k"), F.lit(buckets + first).alias("ts"),
-                                                            F.col("id").alias("rid"), F.lit(str(first)).alias("v")), merge)
-        rows = table.read(spark).collect()
-        assert sorted(r.k for r in rows) == list(range(first + 600))
-    assert {r.k: r.v for r in rows}[499] == "0" and {r.k: r.v for r in rows}[1000] == "900"
-
-
 def test_leftovers_of_a_stopped_commit_block_nothing(spark, tmp_path):
     root = str(tmp_path / "r")
     assert commit_snapshot(spark, root, "one") == 0
