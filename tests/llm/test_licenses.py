@@ -56,3 +56,40 @@ def test_odd_rows(spark):
     rows = scan_licenses(df, PHRASES).collect()
     assert sorted((r.doc_id, r.n_words, len(r.matches)) for r in rows) == [(1, 0, 0), (1, 0, 0), (2, 9000, 3000), (2, 9000, 3000)]
     assert scan_licenses(df.limit(0), PHRASES).collect() == []
+
+
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of
+conditions and the following disclaimer in the documentation and/or other materials provided with the distribution. """
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation
+files (the “Software”), to deal in the Software without restriction, including without limitation the rights to use, copy, modify,
+merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be
+included in all copies or substantial portions of the Software."""
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("Mozilla Public License, v. 2.0", {"mpl-2"}), ("Mozilla Public License Version 2.0", {"mpl-2"}),
+    ("Mozilla Public License Version 1.1", set()), ("Mozilla Public License", set()),
+    ("GNU General Public License v2.0", {"gpl-2"}), ("GNU General Public License version 3", {"gpl-3"}),
+    ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License", {"gpl-2"}),
+    ("GNU General Public License version 1", set()), ("GNU Affero General Public License v3", {"agpl-3"}),
+    ("Creative Commons Attribution 4.0 International", {"cc-by"}), ("Creative Commons Attribution-ShareAlike 4.0", {"cc-by-sa"}),
+    ("Creative Commons Attribution-NonCommercial 4.0 International", {"cc-by-nc"}), ("CC0 1.0 Universal", {"cc0"}),
+    (MIT, {"mit"}), (MIT.replace("“Software”", "'Software'"), {"mit"}), (MIT.replace("“Software”", "„ Software “"), {"mit"}),
+    (MIT.replace("without restriction", "with restrictions"), set()),
+    (BSD, {"bsd"}), (BSD + """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse
+     or promote products derived from this software without specific prior written permission.""", {"bsd", "bsd-3"}),
+    ("This is free and unencumbered software released into the public domain.", {"unlicense"}),
+    ("This is free software released into the public domain.", set()),
+])
+def test_real_wording_and_near_misses(text, labels):
+    words = words_of(pa.array([text]))
+    assert {t.label for t in NOTICES if t.match(words, 0, len(words.hash))} == labels
+
+
+def test_exact_phrases_count_quotation_marks():
+    words = words_of(pa.array(["under the “MIT” license"]))
+    assert not PHRASES[0].match(words, 0, 4)
+    assert Template("x", "under the mit license").match(words, 0, 4) == 4

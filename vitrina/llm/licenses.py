@@ -5,7 +5,8 @@ A template is written in a small markup over words::
     permission to use [and copy] this software {0-12} is granted
 
 ``[...]`` may be left out and ``{a-b}`` stands for a to b words of any kind; all other words are
-mandatory and must stand exactly so.  Each template is compiled into an automaton over
+mandatory and must stand exactly so, though typographic quotation marks around words don't
+matter unless a template is ``exact``.  Each template is compiled into an automaton over
 words.  Candidate places are found for a whole batch at once by the two words a template
 begins with; only there do the automata run, on the whole text that follows.
 
@@ -27,6 +28,8 @@ from pyspark.sql import types as T
 from vitrina.llm.words import Words, text_slices, words_of
 
 ANY = None
+_QUOTES = "\N{LEFT DOUBLE QUOTATION MARK}\N{RIGHT DOUBLE QUOTATION MARK}\N{LEFT SINGLE QUOTATION MARK}" \
+          "\N{RIGHT SINGLE QUOTATION MARK}\N{DOUBLE LOW-9 QUOTATION MARK}"
 
 
 @dataclass
@@ -36,6 +39,7 @@ class Template:
     label: str
     wording: str
     name: str = ""
+    exact: bool = False
     mandatory: int = field(init=False)
     begins: tuple[str, str] = field(init=False)
 
@@ -87,7 +91,9 @@ class Template:
         """How many words from ``begin`` on match, as many as can; 0 if none do."""
         states, longest = self._closed({0}), 0
         for k in range(begin, end):
-            word = words.text(k)
+            word = words.text(k) if self.exact else words.text(k).strip(_QUOTES)
+            if not word:  # a quotation mark that stands alone
+                continue
             states = self._closed({to for s in states for key in (word, ANY) for to in self.edges[s].get(key, ())})
             if not states:
                 break
@@ -98,20 +104,28 @@ class Template:
 
 #: Short phrases that name a licence.
 PHRASES = [
-    Template("mit", "under the mit license", "phrase-mit"),
-    Template("apache-2", "apache license version 2", "phrase-apache-2"),
-    Template("cc-by-nc", "cc by nc", "phrase-cc-by-nc"),
+    Template("mit", "under the mit license", "phrase-mit", exact=True),
+    Template("apache-2", "apache license version 2", "phrase-apache-2", exact=True),
+    Template("cc-by-nc", "cc by nc", "phrase-cc-by-nc", exact=True),
 ]
 
+_PUBLISHED = "[as published by the free software foundation] [either] [version] [v]"
+
 #: Notices and licence texts, with the regions that differ between copies marked.
 NOTICES = [
-    Template("gpl-2", "gnu general public license [as published by the free software foundation] [either] version 2"),
-    Template("gpl-3", "gnu general public license [as published by the free software foundation] [either] version 3"),
+    Template("gpl-2", f"gnu general public license {_PUBLISHED} 2"),
+    Template("gpl-2", "gnu general public license v2", "short-gpl-2"),
+    Template("gpl-3", f"gnu general public license {_PUBLISHED} 3"),
+    Template("gpl-3", "gnu general public license v3", "short-gpl-3"),
     Template("lgpl", "gnu lesser general public license"),
-    Template("agpl-3", "gnu affero general public license [as published by the free software foundation] [either] version 3"),
-    Template("mpl-2", "mozilla public license [v 2 0] [version 2]"),
+    Template("agpl-3", f"gnu affero general public license {_PUBLISHED} 3"),
+    Template("agpl-3", "gnu affero general public license v3", "short-agpl-3"),
+    Template("mpl-2", "mozilla public license [version] [v] 2"),
+    Template("cc-by", "creative commons attribution 4 0 international"),
     Template("cc-by-sa", "cc by sa"),
+    Template("cc-by-sa", "creative commons attribution sharealike", "notice-cc-by-sa"),
     Template("cc-by-nc", "creative commons attribution noncommercial", "notice-cc-by-nc"),
+    Template("cc0", "cc0 1 0 universal"),
     Template("apache-2", "licensed under the apache license version 2 0 the license you may not use this file except in "
              "compliance with the license", "notice-apache-2"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -126,6 +140,16 @@ NOTICES = [
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
              "provided that the following conditions are met [1] redistributions of source code must retain the above "
              "copyright notice"),
+    Template("bsd-3", "redistribution and use in source and binary forms with or without modification are permitted "
+             "provided that the following conditions are met [1] redistributions of source code must retain the above "
+             "copyright notice this list of conditions and the following disclaimer [2] redistributions in binary form "
+             "must reproduce the above copyright notice this list of conditions and the following disclaimer in the "
+             "documentation and or other materials provided with the distribution [3] neither the name of {1-12} nor the "
+             "names of its contributors may be used to endorse or promote products derived from this software without "
+             "specific prior written permission"),
+    Template("zlib", "this software is provided as is without any express or implied warranty in no event will the "
+             "authors be held liable for any damages arising from the use of this software"),
+    Template("unlicense", "this is free and unencumbered software released into the public domain"),
     Template("copyright", "copyright c {1-8} all rights reserved"),
 ]
 
