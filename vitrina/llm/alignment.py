@@ -191,7 +191,7 @@ def align_texts(texts: DataFrame, first: str, second: bytes, text: str = "text",
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(*shared.value)
-        for batch in text_slices(batches, "_aligned", most=3 << 20):
+        for batch in text_slices(batches, "_aligned", most=2 << 20):
             rows = batch.num_rows
             data, at = text_bytes(batch.column("_aligned"))
             if not len(data):
