@@ -7,6 +7,9 @@ import io
 import random
 import zlib
 
+import pytest
+
+from vitrina.llm.queries import _with_scheme, archived_pages, whole_records
 from vitrina.llm.warc import SalvageReader, read_archives, record_bytes, write_archives
 
 
@@ -65,3 +68,21 @@ def test_round_trip_with_repeats_and_odd_rows(spark, tmp_path):
         assert r.payload == (wanted if r.type == "response" else None)
     assert sorted((r.id, r.refers_to) for r in got if r.type == "revisit") == [("5", "3"), ("8", "7"), ("9", "3")]
     assert read_archives(write_archives(df.limit(0), f"file://{tmp_path}/n", "page_id", "url", "html")).collect() == []
+
+
+def test_a_gap_fails_the_job_that_needs_all_records(spark, tmp_path):
+    path = tmp_path / "a.warc"
+    path.write_bytes(plain(1, b"one") + b"junk" + plain(2, b"two"))  # deliberately corrupted for the test
+    read = read_archives(spark.createDataFrame([(f"file://{path}",)], "path string"))
+    assert read.count() == 3
+    with pytest.raises(Exception, match="gap: .*a.warc at byte"):
+        whole_records(read).collect()
+
+
+def test_folders_get_the_scheme_of_their_file_system(spark, tiny):
+    assert _with_scheme(spark, "/shared/x") == "file:///shared/x"  # the default file system of a local session
+    assert _with_scheme(spark, "file:/shared/x") == "file:///shared/x"
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{tiny}/pages.parquet").collect()}
+    got = archived_pages(spark, tiny).collect()
+    assert {r.page_id: (r.payload_bytes, r.payload_digest) for r in got} == {
+        k: (len(p), hashlib.sha256(p).hexdigest()) for k, p in pages.items()}

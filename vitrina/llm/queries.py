@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,16 +101,28 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
+def _with_scheme(spark: SparkSession, folder: str) -> str:
+    """``folder`` as a URI of the file system that Spark takes it to be on."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return re.sub("^file:/+", "file:///", files.makeQualified(path).toUri().toString())
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages as web archives, then read the archives back."""
-    folder = new_run_dir(spark, "archives")
-    paths = warc.write_archives(_table(spark, data_dir, "pages"), folder if ":" in folder else f"file://{folder}",
+    """Write all pages as web archives, then read the archives back.  A damaged archive fails the job."""
+    paths = warc.write_archives(_table(spark, data_dir, "pages"), _with_scheme(spark, new_run_dir(spark, "archives")),
                                 id="page_id", uri="url", payload="html")
-    return warc.read_archives(paths).filter("gap is null").select(
+    return whole_records(warc.read_archives(paths)).select(
         F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", F.col("type").alias("record_type"),
         F.col("refers_to").cast("long").alias("refers_to"))
 
 
+def whole_records(read: DataFrame) -> DataFrame:
+    """The records read from archives; a gap raises an error that names its place."""
+    place = F.concat_ws(" ", F.lit("archive has a gap:"), "path", F.lit("at byte"), F.col("offset").cast("string"), "gap")
+    return read.filter(F.when(F.col("gap").isNull(), True).otherwise(F.raise_error(place).cast("boolean")))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of documents that copy a benchmark item, edited copies included."""
     return decontamination.find_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
