@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 
 from vitrina.llm.groups import block_pairs, by_block, connected_components, whole_groups
-from vitrina.llm.near_copies import join_near_copies, prefix_length
+from vitrina.llm.near_copies import (DEPTH, TREES, _candidates, _differences, chance_to_meet, join_near_copies,
+                                     sorted_tries)
 
 
 def runs(text):
@@ -92,5 +93,50 @@ def test_every_two_members_of_a_large_group_meet_once(spark):
     assert sorted(found) == [(a, b) for a in range(50) for b in range(a + 1, 50)]
 
 
-def test_prefixes_shorten_until_recall_is_reached():
-    assert prefix_length(0.8, 0.5) == 6 and prefix_length(0.8, 0.998) == 5 and prefix_length(0.3, 0.9999) == 1
+def signed(signatures):
+    """Rows as the join keeps them of texts with these signatures (one row of places each)."""
+    keys = np.tile(np.arange(TREES, dtype=np.uint64), (len(signatures), 1))
+    for k in range(DEPTH):
+        keys = keys << np.uint64(10) | signatures[:, k::DEPTH].astype(np.uint64)
+    return [(k, row.view(np.int64).tolist(), bytes(s.astype(np.uint8))) for k, (row, s) in enumerate(zip(keys, signatures))]
+
+
+def test_neighbours_share_the_longest_prefix(spark):
+    signatures = np.random.default_rng(1).integers(0, 3, (90, TREES * DEPTH))
+    classes = spark.createDataFrame(signed(signatures), "node long, keys array<long>, short binary")
+    rows = sorted_tries(classes).collect()
+    assert len(rows) == 90 * TREES
+    trees = signatures.reshape(90, TREES, DEPTH)
+    for r in rows:
+        tree = (r.key >> 60) & 15
+        equal = np.cumprod(trees[:, tree] == trees[r.node, tree], axis=1).sum(1)
+        equal[r.node] = 0
+        assert r.shared == equal.max()
+
+
+def test_prefixes_shorten_until_recall_is_reached(spark):
+    pick = np.random.default_rng(2)
+    base = pick.integers(0, 1024, (400, TREES * DEPTH))
+
+    def found(changed):
+        other = np.where(pick.random(base.shape) < changed, pick.integers(0, 1024, base.shape), base)
+        classes = spark.createDataFrame(signed(np.concatenate([base, other])), "node long, keys array<long>, short binary")
+        links = {(min(r), max(r)) for r in _candidates(classes, 0.5, 0.9).collect()}
+        assert all(b == a + 400 for a, b in links)
+        return len(links) / 400
+
+    assert chance_to_meet(0.5, DEPTH) < 0.25  # whole parts alone would miss most of them
+    assert found(0.45) > 0.9 and found(0.02) == 1
+
+
+def test_a_large_group_is_sent_on_as_differences(spark):
+    pick = random.Random(4)
+    base = ["".join(pick.choices("abcdefg", k=6)) for _ in range(300)]
+    rows = []
+    for k in range(2500):
+        copy = list(base)
+        copy[pick.randrange(300)] = f"w{k}"
+        rows.append((7, k, 1, " ".join(copy)))
+    apart = _differences(spark.createDataFrame(rows, "component long, node long, weight long, text string"), 5).collect()
+    assert sorted(r.node for r in apart) == list(range(2500))
+    assert all(r.size == 296 and len(r.runs) <= 20 for r in apart)

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.session import checkpointed
@@ -45,14 +45,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def block_pairs(rows: DataFrame, group: str, member: str, most: int) -> DataFrame:
+def block_pairs(rows: DataFrame, group: str, member: str, most: int, size: Column | None = None) -> DataFrame:
     """``rows`` with ``block`` and ``half``, so that any two members of a group share a block.
 
-    Groups of up to ``most`` rows are one block.  A larger one is cut into parts, and each two
+    Groups of up to ``most`` rows, or rows of this ``size`` together, are one block.  A larger one is cut into parts, and each two
     parts meet in a block of their own; there only rows of different ``half`` are to be
     compared, while a part meets itself in a block where ``half`` is 0 throughout.
     """
-    sizes = checkpointed(rows.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > most)
+    sizes = checkpointed(rows.groupBy(group).agg(F.sum(F.lit(1) if size is None else size).alias("_n")).filter(F.col("_n") > most)
                          .select(group, F.ceil(F.col("_n") / most).cast("long").alias("_parts")), rows.sparkSession)
     part = F.pmod(F.xxhash64(member), F.coalesce(F.col("_parts"), F.lit(1)))
     spread = rows.join(sizes, group, "left").withColumn("_part", part)
