@@ -5,8 +5,9 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 
-from vitrina.llm.decontamination import align, find_leaks
+from vitrina.llm.decontamination import Seeds, align, find_leaks
 
 
 def plain_alignment(a: list[int], b: list[int]) -> int:
@@ -73,3 +74,39 @@ def test_many_edited_copies_beside_one_exact(spark):
                        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
     assert sorted(r.doc_id for r in found) == list(range(11))
     assert all(r.score > 0.7 for r in found)
+
+
+def test_every_copy_within_a_text_is_reported(spark):
+    pick = random.Random(9)
+    item = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(40)]
+    edited = [w if i % 6 else "changed" for i, w in enumerate(item)]
+    text = words(pick, 30) + item + edited + words(pick, 300) + item
+    found = find_leaks(spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string"),
+                       spark.createDataFrame([(5, " ".join(item)), (6, " ".join(item[:9]))], "item_id long, text string")).collect()
+    copies = sorted((r.first_word, r.n_words) for r in found if r.item_id == 5)
+    assert [c[0] for c in copies] == [30, 71, 410] and [c[1] for c in copies] == [40, 39, 40]
+    assert len([r for r in found if r.item_id == 6]) == 3
+
+
+def test_search_equals_aligning_every_pair(spark):
+    pick = random.Random(12)
+    items = [words(pick, pick.randint(12, 30)) for _ in range(12)]
+    texts = []
+    for k in range(60):
+        copy = list(items[k % 12])
+        for i in range(pick.randint(0, 4), len(copy), pick.randint(5, 9)):
+            copy[i] = "other"
+        texts.append(words(pick, 20) + (copy if k % 2 else copy[:len(copy) // 3]) + words(pick, 20))
+    number = {w: k + 2 for k, w in enumerate(sorted({w for t in texts + items for w in t}))}
+    wanted = {(i, j) for i, t in enumerate(texts) for j, item in enumerate(items)
+              if plain_alignment([number[w] for w in t], [number[w] for w in item]) >= len(item)}
+    found = find_leaks(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"),
+                       spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == wanted
+
+
+def test_a_common_run_alone_is_not_aligned():
+    runs = [{"run": k, "place": k, "rare": k > 3} for k in (0, 3, 6)]
+    seeds = Seeds(pa.table({"length": [9], "seeds": [runs]}))
+    row, seed, begin = np.array([0, 1, 2, 2, 3, 3]), np.array([0, 2, 0, 1, 0, 1]), np.array([5, 5, 5, 6, 5, 90])
+    assert seeds.telling(row, seed, begin).tolist() == [False, True, True, True, False, False]

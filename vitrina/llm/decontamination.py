@@ -3,8 +3,9 @@
 1. The items' word runs are the possible seeds.  A first pass counts in how many texts each
    strays: occurs without another run of its item beside it.  Copies of an item, edited or not,
    hold several of its runs and so don't count against any.
-2. Runs that side by side make up the item are always its seeds.  Of the runs between them, those
-   that stray much more than their neighbours, as runs of everyday words do, drop out.
+2. Runs that stray much more than their neighbours, as runs of everyday words do, are common; the
+   others are rare.  Rare runs are seeds.  So are the common ones among those that side by side
+   make up the item, but only together: one alone says nothing.
 3. A second pass finds the seeds in every whole text and aligns the words around them with the
    item (Smith-Waterman), so changed, added and dropped words only lower the score.
 
@@ -12,7 +13,8 @@ Texts never leave their task.  Items are sent to the tasks in blocks of bounded
 block against all texts, so there may be any number of items.
 
 Defined cases: null and empty texts and items match nothing; an item shorter than a seed is its
-own only seed; repeated items are reported under each id; repeated texts are reported each.
+own only seed; repeated items are reported under each id; repeated texts are reported each, and so
+is every copy of an item within a text.
 """
 
 from __future__ import annotations
@@ -58,7 +60,7 @@ def _blocks(rows: DataFrame, per_block: int) -> Iterator[pa.Table]:
 def _strays(texts: DataFrame, text: str, listed: DataFrame, per_block: int) -> DataFrame:
     """Of each run that occurs: the texts that hold it with no other run of its item beside it."""
     runs = listed.select("_n", F.size("words").alias("length"),
-                         F.transform("runs", lambda run, k: F.struct(run.alias("run"), k.alias("place"))).alias("seeds"))
+                         F.transform("runs", lambda run, k: F.struct(run.alias("run"), k.alias("place"), F.lit(True).alias("rare"))).alias("seeds"))
     counted = None
     for block in _blocks(runs, per_block):
         shared = texts.sparkSession.sparkContext.broadcast(block)
@@ -107,11 +109,13 @@ class Seeds:
 
     def __init__(self, block: pa.Table):
         lists = block.column("seeds").combine_chunks()
-        runs = pc.struct_field(pc.list_flatten(lists), "run").to_numpy(zero_copy_only=False).view(np.uint64)
+        runs, place, rare = (pc.struct_field(pc.list_flatten(lists), c).to_numpy(zero_copy_only=False) for c in ("run", "place", "rare"))
+        runs = runs.view(np.uint64)
         order = np.argsort(runs, kind="stable")
         self.length = block.column("length").to_numpy().astype(np.int64)
         self.of = pc.list_parent_indices(lists).to_numpy(zero_copy_only=False).astype(np.int64)[order]
-        self.place = pc.struct_field(pc.list_flatten(lists), "place").to_numpy(zero_copy_only=False).astype(np.int64)[order]
+        self.place = place.astype(np.int64)[order]
+        self.rare = rare.astype(np.bool_)[order]
         self.wanted, self.first = np.unique(runs[order], return_index=True)
         self.count = np.diff(np.append(self.first, len(runs)))
 
@@ -128,6 +132,16 @@ class Seeds:
         begin = at[each] - first[row] - self.place[seed]
         return row, seed, begin, begin // (self.length[self.of[seed]] // 4 + 2)
 
+    def telling(self, row: np.ndarray, seed: np.ndarray, begin: np.ndarray) -> np.ndarray:
+        """Which hits are of a rare seed, or beside another one that puts the item at about the same place."""
+        order = np.lexsort((begin, self.of[seed], row))
+        text, item, at, place = row[order], self.of[seed][order], begin[order], self.place[seed][order]
+        beside = ((text[1:] == text[:-1]) & (item[1:] == item[:-1]) & (place[1:] != place[:-1])
+                  & (at[1:] - at[:-1] <= self.length[item[1:]] // 4 + 2))
+        out = self.rare[seed]
+        out[order[1:][beside]] = out[order[:-1][beside]] = True
+        return out
+
 
 def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Smith-Waterman for many pairs at once: best score, and the passage words it spans.
@@ -159,13 +173,24 @@ def align(passages: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best, first, last
 
 
+def separate(copies: list[tuple]) -> list[tuple]:
+    """The best of ``copies`` (text, item, score, first word, words) that don't lie mostly within a better one."""
+    kept: dict[tuple, list[tuple]] = {}
+    for copy in sorted(copies, key=lambda c: (c[0], c[1], -c[2], c[3])):
+        better = kept.setdefault(copy[:2], [])
+        first, size = copy[3:]
+        if all(2 * (min(first + size, f + n) - max(first, f)) <= min(size, n) for *_, f, n in better):
+            better.append(copy)
+    return [copy for found in kept.values() for copy in found]
+
+
 def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id",
                item_text: str = "text", least_score: float = 0.5, stretch: int = 6, seeds_per_block: int = 500_000) -> DataFrame:
     """Passages of ``texts`` that copy an item: ``key``, ``item``, ``score``, ``first_word``, ``n_words``.
 
     ``score`` is 1 for a whole copy and falls with every difference; pairs under ``least_score``
-    are left out.  Of several copies in a text the best one is reported.  How much a run strays is
-    judged among ``stretch`` neighbouring runs.
+    are left out.  A text with several copies of an item has a row for each.  How much a run strays
+    is judged among ``stretch`` neighbouring runs.
     """
     spark = texts.sparkSession
     listed = numbered(_runs(items, item, item_text))
@@ -173,8 +198,9 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     placed = listed.select("_n", F.posexplode("runs").alias("place", "run"))
     nearby = Window.partitionBy("_n", F.floor(F.col("place") / stretch))
     seeds = (placed.join(_strays(texts, text, listed, per_block), ["_n", "place"]).withColumn("_least", F.min("strays").over(nearby))
-             .filter((F.col("place") % SEED_WORDS == 0) | (F.col("strays") <= 4 * F.col("_least") + 4))
-             .groupBy("_n").agg(F.collect_list(F.struct("run", "place")).alias("seeds")))
+             .withColumn("rare", F.col("strays") <= 4 * F.col("_least") + 4)
+             .filter((F.col("place") % SEED_WORDS == 0) | F.col("rare"))
+             .groupBy("_n").agg(F.collect_list(F.struct("run", "place", "rare")).alias("seeds")))
     chosen = listed.join(seeds, "_n").select("item", "words", F.size("words").alias("length"), "seeds")
     kind, id_kind = items.schema[item].dataType.simpleString(), texts.schema[key].dataType.simpleString()
     schema = f"key {id_kind}, item {kind}, score double, first_word long, n_words long"
@@ -193,6 +219,8 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                 row, seed, begin, passage = seeds.hits(text_words)
                 if not len(row):
                     continue
+                telling = seeds.telling(row, seed, begin)
+                row, seed, begin, passage = row[telling], seed[telling], begin[telling], passage[telling]
                 which = seeds.of[seed]
                 _, opened = np.unique(np.stack([row, which, passage]), axis=1, return_index=True)
                 row, which, begin = row[opened], which[opened], begin[opened]
@@ -204,9 +232,11 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                     longest = int(length[which[part]].max())
                     margin = longest // 2 + 4
                     width = longest + 2 * margin
-                    places = begin[part, None] - margin + np.arange(width)
+                    beyond = np.arange(width) - margin
+                    places = begin[part, None] + beyond
                     total = np.diff(text_words.first)[row[part], None]
-                    inside = (places >= 0) & (places < total)
+                    own = length[which[part], None]
+                    inside = (places >= 0) & (places < total) & (beyond >= -own // 2 - 4) & (beyond < own + own // 2 + 4)
                     passages = np.where(inside, text_words.hash[np.where(inside, places + text_words.first[row[part], None], 0)], 0)
                     padded = np.ones((len(part), longest), np.uint64)
                     for i, w in enumerate(which[part]):
@@ -216,11 +246,7 @@ def find_leaks(texts: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                     for i in np.flatnonzero(score >= least_score):
                         rows.append((int(row[part[i]]), int(which[part[i]]), float(score[i]),
                                      int(places[i, 0] + start[i]), int(end[i] - start[i])))
-                kept = {}
-                for r in sorted(rows, key=lambda r: (r[0], r[1], -r[2], r[3])):
-                    kept.setdefault(r[:2], r)
-                if kept:
-                    out = list(kept.values())
+                if out := separate(rows):
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("key").take(pa.array([r[0] for r in out])),
                          pa.chunked_array(ids.take(pa.array([r[1] for r in out]))).combine_chunks(),
