@@ -61,7 +61,7 @@ def character_model(texts: DataFrame, text: str = "text") -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size, np.int64)
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, most=1 << 20):
             s = _symbols(text_bytes(batch.column(text))[0])
             if len(s) > 2:
                 total += np.bincount((s[:-2] * _SYMBOLS + s[1:-1]) * _SYMBOLS + s[2:], minlength=size)
@@ -267,7 +267,7 @@ def fit(texts: DataFrame, labels: DataFrame, characters: np.ndarray, label: str
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", most=1 << 20):
             row, term = terms_of(restorer.texts(batch.column("text")))
             order = np.lexsort((term, row))
             row, term = row[order], term[order]
@@ -312,7 +312,7 @@ def score_texts(texts: DataFrame, model: ToxicityModel, text: str = "text", scor
         restorer = Restorer(model.characters)
         likely = np.zeros(1 << 20, np.bool_)  # a quick look before the exact one
         likely[(model.terms >> np.uint64(44)).astype(np.int64)] = True
-        for batch in text_slices(batches, text):
+        for batch in text_slices(batches, text, most=1 << 20):
             row, term = terms_of(restorer.texts(batch.column(text)))
             maybe = np.flatnonzero(likely[(term >> np.uint64(44)).astype(np.int64)])
             row, term = row[maybe], term[maybe]
