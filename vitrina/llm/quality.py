@@ -1,13 +1,15 @@
 """Quality scores from random-indexing word vectors and a small calibrated network.
 
 Every token has two terms: its lower-cased text and its shape (which kinds of characters it
-holds, how it ends, how long it is).  A term's vector is the sum of the fixed random index
-vectors of the tokens beside it, over the whole corpus, so terms used alike get alike vectors.
+holds, how it ends, how long it is).  A term has a fixed random index vector of its own, made
+from its hash.  The vector of a term that is at least one in 131,072 of all tokens is the sum
+of the index vectors of the tokens beside it, over the whole corpus, so terms used alike get
+alike vectors; a rarer term, whose few neighbours would say little, keeps its index vector.
 A text is the mean of its tokens' vectors; a network with one hidden layer turns it into a
 score, and a temperature fitted on texts it wasn't trained on makes the score a probability.
 
-Terms share a table of fixed size, so what tasks send on and the driver holds doesn't grow
-with the vocabulary.
+No two terms share a vector.  As only so many terms can be that common, what tasks send on and
+the driver holds is bounded whatever the vocabulary.
 
 Defined cases: null and empty texts have no tokens and get the score of the zero vector;
 repeated rows get equal scores; without labels of both kinds every score is the same.
@@ -26,9 +28,11 @@ from pyspark.sql import types as T
 
 from vitrina.llm.samples import labelled_sample
 from vitrina.llm.words import hash_ranges, mix, text_bytes, text_slices
+from vitrina.session import checkpointed
 
 WIDTH = 32  # of a term's vector
-_HALF = 4096  # table rows for texts of tokens, and again for shapes
+_SHAPES = 1 << 16  # terms below this are shapes, the others hashes of texts
+_SLICE = 1 << 20  # bytes of text that a task holds as tokens at once
 _KIND = np.full(256, 16, np.uint8)  # 1 upper case, 2 lower case, 4 digit, 8 other ASCII, 16 beyond ASCII
 _KIND[:0x80] = 8
 _KIND[0x41:0x5B], _KIND[0x61:0x7B], _KIND[0x30:0x3A] = 1, 2, 4
@@ -38,7 +42,7 @@ _LOWER[0x41:0x5B] += 32
 
 
 def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Table rows of each token's text and shape, and each text's first token."""
+    """The terms of each token's text and shape, and each text's first token."""
     data, at = text_bytes(column)
     data, at = np.insert(data, at[1:], 10), at + np.arange(len(at))  # a line break closes each text
     inside = np.concatenate([[False], ~_BLANK[data], [False]]).astype(np.int8)
@@ -46,59 +50,105 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     start, stop = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     if not len(start):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(at), np.int64)
-    text = hash_ranges(_LOWER[data], start, stop) % np.uint64(_HALF)
-    kinds = np.bitwise_or.reduceat(np.where(inside[1:-1] > 0, _KIND[data], 0), start).astype(np.uint64)
-    end = np.where(_KIND[data[stop - 1]] == 8, data[stop - 1], 0).astype(np.uint64)
-    length = np.minimum(np.log2(stop - start), 7).astype(np.uint64)
-    again = np.zeros(len(start), np.uint64)  # whether the token repeats the one before it
+    text = (hash_ranges(_LOWER[data], start, stop) >> np.uint64(2)).astype(np.int64) + _SHAPES
+    kinds = np.bitwise_or.reduceat(np.where(inside[1:-1] > 0, _KIND[data], 0), start).astype(np.int64)
+    end = np.where(_KIND[data[stop - 1]] == 8, data[stop - 1], 0).astype(np.int64)
+    length = np.minimum(np.log2(stop - start), 7).astype(np.int64)
+    again = np.zeros(len(start), np.int64)  # whether the token repeats the one before it
     again[1:] = text[1:] == text[:-1]
-    shape = mix(((kinds * np.uint64(256) + end) * np.uint64(8) + length) * np.uint64(2) + again) % np.uint64(_HALF)
-    return text.astype(np.int64), shape.astype(np.int64) + _HALF, np.searchsorted(start, at)
+    return text, ((kinds * 128 + end) * 8 + length) * 2 + again, np.searchsorted(start, at)
 
 
-def _index_vectors() -> tuple[np.ndarray, np.ndarray]:
-    """Of each table row: the two places of its index vector that aren't 0, and their signs."""
-    h = mix(np.arange(2 * _HALF, dtype=np.uint64) + np.uint64(77))
-    places = np.stack([h % np.uint64(WIDTH), (h >> np.uint64(16)) % np.uint64(WIDTH)]).astype(np.int64)
+def index_vectors(terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of each term: the two places of its index vector that aren't 0, and their signs."""
+    h = mix(terms.astype(np.uint64) + np.uint64(77))
+    place = (h % np.uint64(WIDTH)).astype(np.int64)
+    other = (place + 1 + ((h >> np.uint64(16)) % np.uint64(WIDTH - 1)).astype(np.int64)) % WIDTH
     signs = np.stack([(h >> np.uint64(40)) & np.uint64(1), (h >> np.uint64(41)) & np.uint64(1)]).astype(np.float64) * 2 - 1
-    return places, signs
+    return np.stack([place, other]), signs
 
 
-def term_vectors(texts: DataFrame, text: str = "text") -> np.ndarray:
-    """The table of term vectors, summed over all texts; each row has length 1 or 0."""
+@dataclass
+class TermVectors:
+    """The vectors of common terms, by term in rising order; other terms keep their index vectors."""
+
+    terms: np.ndarray
+    rows: np.ndarray
+
+    def of(self, terms: np.ndarray) -> np.ndarray:
+        at, common = places_of(terms, self.terms)
+        out = np.zeros((len(terms), WIDTH), np.float32)
+        out[common] = self.rows[at[common]]
+        rare = np.flatnonzero(~common)
+        for place, sign in zip(*index_vectors(terms[rare])):
+            out[rare, place] = sign * np.sqrt(0.5)
+        return out
+
+
+def places_of(terms: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each term stands in a sorted table, and whether it does."""
+    if not len(table):
+        return np.zeros(len(terms), np.int64), np.zeros(len(terms), np.bool_)
+    at = np.minimum(np.searchsorted(table, terms), len(table) - 1)
+    return at, table[at] == terms
+
+
+def common_terms(texts: DataFrame, text: str = "text", share: float = 2**-17) -> np.ndarray:
+    """The terms that are at least this share of all tokens, in rising order: at most 1 / ``share``
+    texts of tokens, and as many shapes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text, most=4 * _SLICE):
+            words, shapes, _ = tokens_of(batch.column(text))
+            for terms in (words, shapes):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(terms, return_counts=True))], names=["term", "n"])
+
+    counts = checkpointed(texts.select(text).mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")),
+                          texts.sparkSession)
+    tokens = counts.filter(F.col("term") >= _SHAPES).agg(F.sum("n")).first()[0] or 0
+    return np.sort(counts.filter(F.col("n") >= tokens * share).select("term").toPandas()["term"].to_numpy(np.int64))
+
+
+def term_vectors(texts: DataFrame, text: str = "text", share: float = 2**-17) -> TermVectors:
+    """Vectors of the common terms, summed over all texts; each has length 1 or 0."""
+    terms = common_terms(texts, text, share)
+    shared = texts.sparkSession.sparkContext.broadcast(terms)  # bounded by ``share``
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, signs = _index_vectors()
-        total = np.zeros(2 * _HALF * WIDTH)
-        for batch in text_slices(batches, text, most=1 << 20):
+        total = np.zeros(len(shared.value) * WIDTH)
+        for batch in text_slices(batches, text, most=_SLICE):
             *kinds, first = tokens_of(batch.column(text))
             beside = np.ones(max(len(kinds[0]) - 1, 0), np.bool_)  # whether a token and the next share a text
             ends = first[1:-1]
             beside[ends[(ends > 0) & (ends <= len(beside))] - 1] = False
+            left = np.flatnonzero(beside)
+            indexed = [index_vectors(near) for near in kinds]
             for of in kinds:
-                for near in kinds:
-                    for one, other in ((of[:-1], near[1:]), (of[1:], near[:-1])):
-                        one, other = one[beside], other[beside]
+                row, common = places_of(of, shared.value)
+                for one, other in ((left, left + 1), (left + 1, left)):
+                    one, other = one[common[one]], other[common[one]]
+                    for places, signs in indexed:
                         for place, sign in zip(places, signs):
-                            total += np.bincount(one * WIDTH + place[other], sign[other], len(total))
+                            np.add.at(total, row[one] * WIDTH + place[other], sign[other])
         table = total.reshape(-1, WIDTH)
         seen = np.flatnonzero(np.abs(table).sum(1))
         yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, table[seen].T.copy())],
-                                         names=["term", *(f"v{k}" for k in range(WIDTH))])
+                                         names=["row", *(f"v{k}" for k in range(WIDTH))])
 
     values = ", ".join(f"v{k} double" for k in range(WIDTH))
-    rows = (texts.select(text).mapInArrow(gather, f"term long, {values}")
-            .groupBy("term").agg(*[F.sum(f"v{k}") for k in range(WIDTH)]).toPandas().to_numpy(np.float64))
-    table = np.zeros((2 * _HALF, WIDTH))
-    table[rows[:, 0].astype(np.int64)] = rows[:, 1:]
-    for half in (slice(0, _HALF), slice(_HALF, None)):  # what all terms share tells nothing
-        used = np.abs(table[half]).sum(1) > 0
-        table[half] /= np.maximum(np.linalg.norm(table[half], axis=1, keepdims=True), 1e-12)
-        table[half][used] -= table[half][used].mean(0) if used.any() else 0
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-
-
-def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    sums = (texts.select(text).mapInArrow(gather, f"row long, {values}")
+            .groupBy("row").agg(*[F.sum(f"v{k}") for k in range(WIDTH)]).toPandas().to_numpy(np.float64))
+    table = np.zeros((len(terms), WIDTH))
+    table[sums[:, 0].astype(np.int64)] = sums[:, 1:]
+    for kind in (terms < _SHAPES, terms >= _SHAPES):  # what all terms of a kind share tells nothing
+        used = kind & (np.abs(table).sum(1) > 0)
+        if used.any():
+            table[used] /= np.linalg.norm(table[used], axis=1, keepdims=True)
+            table[used] -= table[used].mean(0)
+    return TermVectors(terms, (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-12)).astype(np.float32))
+
+
+def pooled(column: pa.Array, vectors: TermVectors) -> np.ndarray:
     """The mean vector of each text: of its tokens' texts, then of their shapes."""
     *kinds, first = tokens_of(column)
     count = np.diff(first)
@@ -106,14 +156,14 @@ def pooled(column: pa.Array, vectors: np.ndarray) -> np.ndarray:
     out = np.zeros((len(count), 2 * WIDTH), np.float32)
     for k, terms in enumerate(kinds):
         if len(full):
-            sums = np.add.reduceat(vectors[terms], first[:-1][full], axis=0)
+            sums = np.add.reduceat(vectors.of(terms), first[:-1][full], axis=0)
             out[full, k * WIDTH:(k + 1) * WIDTH] = sums / count[full, None]
     return out
 
 
 @dataclass
 class QualityModel:
-    vectors: np.ndarray
+    vectors: TermVectors
     mean: np.ndarray
     spread: np.ndarray
     layers: tuple[np.ndarray, np.ndarray, np.ndarray, float]
@@ -148,13 +198,13 @@ def _train(x: np.ndarray, y: np.ndarray, hidden: int = 24, epochs: int = 60, see
     return weights[0], weights[1], weights[2], float(weights[3])
 
 
-def fit(texts: DataFrame, labels: DataFrame, vectors: np.ndarray, label: str = "quality", key: str = "doc_id",
+def fit(texts: DataFrame, labels: DataFrame, vectors: TermVectors, label: str = "quality", key: str = "doc_id",
         text: str = "text", rows: int = 20_000) -> QualityModel:
     """Train on at most ``rows`` labelled texts, a fifth of which only set the temperature."""
     shared = texts.sparkSession.sparkContext.broadcast(vectors)
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", most=_SLICE):
             x = pooled(batch.column("text"), shared.value)
             yield pa.RecordBatch.from_arrays([batch.column("label"), *map(pa.array, x.T.copy())],
                                              names=["label", *(f"x{k}" for k in range(2 * WIDTH))])
@@ -183,7 +233,7 @@ def score_texts(texts: DataFrame, model: QualityModel, text: str = "text", score
     kept = texts.drop(score)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text, most=1 << 20):
+        for batch in text_slices(batches, text, most=_SLICE):
             value = shared.value.probability(pooled(batch.column(text), shared.value.vectors))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(value)], names=[*batch.schema.names, score])
 
