@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from vitrina.operators.similar import close_pairs
+from vitrina.operators.similar import close_pairs, offered_parts, sought_parts
 
 
 def distance(a: str, b: str) -> int:
@@ -41,3 +41,12 @@ def test_every_close_pair_is_found(spark, percent, crowded):
 def test_share_of_edits_is_bounded(spark):
     with pytest.raises(ValueError):
         close_pairs(spark.createDataFrame([], "id long, x string, y string"), "id", "x", "y", 50)
+
+
+def test_few_unlike_names_are_compared():
+    pick = random.Random(1)  # names made up from syllables
+    names = ["".join(pick.choices(["ka", "ro", "mi", "len", "sat", "vor", "du", "bel", "ni", "go"], k=3)) + "."
+             + "".join(pick.choices(["an", "ber", "to", "lis", "mo", "ra", "zen", "fi", "gu", "pet"], k=3)) for _ in range(400)]
+    offered, sought = ([set(parts(n, 30)) for n in names] for parts in (offered_parts, sought_parts))
+    compared = sum(not a.isdisjoint(b) for a in offered for b in sought) - len(names)
+    assert compared < 0.1 * len(names) ** 2
