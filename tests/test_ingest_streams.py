@@ -160,6 +160,15 @@ def test_csv_round_trip_keeps_text_exactly(spark):
         assert src.exceptAll(back).isEmpty() and back.exceptAll(src).isEmpty(), spec.name
 
 
+def test_csv_drop_of_one_task_comes_as_files_of_bounded_size(spark):
+    out, spec = scratch(), SPECS["cpus"]
+    src = read_table(spark, os.path.join(data_root(), "odd"), spec.name).coalesce(1)
+    write_csv_drop(src, f"{out}/cpus", rows_per_file=3)
+    back = load_csv(spark, f"{out}/cpus", spec)
+    assert src.exceptAll(back).isEmpty() and back.exceptAll(src).isEmpty()
+    assert back.groupBy(F.input_file_name()).count().filter("count > 3").isEmpty() and back.count() > 3
+
+
 def test_csv_edge_fields(spark):
     folder = scratch()
     # Made-up rows: wrong header names, a bare empty field, "", a doubled quote, a quoted line break, Cyrillic.

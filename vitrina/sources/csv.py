@@ -90,10 +90,11 @@ def fill_defaults(df: DataFrame, spec: TableSpec, now: Column, nulls: bool = Fal
     return df.select(*keep, *spec.column_names)
 
 
-def write_csv_drop(df: DataFrame, path: str) -> None:
+def write_csv_drop(df: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
     """Write ``df`` in the drop format :func:`load_csv` reads: header line,
     booleans as 0/1, timestamps with the ``MSK`` suffix, NULL as a bare empty
-    field and the empty string as ``""``."""
+    field and the empty string as ``""``.  No file has more than ``rows_per_file``
+    rows, since one task reads a whole file."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -105,6 +106,6 @@ def write_csv_drop(df: DataFrame, path: str) -> None:
             c = c.cast("string")
         cols.append(c.alias(f.name))
     (df.select(*cols).write.mode("errorifexists")
-     .options(header="true", quote='"', escape='"', emptyValue='""', nullValue="", encoding="UTF-8",
+     .options(maxRecordsPerFile=rows_per_file, header="true", quote='"', escape='"', emptyValue='""', nullValue="", encoding="UTF-8",
               ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
      .csv(path))
