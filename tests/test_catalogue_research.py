@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import rows_of_spark
-from vitrina.operators.dependencies import smallest_determinants, smallest_keys
+from vitrina.operators.dependencies import smallest_determinants, smallest_keys, with_short_texts
 from vitrina.plans.audits import catalog_dependencies
 from vitrina.plans.ingest import (ingest_batches, review_layout_two_keys, revision_history_append, write_for_two_keys)
 from vitrina.plans.research import products_reviewed_together, review_topics
@@ -144,3 +144,11 @@ def test_appended_history(spark, folder, request, tmp_path):
         rows.sort(key=lambda r: (r.valid_from, r.revision_id))
         assert [r.valid_to for r in rows] == [r.valid_from for r in rows[1:]] + [None]
         assert [r.is_current for r in rows] == [False] * (len(rows) - 1) + [True]
+
+
+def test_long_texts_are_compared_by_short_digests(spark):
+    texts = [None, "", "a", "b" * 31, "b" * 32, "ж" * 16, "b" * 5000, "b" * 4999 + "c"]
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(texts * 2)], "k long, t string")
+    short = with_short_texts(df)
+    assert short.select("t").distinct().count() == len(texts)
+    assert max(len(r.t or b"") for r in short.collect()) == 32

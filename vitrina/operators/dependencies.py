@@ -3,7 +3,8 @@
 A set of columns determines another column when adding that column doesn't give more different
 combinations of values.  Sets are tried from small to large, and a set is left out for a column
 that one of its subsets already determines.  All counts that one size needs are taken in a
-single pass over the table; the number of sets depends on the table's columns only.
+single pass over the table; the number of sets depends on the table's columns only.  Each set
+sends its values across the cluster, so long texts are told apart by their SHA-256 digests.
 """
 
 from __future__ import annotations
@@ -12,6 +13,14 @@ from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+
+def with_short_texts(df: DataFrame) -> DataFrame:
+    """``df`` with texts as bytes: their own up to 31, else the 32 of their digest.  Equal ones stay equal, others differ."""
+    return df.withColumns({f.name: F.when(F.octet_length(f.name) < 32, F.col(f.name).cast("binary"))
+                           .otherwise(F.unhex(F.sha2(f.name, 256)))
+                           for f in df.schema.fields if isinstance(f.dataType, StringType)})
 
 
 def smallest_determinants(df: DataFrame) -> dict[str, list[frozenset[str]]]:
@@ -19,7 +28,7 @@ def smallest_determinants(df: DataFrame) -> dict[str, list[frozenset[str]]]:
 
     NULLs equal each other.  Repeated rows make no difference.
     """
-    columns = df.columns
+    columns, df = df.columns, with_short_texts(df)
     found: dict[str, list[frozenset[str]]] = {c: [] for c in columns}
     counts: dict[frozenset[str], int] = {frozenset(): int(not df.isEmpty())}
     for size in range(len(columns)):
