@@ -15,8 +15,6 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +22,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import history
 from vitrina.operators.front import undominated
 from vitrina.operators.sequence import top_per_group, with_earlier
+from vitrina.operators.topics import topics_of
 from vitrina.session import checkpointed, new_run_dir
 from vitrina.sources.store import write_table
 from vitrina.sources.tables import read_table, read_tables
@@ -179,32 +178,9 @@ def products_reviewed_together(spark: SparkSession, data_dir: str, min_share: fl
             .select(F.array_sort("items").cast("array<bigint>").alias("products"), F.col("freq").alias("account_count")))
 
 
-def topics_of(texts: DataFrame, k: int, seed: int, rounds: int = 30) -> DataFrame:
-    """``topic`` (1 to ``k``), ``word`` and ``weight``, the word's probability in the topic.
-
-    ``texts`` has the columns ``id`` and ``words``.  Repeated words count; every word of the texts
-    is listed for every topic.  The model holds ``k`` numbers a word on the driver.
-    """
-    spark = texts.sparkSession
-    # Start values are drawn text by text, so texts are put in a fixed order first.
-    texts = checkpointed(texts.filter(F.size("words") > 0).repartition("id").sortWithinPartitions("id"), spark)
-    words = texts.select(F.explode("words").alias("word")).distinct().count()
-    if not words:
-        return spark.createDataFrame([], "topic int, word string, weight double")
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=words).fit(texts)
-    model = LDA(k=k, seed=seed, maxIter=rounds, optimizer="em").fit(counter.transform(texts))
-    vocabulary = spark.createDataFrame(list(enumerate(counter.vocabulary)), "number int, word string")
-    weights = (model.describeTopics(words).select("topic", F.explode(F.arrays_zip("termIndices", "termWeights")).alias("w"))
-               .select("topic", F.col("w.termIndices").alias("number"), F.col("w.termWeights").alias("weight")))
-    totals = weights.groupBy("topic").agg(F.sum("weight").alias("_total"))
-    return (weights.join(vocabulary, "number").join(totals, "topic")
-            .select((F.col("topic") + 1).cast("int").alias("topic"), "word", (F.col("weight") / F.col("_total")).alias("weight")))
-
-
 def review_topics(spark: SparkSession, data_dir: str, k: int = 10, seed: int = 1) -> DataFrame:
     """Themes of all reviews' latest texts, each as the probabilities of all words."""
     reviews = read_table(spark, data_dir, "reviews").select(F.col("id").alias("review_id")).distinct()
     latest = history.latest_revision(read_table(spark, data_dir, "review_revs"))
     words = F.transform(F.regexp_extract_all("content", F.lit(r"(\p{L}+)"), F.lit(1)), F.lower)
-    return topics_of(reviews.join(latest, "review_id").select(
-        F.col("review_id").alias("id"), words.alias("words")), k, seed)
+    return topics_of(reviews.join(latest, "review_id").select(words.alias("words")), k, seed)
