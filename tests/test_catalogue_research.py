@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tests.oracle import rows_of_spark
+from vitrina.operators import dependencies
 from vitrina.operators.dependencies import smallest_determinants, smallest_keys, with_short_texts
 from vitrina.plans.audits import catalog_dependencies
 from vitrina.plans.ingest import (ingest_batches, review_layout_two_keys, revision_history_append, write_for_two_keys)
@@ -57,6 +58,18 @@ def test_dependencies_with_nulls_and_without_rows(spark):
     assert smallest_determinants(df.limit(0)) == {c: [frozenset()] for c in "abc"}
 
 
+def test_dependencies_count_only_what_earlier_counts_leave_open(spark, monkeypatch):
+    passes, count = [], dependencies.count_combinations
+    monkeypatch.setattr(dependencies, "count_combinations", lambda df, sets: passes.append(sets) or count(df, sets))
+    rows = [(1, "x", 1, None), (2, "x", 1, 5), (3, "y", 1, 5), (4, "y", 1, None), (5, "z", 2, 5), (5, "z", 2, 5)]
+    found = smallest_determinants(spark.createDataFrame(rows, "id int, city string, land int, n int"))
+    assert found == {"id": [frozenset(["city", "n"])], "city": [frozenset(["id"])],
+                     "land": [frozenset(["id"]), frozenset(["city"])], "n": [frozenset(["id"])]}
+    # id is a key, so no set with it is counted; city determines land, and with n it is another key.
+    assert [set(p) for p in passes] == [{*map(frozenset, (["id"], ["city"], ["land"], ["n"], ["id", "city", "land", "n"]))},
+                                        {*map(frozenset, (["city", "land"], ["city", "n"], ["land", "n"]))}]
+
+
 @pytest.mark.parametrize("folder,share,accounts", [("sf001", 0.001, 5), ("odd", 0.02, 3), ("sf001", 0.0, 4)])
 def test_product_sets_match_growing_them_one_by_one(spark, folder, share, accounts, request):
     data_dir = request.getfixturevalue(folder)

catalog_dependencies: skip counts that earlier ones settle

Symptom: Each table was scanned once for every size of column set, and most of the combinations counted there told nothing new.
Evidence: On tables ten times sf0.1 the query read 2,161,512 rows, wrote 339 MB of shuffle in 66 exchanges and took 916 CPU seconds a GB; many of the sets counted held a key such as id.
Fix: A set with a key has as many combinations as the table has different rows, and a column that others of the set determine adds none, so such sets are no longer counted and sizes with nothing left to count need no scan.
Effect: at 1 GB of input CPU 1206 -> 575 s, shuffle 4.08 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.70 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 353 -> 235 MB; at 6 GB of input CPU 4450 -> 1982 s, shuffle 24.39 -> 10.79 GB, spill 2.84 -> 0.00 GB, read 22.10 -> 16.23 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 1812 -> 436 MB; with hot keys, at 1 GB of input CPU 1176 -> 647 s, shuffle 4.07 -> 1.74 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 2.70 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 353 -> 235 MB.

@@ -3,7 +3,9 @@
 A set of columns determines another column when adding that column doesn't give more different
 combinations of values.  Sets are tried from small to large, and a set is left out for a column
 that one of its subsets already determines.  All counts that one size needs are taken in a
-single pass over the table; the number of sets depends on the table's columns only.  Each set
+single pass over the table; the number of sets depends on the table's columns only.  What follows
+from earlier counts isn't counted: a key with more columns has as many combinations as there are
+different rows, and a column that others of a set determine adds none to it.  Each set counted
 sends its values across the cluster, so long texts are told apart by their SHA-256 digests.
 """
 
@@ -23,24 +25,42 @@ def with_short_texts(df: DataFrame) -> DataFrame:
                            for f in df.schema.fields if isinstance(f.dataType, StringType)})
 
 
+def count_combinations(df: DataFrame, sets: list[frozenset[str]]) -> dict[frozenset[str], int]:
+    """How many different combinations of values ``df`` has in each of ``sets``, in one pass.  NULLs equal each other."""
+    # A struct is never NULL, so combinations with NULLs count as well.
+    row = df.agg(*[F.count_distinct(F.struct(*sorted(s))).alias(str(k)) for k, s in enumerate(sets)]).first()
+    return dict(zip(sets, row))
+
+
 def smallest_determinants(df: DataFrame) -> dict[str, list[frozenset[str]]]:
     """For each column the smallest sets of other columns that determine it: no subset does too.
 
     NULLs equal each other.  Repeated rows make no difference.
     """
     columns, df = df.columns, with_short_texts(df)
+    every = frozenset(columns)
     found: dict[str, list[frozenset[str]]] = {c: [] for c in columns}
-    counts: dict[frozenset[str], int] = {frozenset(): int(not df.isEmpty())}
+    counts = count_combinations(df, list(dict.fromkeys([*(frozenset([c]) for c in columns), every])))
+    counts[frozenset()] = min(1, counts[every])
+
+    def as_many(s: frozenset[str]) -> frozenset[str]:
+        """A set known to have as many combinations as ``s``: all columns if ``s`` holds a key, else the
+        part of ``s`` that determines the rest of it."""
+        if any(known <= s and n == counts[every] for known, n in counts.items()):
+            return every
+        for c in sorted(s):
+            if any(known <= s - {c} for known in found[c]):
+                return as_many(s - {c})
+        return s
+
     for size in range(len(columns)):
         tried = [(frozenset(s), c) for s in combinations(columns, size) for c in columns
                  if c not in s and not any(known <= set(s) for known in found[c])]
-        needed = sorted({s for given, c in tried for s in (given, given | {c})} - set(counts), key=sorted)
-        if needed:
-            # A struct is never NULL, so combinations with NULLs count as well.
-            row = df.agg(*[F.count_distinct(F.struct(*sorted(s))).alias(str(k)) for k, s in enumerate(needed)]).first()
-            counts |= dict(zip(needed, row))
+        same = {s: as_many(s) for given, c in tried for s in (given, given | {c})}
+        if needed := sorted(set(same.values()) - set(counts), key=sorted):
+            counts |= count_combinations(df, needed)
         for given, c in tried:
-            if counts[given] == counts[given | {c}]:
+            if counts[same[given]] == counts[same[given | {c}]]:
                 found[c].append(given)
     return found
 
