@@ -50,3 +50,11 @@ def test_few_unlike_names_are_compared():
     offered, sought = ([set(parts(n, 30)) for n in names] for parts in (offered_parts, sought_parts))
     compared = sum(not a.isdisjoint(b) for a in offered for b in sought) - len(names)
     assert compared < 0.1 * len(names) ** 2
+
+
+def test_parts_are_sought_once_for_all_lengths():
+    pick = random.Random(2)  # names made up from letters
+    names = ["".join(pick.choices("abcdefghij.", k=pick.randint(8, 16))) for _ in range(200)]
+    sought = [sought_parts(n, 30) for n in names]
+    assert all(len(parts) == len(set(parts)) for parts in sought)
+    assert sum(map(len, sought)) < 32 * len(names)

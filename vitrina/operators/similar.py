@@ -5,6 +5,7 @@ single-character edits.  Of two texts within ``k`` edits, cut the shorter into p
 the first and the last may hold one edit each and the others none: at ``k - 1`` parts, at least
 one stands so in the longer text, at most a few places off.  Records therefore meet on a part:
 the shorter text offers its parts, the longer looks for them at the places where they may stand.
+Where shorter texts of several lengths would have the same part, it is looked for only once.
 
 A part that very many records share, such as that of a common name, would bring all of them
 together.  There records meet only if a part of their second text matches too.
@@ -43,7 +44,7 @@ def offered_parts(text: str, percent: int) -> list[str]:
     """The parts of ``text`` for every number of edits that a partner as long or longer allows."""
     length = len(text)
     longest = length * 100 // (100 - percent)
-    return [f"{length}:{k}:{i}:{found}" for k in range(length * percent // 100, longest * percent // 100 + 1)
+    return [f"{k}:{i}:{found}" for k in range(length * percent // 100, longest * percent // 100 + 1)
             for i, (at, size, free) in enumerate(_parts(length, k))
             for found in (_without_one(text[at:at + size]) if free else [text[at:at + size]])]
 
@@ -51,7 +52,7 @@ def offered_parts(text: str, percent: int) -> list[str]:
 def sought_parts(text: str, percent: int) -> list[str]:
     """The parts that a text as long as ``text`` or shorter may share with it."""
     k = len(text) * percent // 100
-    keys = []
+    keys = set()
     for length in range(len(text) - k, len(text) + 1):
         longer = len(text) - length
         for i, (at, size, free) in enumerate(_parts(length, k)):
@@ -63,8 +64,8 @@ def sought_parts(text: str, percent: int) -> list[str]:
                 first = max(0, at - before, at + longer - (k - before))
                 last = min(len(text) - size, at + before, at + longer + (k - before))
                 found = {text[p:p + size] for p in range(first, last + 1)}
-            keys += [f"{length}:{k}:{i}:{part}" for part in found]
-    return keys
+            keys |= {f"{k}:{i}:{part}" for part in found}
+    return sorted(keys)
 
 
 def letters(text: str) -> int:
@@ -78,23 +79,26 @@ def close_pairs(records: DataFrame, key: str, first: str, second: str, percent:
     all pairs of records whose texts ``first`` and ``second`` are both close.
 
     ``percent`` must be below 50.  ``key`` is unique; records with a NULL text are in no pair.
-    Parts of ``first`` that more than ``crowded`` records offer are matched together with one of
-    ``second``; that stores some hundred rows for each such record, so few parts should need it.
+    Parts of ``first`` that more than ``crowded`` records offer whose texts are equally long are matched
+    together with one of ``second``; that stores some hundred rows for each such record, so few parts
+    should need it.
     """
     if not 0 <= percent < 50:
         raise ValueError("percent must be from 0 to 49")
     spark = records.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = checkpointed(records.select(F.col(key).alias("id"), F.col(first).alias("x"), F.col(second).alias("y")).dropna()
-                         .select("id", "x", "y", *[F.udf(letters, "long", useArrow=True)(c).alias(f"{c}_letters") for c in "xy"]), spark)
+                         .withColumn("letters", F.udf(letters, "long", useArrow=True)("y")), spark)
     offers, seeks = (F.udf(partial(keys, percent=percent), "array<string>", useArrow=True) for keys in (offered_parts, sought_parts))
-    offered = texts.withColumn("part", F.explode(offers("x")))
-    sought = texts.withColumn("part", F.explode(seeks("x")))
-    busy = checkpointed(offered.groupBy("part").count().filter(F.col("count") > crowded)
-                        .select("part"), spark)
 
     def tagged(parts: Column, tag: str) -> Column:
-        return F.transform(parts, lambda s: F.concat(F.lit(tag), s))
+        # Each row sent has one, so they are short; should two parts share a number, the texts are still compared.
+        return F.transform(parts, lambda s: F.xxhash64(F.lit(tag), s))
+
+    offered = texts.withColumn("part", F.explode(tagged(offers("x"), "x")))
+    sought = texts.withColumn("part", F.explode(tagged(seeks("x"), "x")))
+    busy = checkpointed(offered.groupBy("part", F.length("x")).count().filter(F.col("count") > crowded)
+                        .select("part").distinct(), spark)
 
     def twice_keyed(side: DataFrame, left: Column, right: Column) -> DataFrame:
         # The second text may be the shorter one in either record, so each offers and seeks.
@@ -115,13 +119,12 @@ def close_pairs(records: DataFrame, key: str, first: str, second: str, percent:
     def within(edits: Column, column: str) -> Column:
         return edits * 100 <= F.greatest(F.length(f"{column}_l"), F.length(f"{column}_r")) * percent
 
-    def alike(column: str) -> Column:
-        # Quick to tell, and true of all close texts.
-        left, right = F.col(f"{column}_letters_l"), F.col(f"{column}_letters_r")
-        return within(F.greatest(F.bit_count(left.bitwiseAND(F.bitwise_not(right))), F.bit_count(right.bitwiseAND(F.bitwise_not(left)))), column)
+    # Quick to tell, and true of all close texts.  The first texts are alike already: they share a part.
+    left, right = F.col("letters_l"), F.col("letters_r")
+    alike = within(F.greatest(F.bit_count(left.bitwiseAND(F.bitwise_not(right))), F.bit_count(right.bitwiseAND(F.bitwise_not(left)))), "y")
 
     return (few.unionByName(many).filter("id_l != id_r")
-            .filter(alike("x") & alike("y") & within(F.levenshtein("x_l", "x_r"), "x") & within(F.levenshtein("y_l", "y_r"), "y"))
+            .filter(alike & within(F.levenshtein("x_l", "x_r"), "x") & within(F.levenshtein("y_l", "y_r"), "y"))
             .select(F.least("id_l", "id_r").alias("a"), F.greatest("id_l", "id_r").alias("b"),
                     F.levenshtein("x_l", "x_r").alias("first_distance"), F.levenshtein("y_l", "y_r").alias("second_distance"))
             .distinct())
