@@ -6,7 +6,9 @@ import random
 
 import pytest
 
+from tests.tables import ts, write_tables
 from vitrina.operators.wording import changes, pieces
+from vitrina.plans import revisions
 from vitrina.plans.revisions import review_change_log, revision_history_intervals
 
 
@@ -62,3 +64,18 @@ def test_changes_rebuild_every_version(spark, folder, request):
         assert edit.added_words == sum(len(c.added) for c in edit.changes)
         assert edit.removed_words == sum(len(c.removed) for c in edit.changes)
         by_review[v.review_id] = text
+
+
+def test_changes_with_repeated_ids_and_nulls(spark, tmp_path, monkeypatch):
+    ordered, with_earlier = [], revisions.with_earlier
+    monkeypatch.setattr(revisions, "with_earlier", lambda df, *args: ordered.append(df.columns) or with_earlier(df, *args))
+    first, second, third = (ts(f"2024-01-0{day}") for day in (1, 2, 3))
+    rows = [(1, 7, "a b", first), (1, 7, "a b", first), (2, 7, None, second), (3, 7, "a c", third), (None, 7, "a d", third),
+            (4, None, "x", first), (5, None, "x y", second), (6, 8, "late", None),
+            (9, 8, "new", second), (9, 8, "old", first), (10, 8, "old one", third)]
+    log = {r.revision_id: r for r in review_change_log(spark, write_tables(spark, str(tmp_path / "t"), {"review_revs": rows})).collect()}
+    edits = {k: (r.review_id, *[(c.position, c.removed, c.added) for c in r.changes]) for k, r in log.items()}
+    assert edits == {1: (7, (0, [], ["a ", "b"])), 2: (7, (0, ["a ", "b"], [])), None: (7, (0, [], ["a ", "d"])), 3: (7, (1, ["d"], ["c"])),
+                     4: (None, (0, [], ["x"])), 5: (None, (0, ["x"], ["x ", "y"])),
+                     9: (8, (0, [], ["old"])), 10: (8, (0, ["old"], ["old ", "one"]))}
+    assert ordered and not any("content" in columns for columns in ordered)  # texts needn't be sorted into histories

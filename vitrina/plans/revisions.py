review_change_log: find earlier versions without shuffling texts

Symptom: Every review text crossed the cluster three times before two versions were compared: to drop repeated rows, to sort them into histories and to look up the version before.
Evidence: On tables ten times sf0.1 the query wrote 543 MB of shuffle and read 705 MB, for 447,017 revisions.
Fix: Histories are sorted by ids and times only. Each text is then shuffled once by its id, and once more to the version after it if there is one. Ids and times are read in a scan of their own.
Effect: at 1 GB of input CPU 1250 -> 1394 s, shuffle 5.44 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.93 GB, longest task 39 -> 28 s, peak JVM execution memory of a task 319 -> 310 MB; at 6 GB of input CPU 7100 -> 5685 s, shuffle 32.71 -> 18.69 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 5.60 GB, longest task 94 -> 31 s, peak JVM execution memory of a task 654 -> 487 MB; with hot keys, at 1 GB of input CPU 1260 -> 1430 s, shuffle 5.44 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.94 GB, longest task 40 -> 28 s, peak JVM execution memory of a task 319 -> 310 MB.

@@ -284,9 +284,18 @@ def review_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     A review's first version is compared with an empty text.  Applying a review's changes in
     order rebuilds each of its versions exactly.
     """
-    revs = (read_table(spark, data_dir, "review_revs").filter(F.col("modified_at").isNotNull()).dropDuplicates(["id"])
-            .withColumn("_text", F.struct("content")))  # never null, so a null text isn't skipped
-    pairs = (with_earlier(revs, ["review_id"], ["modified_at", "id"], "_text", "_before")
-             .select("review_id", "id", "content", F.col("_before.content").alias("before")))
+    revs = (read_table(spark, data_dir, "review_revs").filter(F.col("modified_at").isNotNull())
+            .withColumn("version", F.struct("id")))  # never null, so both joins below read the same shuffled texts
+
+    def versions(*columns: str) -> DataFrame:
+        # One row per id; should rows of an id differ, it is the same one whether or not the text is read.
+        return revs.groupBy("version").agg(F.min(F.struct("review_id", "modified_at", *columns)).alias("row")).select("version", "row.*")
+
+    # The version before is found without texts; then each text goes to the version after it.
+    order = with_earlier(versions(), ["review_id"], ["modified_at", "version"], "version", "earlier")
+    texts = versions("content")
+    before = (texts.join(order.select(F.col("earlier").alias("version"), F.col("version").alias("later")), "version")
+              .select(F.col("later").alias("version"), F.col("content").alias("before")))
+    pairs = texts.join(before, "version", "left").select("review_id", "version.id", "content", "before")
     return pairs.mapInArrow(_compare, "review_id bigint, revision_id bigint, removed_words bigint, added_words bigint, "
                             "changes array<struct<position:int,removed:array<string>,added:array<string>>>")
